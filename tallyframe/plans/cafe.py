@@ -30,6 +30,7 @@ from tallyframe.functions import (
     round_half_even,
     to_number,
 )
+from tallyframe.operators import profile
 from tallyframe.operators.aggregate import exact_sum, revenue_summary
 from tallyframe.session import materialize, read_table, work_path
 
@@ -345,3 +346,71 @@ def mismatch_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(breaks(q) & F.coalesce(p != 0, F.lit(False))).alias("n_repaired"),
         F.count_if(breaks(repaired_q)).alias("n_mismatch_after"),
     )
+
+
+# ---------------------------------------------------------------- profiling of the raw table
+
+# Menu, payment and location values the till may send; the sentinels are allowed too.
+ALLOWED_VALUES = {
+    "item": ["Espresso", "Latte", "Green Tea", "Bagel", "Muffin", "Croissant", "Lemonade", "Panini", "Soup"],
+    "payment_method": ["Card", "Cash", "Mobile Pay", "Gift Card"],
+    "location": ["Counter", "Takeout", "Delivery"],
+}
+
+
+def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.quality_report(read_raw(spark, tables_dir))
+
+
+def stage_missing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per column in the raw, typed (parsed, text unchanged) and repaired rows."""
+    raw = read_raw(spark, tables_dir)
+    typed = coerce_types(raw).select(*RAW_COLUMNS)
+    final = clean_columns(repair(raw, spark)).select(*RAW_COLUMNS)
+    table = profile.stage_missing({"raw_missing": raw, "typed_missing": typed, "final_missing": final}, RAW_COLUMNS)
+    return table.select("column_name", "raw_missing", "typed_missing", "final_missing")
+
+
+def domain_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    allowed = {c: values + SENTINELS for c, values in ALLOWED_VALUES.items()}
+    return profile.domain_violations(read_raw(spark, tables_dir), allowed)
+
+
+def datetime_like_job(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    raw = read_raw(spark, tables_dir)
+    shares = profile.date_like_shares(raw, profile.string_columns(raw))
+    return shares.select(
+        "column_name", "parse_share", F.coalesce(F.col("parse_share") > threshold, F.lit(False)).alias("is_datetime_like")
+    )
+
+
+def explore_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.explore_columns(read_raw(spark, tables_dir))
+
+
+def price_dependency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the item fix the unit price? Distinct prices, exact median and smallest mode."""
+    typed = typed_rows(read_raw(spark, tables_dir))
+    return typed.groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("price_per_unit").alias("n_prices"),
+        F.count_distinct("price_per_unit").alias("n_distinct_prices"),
+        exact_quantiles("price_per_unit", [0.5])[0].alias("median_price"),
+        F.mode("price_per_unit", deterministic=True).alias("mode_price"),
+    )
+
+
+def product_rule_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """total = quantity x price on typed rows, and its overlap with total outliers."""
+    typed = coerce_types(read_raw(spark, tables_dir))
+    fences = profile.iqr_fences(typed, ["total_spent"])
+    q, p, t = F.col("quantity"), F.col("price_per_unit"), F.col("total_spent")
+    checked = q.isNotNull() & p.isNotNull() & t.isNotNull()
+    mismatch = checked & (round_half_even(t, 2) != round_half_even(q * p, 2))
+    outlier = profile.outside("total_spent")
+    return typed.crossJoin(F.broadcast(fences)).agg(
+        F.count_if(checked).alias("n_checked"),
+        F.count_if(mismatch).alias("n_mismatch"),
+        F.count_if(outlier).alias("n_outliers"),
+        F.count_if(mismatch & outlier).alias("n_both"),
+    )
