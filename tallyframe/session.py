@@ -55,3 +55,11 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_to_workers(module) -> None:
+    """Serialize functions of ``module`` by value when they are sent to Python workers, so
+    a UDF defined in this package runs on executors that do not have it installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
