@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from tallyframe.functions import exact_quantiles, safe_divide
 from tallyframe.session import ship_to_workers
@@ -81,7 +82,7 @@ def normal_two_sided_p(z: float | None) -> float | None:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(
         [t_two_sided_p(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b)) for a, b in zip(t, df)],
@@ -89,7 +90,7 @@ def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_p_value(z: pd.Series) -> pd.Series:
     return pd.Series([normal_two_sided_p(None if pd.isna(a) else float(a)) for a in z], dtype="float64")
 
