@@ -414,3 +414,43 @@ def product_rule_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(outlier).alias("n_outliers"),
         F.count_if(mismatch & outlier).alias("n_both"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the monthly revenue over the repaired rows, used to
+# test the Spark plan: the same coercion, staged medians and half-to-even rounding.
+MONTHLY_REVENUE_SQL = r"""
+WITH typed AS (
+  SELECT
+    CASE WHEN item IS NULL OR item IN ('ERROR', 'UNKNOWN') THEN 'Unknown' ELSE item END AS item,
+    CASE WHEN regexp_full_match(trim(quantity), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(trim(quantity) AS DOUBLE) END AS quantity,
+    CASE WHEN regexp_full_match(trim(price_per_unit), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(trim(price_per_unit) AS DOUBLE) END AS price,
+    CASE WHEN regexp_full_match(trim(total_spent), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(trim(total_spent) AS DOUBLE) END AS total,
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(transaction_date, '%Y-%m-%d') AS DATE) END AS d
+  FROM cafe_txns
+),
+item_median AS (
+  SELECT item, quantile_cont(price, 0.5) AS m FROM typed
+  WHERE item <> 'Unknown' AND price IS NOT NULL GROUP BY item
+),
+p1 AS (
+  SELECT t.*, CASE WHEN t.price IS NULL AND t.item <> 'Unknown' THEN im.m ELSE t.price END AS price1
+  FROM typed t LEFT JOIN item_median im ON t.item = im.item
+),
+p2 AS (SELECT p1.*, coalesce(price1, (SELECT quantile_cont(price1, 0.5) FROM p1)) AS price2 FROM p1),
+q1 AS (
+  SELECT *, CASE WHEN quantity IS NULL AND total IS NOT NULL AND price2 <> 0
+                 THEN round_even(total / price2, 0) ELSE quantity END AS qty1
+  FROM p2
+),
+q2 AS (SELECT *, coalesce(qty1, (SELECT quantile_cont(qty1, 0.5) FROM q1)) AS qty2 FROM q1),
+fin AS (SELECT strftime(d, '%Y-%m') AS order_month, coalesce(total, qty2 * price2) AS total2 FROM q2)
+SELECT order_month,
+       round_even(sum(total2) * 100, 0) / 100 AS total_revenue,
+       count(*) AS n_orders,
+       round_even(sum(total2) / count(*) * 100, 0) / 100 AS avg_order_value
+FROM fin WHERE order_month IS NOT NULL GROUP BY order_month
+"""

@@ -410,3 +410,16 @@ def roundtrip_check(spark: SparkSession, tables_dir: str, output_dir: str | None
     path = output_dir or work_path(spark, "orders_csv")
     valid = valid_orders(spark, tables_dir)
     return files.csv_roundtrip(valid, os.path.join(path, "valid_orders"))
+
+
+# Reference SQL (DuckDB dialect) for testing the Spark plans.
+MISSING_BY_CHANNEL_SQL = """
+WITH per AS (
+  SELECT channel, count(*) AS n_rows, count(*) FILTER (WHERE amount IS NULL) AS n_missing
+  FROM shop_orders GROUP BY channel
+)
+SELECT channel, n_rows, n_missing,
+       round_even(100.0 * n_rows / (SELECT sum(n_rows) FROM per) * 100, 0) / 100 AS pct_of_rows,
+       round_even(100.0 * n_missing / nullif((SELECT sum(n_missing) FROM per), 0) * 100, 0) / 100 AS pct_of_missing
+FROM per
+"""

@@ -232,3 +232,12 @@ def proportion_ztest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("p_value", stats.normal_p_value(F.col("z_stat")))
 
 
+
+
+# Reference SQL (DuckDB dialect) for testing the Spark plans.
+DRINK_SHARES_SQL = """
+SELECT coffee_type, count(*) AS n,
+       round_even(100.0 * count(*) / (SELECT count(*) FROM survey WHERE coffee_type IS NOT NULL) * 10, 0) / 10
+         AS share_pct
+FROM survey WHERE coffee_type IS NOT NULL GROUP BY coffee_type
+"""

@@ -12,6 +12,7 @@ from tallyframe.functions import exact_quantiles, normalize_text, round_half_eve
 from tallyframe.operators import stats
 from tallyframe.operators.aggregate import sum_shares, top_k, value_shares, with_grand_total
 from tallyframe.session import read_table, work_path
+from tallyframe.sources import files
 
 # Declared narrow types of the log, in column order.
 WEBLOG_TYPES = {
@@ -35,6 +36,13 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select(*[F.col(c).cast(t).alias(c) for c, t in WEBLOG_TYPES.items()])
 
 
+def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export of the log (header row, columns in the order above) read with the
+    declared narrow types instead of schema inference."""
+    schema = ", ".join(f"{c} {t}" for c, t in WEBLOG_TYPES.items())
+    return files.read_csv(spark, path, schema)
+
+
 def is_error() -> F.Column:
     return F.coalesce(F.col("status_code") >= 400, F.lit(False))
 
@@ -244,3 +252,31 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return log.groupBy(F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.approx_count_distinct("user_id", rsd).alias("approx_users")
     )
+
+
+# Reference SQL (DuckDB dialect) for testing the Spark plans.
+LATENCY_BY_PAGE_SQL = """
+SELECT page,
+       round_even(avg(response_ms) * 100, 0) / 100 AS mean_ms,
+       round_even(quantile_cont(response_ms, 0.5) * 100, 0) / 100 AS median_ms,
+       round_even(stddev_samp(response_ms) * 100, 0) / 100 AS std_ms
+FROM weblog WHERE page IS NOT NULL GROUP BY page
+"""
+
+ERRORS_BY_PAGE_SQL = """
+SELECT page, count(*) AS n_errors FROM weblog
+WHERE page IS NOT NULL AND status_code >= 400 GROUP BY page
+"""
+
+BYTE_SHARE_BY_DEVICE_SQL = """
+SELECT device,
+       round_even(100.0 * sum(bytes_sent) / (SELECT sum(bytes_sent) FROM weblog WHERE device IS NOT NULL) * 10, 0) / 10
+         AS share_pct
+FROM weblog WHERE device IS NOT NULL GROUP BY device
+"""
+
+TOP_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank, user_id,
+       count(*) AS n_requests, count(*) FILTER (WHERE status_code >= 400) AS n_errors
+FROM weblog GROUP BY user_id ORDER BY n_requests DESC, user_id LIMIT 10
+"""
