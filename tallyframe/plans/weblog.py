@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import exact_quantiles, normalize_text, round_half_even, safe_divide
 from tallyframe.operators import stats
 from tallyframe.operators.aggregate import sum_shares, top_k, value_shares, with_grand_total
-from tallyframe.session import read_table, work_path
+from tallyframe.session import materialize, read_table, work_path
 from tallyframe.sources import files
 
 # Declared narrow types of the log, in column order.
@@ -76,10 +76,14 @@ def errors_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def report_frame(log: DataFrame) -> DataFrame:
+def report_frame(log: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """All three results from one scan and one shuffle: every row is unpivoted into a
     page row and a device row, and a single grouped aggregate computes the latency
-    statistics and error count per page and the byte total per device."""
+    statistics and error count per page and the byte total per device.
+
+    With a session, the grouped result (one row per page or device) is written once to
+    the checkpoint folder; the byte total is then taken from that small table, so the
+    log itself is read exactly once."""
     rows = log.select(
         F.inline(
             F.array(
@@ -107,6 +111,8 @@ def report_frame(log: DataFrame) -> DataFrame:
         F.count_if("_err").alias("n_errors"),
         F.sum("_bytes").alias("_bytes"),
     )
+    if spark is not None:
+        grouped = materialize(grouped, spark, "weblog_report_groups")
     total = grouped.where(F.col("_kind") == "device").agg(F.sum("_bytes").alias("_total"))
     with_total = grouped.crossJoin(F.broadcast(total))
     page_rows = F.array(
@@ -134,7 +140,7 @@ def report_frame(log: DataFrame) -> DataFrame:
 
 
 def report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_frame(read_log(spark, tables_dir))
+    return report_frame(read_log(spark, tables_dir), spark)
 
 
 # ---------------------------------------------------------------- cleaning
