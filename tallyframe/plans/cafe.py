@@ -16,10 +16,11 @@ decision log, so auditing costs no extra pass per step.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import (
@@ -32,7 +33,7 @@ from tallyframe.functions import (
 )
 from tallyframe.operators import profile
 from tallyframe.operators.aggregate import exact_sum, revenue_summary
-from tallyframe.session import materialize, read_table, work_path
+from tallyframe.session import read_table, work_path
 
 RAW_COLUMNS = [
     "transaction_id",
@@ -52,6 +53,8 @@ UNKNOWN = "Unknown"
 
 CLEAN_COLUMNS = RAW_COLUMNS + ["order_month", "order_weekday"]
 
+log = logging.getLogger(__name__)
+
 # (step, target) of each decision-log entry, in order.
 LOG_ENTRIES = [
     ("convert_types", "quantity"),
@@ -174,43 +177,44 @@ def add_date_parts(df: DataFrame) -> DataFrame:
     )
 
 
-def repair(raw: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def repair(raw: DataFrame) -> DataFrame:
     """The full repair chain, keeping the audit marker columns (names start with ``_``).
 
-    With a session, the typed rows are written once to the checkpoint folder so the three
-    dependent median statistics read a short lineage instead of re-deriving it.
+    The three dependent statistics (item medians, the overall price median, the quantity
+    median) are aggregates over the same typed rows; each reads only the columns it needs,
+    and the shared item-median subplan is computed once through exchange reuse.
     """
-    typed = typed_rows(raw)
-    if spark is not None:
-        typed = materialize(typed, spark, "cafe_typed")
-    priced = fill_price(typed)
-    if spark is not None:
-        priced = materialize(priced, spark, "cafe_priced")
-    return add_date_parts(fill_total(fill_quantity(priced)))
+    return add_date_parts(fill_total(fill_quantity(fill_price(typed_rows(raw)))))
 
 
 def clean_columns(repaired: DataFrame) -> DataFrame:
     return repaired.select(*CLEAN_COLUMNS)
 
 
-def decision_log(repaired: DataFrame) -> DataFrame:
-    """Thirteen ordered (position, step, target, count) rows from one aggregate of markers."""
-    markers = [
-        "_bad_quantity",
-        "_bad_price_per_unit",
-        "_bad_total_spent",
-        "_bad_transaction_date",
-        "_unk_item",
-        "_unk_payment_method",
-        "_unk_location",
-        "_price_from_item",
-        "_price_from_global",
-        "_qty_solved",
-        "_qty_from_median",
-        "_total_filled",
-        "_no_date",
-    ]
-    counts = repaired.agg(*[F.count_if(F.col(m)).alias(f"c{i}") for i, m in enumerate(markers)])
+LOG_MARKERS = [
+    "_bad_quantity",
+    "_bad_price_per_unit",
+    "_bad_total_spent",
+    "_bad_transaction_date",
+    "_unk_item",
+    "_unk_payment_method",
+    "_unk_location",
+    "_price_from_item",
+    "_price_from_global",
+    "_qty_solved",
+    "_qty_from_median",
+    "_total_filled",
+    "_no_date",
+]
+
+
+def marker_counts() -> list:
+    """One count per decision-log entry, in log order."""
+    return [F.count_if(F.col(m)).alias(f"c{i}") for i, m in enumerate(LOG_MARKERS)]
+
+
+def log_from_counts(counts: DataFrame) -> DataFrame:
+    """(position, step, target, count) rows from the one-row marker counts."""
     entries = ", ".join(
         f"struct({i + 1} as position, '{step}' as step, '{target}' as target, c{i} as count)"
         for i, (step, target) in enumerate(LOG_ENTRIES)
@@ -220,6 +224,11 @@ def decision_log(repaired: DataFrame) -> DataFrame:
     )
 
 
+def decision_log(repaired: DataFrame) -> DataFrame:
+    """Thirteen ordered (position, step, target, count) rows from one aggregate of markers."""
+    return log_from_counts(repaired.agg(*marker_counts()))
+
+
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     return revenue_summary(clean, "order_month", "total_spent")
 
@@ -251,36 +260,42 @@ class CafeOutputs:
 def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> CafeOutputs:
     """Repair the till table and write the cleaned table, three KPI tables and the log.
 
-    The repaired rows (with markers) are written once; every output reads that table.
+    The cleaned table is written in one pass; the decision-log counts and the ingest row
+    count are observed on that same pass (``DataFrame.observe``), so auditing adds no job.
+    The KPI tables then read the written cleaned table.
     """
     out = output_dir or work_path(spark, "cafe_pipeline")
     raw = read_raw(spark, tables_dir)
-    repaired_path = os.path.join(out, "_repaired")
-    repair(raw, spark).write.mode("overwrite").parquet(repaired_path)
-    repaired = spark.read.parquet(repaired_path)
-    cleaned = clean_columns(repaired)
-    cleaned.write.mode("overwrite").parquet(os.path.join(out, "cleaned"))
+    audit = Observation("cafe_decision_log")
+    observed = repair(raw).observe(audit, F.count(F.lit(1)).alias("n_rows"), *marker_counts())
+    clean_columns(observed).write.mode("overwrite").parquet(os.path.join(out, "cleaned"))
+    metrics = audit.get
+    cleaned = spark.read.parquet(os.path.join(out, "cleaned"))
+    counts = spark.createDataFrame(
+        [tuple(int(metrics[f"c{i}"]) for i in range(len(LOG_MARKERS)))],
+        ", ".join(f"c{i} bigint" for i in range(len(LOG_MARKERS))),
+    )
     tables = {
         "monthly_revenue": monthly_revenue(cleaned),
         "weekday_revenue": weekday_revenue(cleaned),
         "item_sales": item_sales(cleaned),
-        "decision_log": decision_log(repaired),
+        "decision_log": log_from_counts(counts),
     }
     for name, t in tables.items():
         t.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, name))
-    ingest_rows = raw.count()
-    final_rows = spark.read.parquet(os.path.join(out, "cleaned")).count()
+    final_rows = cleaned.count()
+    log.info("cafe repair: ingested %d rows, wrote %d cleaned rows to %s", metrics["n_rows"], final_rows, out)
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(os.path.join(out, name))
 
     return CafeOutputs(
-        cleaned=read("cleaned"),
+        cleaned=cleaned,
         monthly=read("monthly_revenue"),
         weekday=read("weekday_revenue"),
         items=read("item_sales"),
         log=read("decision_log"),
-        ingest_rows=ingest_rows,
+        ingest_rows=int(metrics["n_rows"]),
         final_rows=final_rows,
         output_dir=out,
     )
@@ -290,7 +305,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def repaired_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair(read_raw(spark, tables_dir), spark)
+    return repair(read_raw(spark, tables_dir))
 
 
 def sales_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +381,7 @@ def stage_missing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs per column in the raw, typed (parsed, text unchanged) and repaired rows."""
     raw = read_raw(spark, tables_dir)
     typed = coerce_types(raw).select(*RAW_COLUMNS)
-    final = clean_columns(repair(raw, spark)).select(*RAW_COLUMNS)
+    final = clean_columns(repair(raw)).select(*RAW_COLUMNS)
     table = profile.stage_missing({"raw_missing": raw, "typed_missing": typed, "final_missing": final}, RAW_COLUMNS)
     return table.select("column_name", "raw_missing", "typed_missing", "final_missing")
 

@@ -146,11 +146,10 @@ def report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_frame(log: DataFrame) -> DataFrame:
-    """Drop exact redeliveries, normalize device, null impossible hours, fill missing
-    latency with the median, then cap it at the upper IQR fence of the filled column."""
-    dedup = log.dropDuplicates()
-    tidy = dedup.select(
+def tidy_rows(log: DataFrame) -> DataFrame:
+    """The first cleaning steps: drop exact redeliveries, strip and lower-case device, null
+    hours outside 0-23, and cast to the output types."""
+    return log.dropDuplicates().select(
         "log_id",
         "ts",
         "user_id",
@@ -162,16 +161,39 @@ def clean_frame(log: DataFrame) -> DataFrame:
         F.col("bytes_sent").cast("bigint").alias("bytes_sent"),
         F.when(F.col("hour").between(0, 23), F.col("hour")).cast("int").alias("hour"),
     )
-    med = tidy.agg(exact_quantiles("response_ms", [0.5])[0].alias("_med"))
-    filled = tidy.crossJoin(F.broadcast(med)).withColumn(
-        "response_ms", F.coalesce("response_ms", "_med")
-    ).drop("_med")
-    fence = filled.agg(exact_quantiles("response_ms", [0.25, 0.75]).alias("_q")).select(
-        (F.col("_q")[1] + 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("_cap")
+
+
+def latency_fill_and_cap(tidy: DataFrame) -> DataFrame:
+    """One row: the median of observed latency (the fill) and the upper IQR fence of the
+    filled column (the cap).
+
+    Both come from one table of (latency, count): the filled column is that table with the
+    NULL count moved onto the median, so its quartiles need no second pass over the rows.
+    """
+    counts = tidy.groupBy("response_ms").agg(F.count(F.lit(1)).alias("_n"))
+    med = counts.where(F.col("response_ms").isNotNull()).agg(
+        F.percentile("response_ms", F.lit(0.5), F.col("_n")).alias("_fill")
+    )
+    filled = counts.crossJoin(F.broadcast(med)).select(
+        F.coalesce("response_ms", "_fill").alias("_x"), "_n", "_fill"
+    )
+    return filled.groupBy().agg(
+        F.first("_fill").alias("_fill"),
+        F.percentile("_x", F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q"),
+    ).select("_fill", (F.col("_q")[1] + 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("_cap"))
+
+
+def clean_frame(log: DataFrame) -> DataFrame:
+    """Drop exact redeliveries, normalize device, null impossible hours, fill missing
+    latency with the median, then cap it at the upper IQR fence of the filled column."""
+    tidy = tidy_rows(log)
+    stats_row = latency_fill_and_cap(tidy)
+    filled = F.coalesce(F.col("response_ms"), F.col("_fill"))
+    return (
+        tidy.crossJoin(F.broadcast(stats_row))
+        .withColumn("response_ms", F.when(filled > F.col("_cap"), F.col("_cap")).otherwise(filled))
+        .drop("_fill", "_cap")
     )
-    return filled.crossJoin(F.broadcast(fence)).withColumn(
-        "response_ms", F.when(F.col("response_ms") > F.col("_cap"), F.col("_cap")).otherwise(F.col("response_ms"))
-    ).drop("_cap")
 
 
 @dataclass
@@ -191,12 +213,15 @@ def cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = clean_frame(read_log(spark, tables_dir))
+    """Device shares over the cleaned rows; latency filling does not change the rows or
+    devices, so only the tidy steps run."""
+    cleaned = tidy_rows(read_log(spark, tables_dir))
     return value_shares(cleaned, "device", 1, count_name="n_requests")
 
 
 def error_rate_by_path_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = clean_frame(read_log(spark, tables_dir))
+    """Error rate per (page, hour) over the cleaned rows (latency filling does not matter)."""
+    cleaned = tidy_rows(read_log(spark, tables_dir))
     return (
         cleaned.where(F.col("page").isNotNull() & F.col("hour").isNotNull())
         .groupBy("page", "hour")
