@@ -61,26 +61,25 @@ def sum_shares(df: DataFrame, key: str, value: str, digits: int = 1, share_name:
     return with_grand_total(sums, "_s").select(key, pct.alias(share_name))
 
 
-def hourly_spine(df: DataFrame, ts: str, step: str = "1 hour") -> DataFrame:
-    """Every hour bucket from the first to the last timestamp's bucket (inclusive)."""
-    bounds = df.agg(
-        F.date_trunc("hour", F.min(ts)).cast("timestamp_ntz").alias("lo"),
-        F.date_trunc("hour", F.max(ts)).cast("timestamp_ntz").alias("hi"),
+def hour_spine(buckets: DataFrame, col: str = "hour_start") -> DataFrame:
+    """Every hour from the first to the last bucket of a grouped table (inclusive)."""
+    bounds = buckets.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias(col)).where(
+        F.col(col).isNotNull()
     )
-    return bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step}"))).alias("hour_start")
-    ).where(F.col("hour_start").isNotNull())
 
 
 def resample_count(df: DataFrame, ts: str, out_count: str = "n_requests") -> DataFrame:
-    """Rows per left-closed hour from the first to the last bucket, empty hours as 0."""
+    """Rows per left-closed hour from the first to the last bucket, empty hours as 0.
+
+    The spine's bounds come from the grouped counts (one row per hour), so the input is
+    scanned once."""
     counts = (
         df.where(F.col(ts).isNotNull())
         .groupBy(F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias(out_count))
     )
-    spine = hourly_spine(df.where(F.col(ts).isNotNull()), ts)
-    return spine.join(counts, "hour_start", "left").select(
+    return hour_spine(counts).join(counts, "hour_start", "left").select(
         "hour_start", F.coalesce(F.col(out_count), F.lit(0)).cast("long").alias(out_count)
     )
 

@@ -7,12 +7,12 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import english_weekday, round_half_even, safe_divide
 from tallyframe.operators.aggregate import resample_count, top_k
-from tallyframe.session import read_table, work_path
+from tallyframe.session import materialize, read_table, work_path
 from tallyframe.sources.access_log import complete, parse_lines
 
 log = logging.getLogger(__name__)
@@ -64,32 +64,56 @@ def parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_run(spark, tables_dir).parsed
 
 
-def report(spark: SparkSession, tables_dir: str, top_paths: int = 5) -> DataFrame:
-    """Long form (section, label, value, rank): line count per status, share of status
-    >= 400 among parsed lines, and the busiest paths."""
-    lines = parsed_lines(spark, tables_dir)
-    flagged = lines.withColumn("_ok", complete())
-    n_bad = flagged.agg(F.count_if(~F.col("_ok")).alias("n")).first()["n"]
-    log.info("access log report: %d lines not parsed", n_bad)
-    good = flagged.where("_ok").drop("_ok")
-    status = good.groupBy("status").agg(F.count(F.lit(1)).alias("_n")).select(
+def label_counts(good: DataFrame) -> DataFrame:
+    """(kind, label, n): line counts per status and per path from one aggregate; every
+    line is unpivoted into a status row and a path row."""
+    rows = good.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("status").alias("kind"), F.col("status").cast("string").alias("label")),
+                F.struct(F.lit("path").alias("kind"), F.col("path").alias("label")),
+            )
+        )
+    )
+    return rows.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def report_frame(counts: DataFrame, top_paths: int = 5) -> DataFrame:
+    """Long form (section, label, value, rank) from the label counts: line count per
+    status, share of status >= 400, and the busiest paths."""
+    status = counts.where(F.col("kind") == "status").select(
         F.lit("status").alias("section"),
-        F.col("status").cast("string").alias("label"),
-        F.col("_n").cast("double").alias("value"),
+        "label",
+        F.col("n").cast("double").alias("value"),
         F.lit(None).cast("int").alias("rank"),
     )
-    share = good.agg(
-        round_half_even(F.lit(100.0) * safe_divide(F.count_if(F.col("status") >= 400), F.count(F.lit(1))), 1).alias("value")
+    share = status.agg(
+        round_half_even(
+            F.lit(100.0) * safe_divide(F.sum(F.when(F.col("label").cast("int") >= 400, F.col("value"))), F.sum("value")), 1
+        ).alias("value")
     ).select(
         F.lit("error_share").alias("section"), F.lit("status>=400").alias("label"), "value", F.lit(None).cast("int").alias("rank")
     )
-    paths = good.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    busiest = top_k(paths, [F.col("_n").desc(), F.col("path").asc()], top_paths).select(
-        F.lit("top_path").alias("section"), F.col("path").alias("label"), F.col("_n").cast("double").alias("value"), "rank"
+    paths = counts.where(F.col("kind") == "path")
+    busiest = top_k(paths, [F.col("n").desc(), F.col("label").asc()], top_paths).select(
+        F.lit("top_path").alias("section"), "label", F.col("n").cast("double").alias("value"), "rank"
     )
     return status.unionByName(share).unionByName(busiest)
 
 
+def report(spark: SparkSession, tables_dir: str, top_paths: int = 5) -> DataFrame:
+    """The access-log report from one scan: the label counts are written once to the
+    checkpoint folder (they are small: one row per status and per path) while the number
+    of lines that do not parse is observed on the same scan and logged."""
+    lines = parsed_lines(spark, tables_dir)
+    unparsed = Observation("access_unparsed")
+    observed = lines.observe(unparsed, F.count_if(~complete()).alias("n_unparsed"), F.count(F.lit(1)).alias("n_lines"))
+    counts = materialize(label_counts(observed.where(complete())), spark, "access_label_counts")
+    got = unparsed.get
+    log.info("access log report: %s of %s lines not parsed", got.get("n_unparsed"), got.get("n_lines"))
+    return report_frame(counts, top_paths)
+
+
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample_count(good_lines(spark, tables_dir), "ts")
 

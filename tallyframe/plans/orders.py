@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import (
@@ -239,25 +239,26 @@ def filter_funnel(spark: SparkSession, tables_dir: str, output_dir: str | None =
     age_range, quantity, then duplicate copies among the rest); write the kept rows.
 
     One shuffle: rows are grouped by all columns plus their rule, which yields both the
-    rule counts and the surplus copies of surviving rows.
+    rule counts and the surplus copies of surviving rows. The counts are observed while the
+    kept rows are written, so the funnel is a single job.
     """
     path = output_dir or work_path(spark, "orders_valid")
     normalized = normalize(read_orders(spark, tables_dir))
     cols = normalized.columns
     labeled = normalized.withColumn("_rule", funnel_rule())
     groups = labeled.groupBy(*cols, "_rule").agg(F.count(F.lit(1)).alias("_n"))
-    groups.where(F.col("_rule").isNull()).select(*cols).write.mode("overwrite").parquet(path)
-    agg = groups.agg(
+    funnel = Observation("orders_funnel")
+    observed = groups.observe(
+        funnel,
         *[F.sum(F.when(F.col("_rule") == r, F.col("_n")).otherwise(0)).alias(r) for r in FUNNEL_RULES[:3]],
         F.sum(F.when(F.col("_rule").isNull(), F.col("_n") - 1).otherwise(0)).alias("duplicate"),
         F.count_if(F.col("_rule").isNull()).alias("kept"),
     )
-    counts = profile.long_form(
-        agg,
-        [
-            F.struct(F.lit(i + 1).alias("position"), F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("n_rows"))
-            for i, r in enumerate(FUNNEL_RULES)
-        ],
+    observed.where(F.col("_rule").isNull()).select(*cols).write.mode("overwrite").parquet(path)
+    got = funnel.get
+    counts = spark.createDataFrame(
+        [(i + 1, r, int(got.get(r) or 0)) for i, r in enumerate(FUNNEL_RULES)],
+        "position int, rule string, n_rows bigint",
     )
     return Funnel(counts=counts, kept=spark.read.parquet(path), path=path)
 
