@@ -15,11 +15,19 @@ table through one task:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyframe.session import estimated_bytes, materialize
+
 _CHUNK = 100_000
+# Bytes of distinct rows ranked by one window task when numbering rows.
+_BUCKET_BYTES = 128 * 1024 * 1024
+# Samples up to this size are taken with a per-task top-k; larger ones by key bands.
+_TOP_K_LIMIT = 100_000
 
 
 def indexed_rows(df: DataFrame, buckets: int | None = None, index_col: str = "_row_index") -> DataFrame:
@@ -27,7 +35,9 @@ def indexed_rows(df: DataFrame, buckets: int | None = None, index_col: str = "_r
     cols = df.columns
     spark = df.sparkSession
     if buckets is None:
-        buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        base = max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        size = estimated_bytes(df)
+        buckets = max(base, math.ceil(size / _BUCKET_BYTES)) if size else base
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols]
     groups = (
         df.groupBy(*cols)
@@ -68,12 +78,47 @@ def indexed_rows(df: DataFrame, buckets: int | None = None, index_col: str = "_r
     return copies.select(*cols, (F.col("_start") + F.col("_k")).cast("long").alias(index_col))
 
 
+def _smallest_keys(keyed: DataFrame, n: int, lo: int, hi: int, total: int) -> DataFrame:
+    """The n rows with the smallest (_key, _row_index) among ``total`` rows whose keys are
+    uniform on [lo, hi).
+
+    Small n: a per-task top-k. Large n: the rows below a cut a few standard deviations
+    under the expected n-th key are taken whole, and the search recurses into the narrow
+    band around the cut, so no task ever ranks more than a band of about sqrt(n) rows.
+    """
+    if n >= total:
+        return keyed
+    if n <= _TOP_K_LIMIT:
+        return keyed.orderBy("_key", "_row_index").limit(n)
+    p = n / total
+    spread = 6.0 * math.sqrt(p * (1.0 - p) / total) + 10.0 / total
+    while True:
+        a = lo + int(max(0.0, p - spread) * (hi - lo))
+        b = lo + int(min(1.0, p + spread) * (hi - lo)) if p + spread < 1.0 else hi
+        got = keyed.agg(
+            F.count_if(F.col("_key") < a).alias("below"),
+            F.count_if((F.col("_key") >= a) & (F.col("_key") < b)).alias("band"),
+        ).first()
+        if got["below"] == 0 and got["band"] >= total:
+            # The band is the whole input: it is already small enough to rank directly.
+            return keyed.orderBy("_key", "_row_index").limit(n)
+        if got["below"] <= n <= got["below"] + got["band"]:
+            band = keyed.where((F.col("_key") >= a) & (F.col("_key") < b))
+            rest = _smallest_keys(band, n - got["below"], a, b, got["band"])
+            return keyed.where(F.col("_key") < a).unionByName(rest)
+        spread *= 2.0
+
+
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, chosen by the smallest seeded hashes
-    of the dense row index. ``orderBy().limit(n)`` keeps n candidates per task only."""
-    idx = indexed_rows(df)
-    keyed = idx.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_row_index")))
-    return keyed.orderBy("_key", "_row_index").limit(n).select(*df.columns)
+    """Exactly min(n, rows) rows without replacement: the rows whose dense index has the
+    smallest seeded hash. Deterministic for the content, whatever the partitioning."""
+    keyed = indexed_rows(df).withColumn("_key", F.xxhash64(F.lit(seed), F.col("_row_index")))
+    if n <= _TOP_K_LIMIT:
+        return keyed.orderBy("_key", "_row_index").limit(n).select(*df.columns)
+    keyed = materialize(keyed, df.sparkSession, "sample_keys")
+    total = keyed.count()
+    chosen = _smallest_keys(keyed, n, -(2**63), 2**63, total)
+    return chosen.select(*df.columns)
 
 
 def bootstrap_sample(df: DataFrame, seed: int, frac: float = 1.0) -> DataFrame:

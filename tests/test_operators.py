@@ -160,3 +160,22 @@ def test_value_shares_sum_to_100(spark):
     got = {r.k: (r.n, r.share_pct) for r in value_shares(df, "k", 1).collect()}
     assert got == {"a": (2, 66.7), "b": (1, 33.3)}
     assert F is not None
+
+
+def test_sample_rows_large_n_band_path(spark, monkeypatch):
+    from tallyframe.operators import sampling as smp
+
+    monkeypatch.setattr(smp, "_TOP_K_LIMIT", 10)
+    df = spark.createDataFrame([(i % 50, i % 3) for i in range(2000)], "a int, b int")
+    big = smp.sample_rows(df, 700, seed=11)
+    small_path = df.sparkSession.createDataFrame(
+        smp.indexed_rows(df)
+        .withColumn("_key", F.xxhash64(F.lit(11), F.col("_row_index")))
+        .orderBy("_key", "_row_index")
+        .limit(700)
+        .select("a", "b")
+        .collect(),
+        "a int, b int",
+    )
+    assert big.count() == 700
+    assert sorted(big.collect()) == sorted(small_path.collect())
