@@ -174,3 +174,59 @@ def top_error_clients(spark: SparkSession, tables_dir: str, min_requests: int =
     order = [F.col("error_rate_pct").desc(), F.col("n_requests").desc(), F.col("ip").asc()]
     return top_k(rated, order, k).select("rank", "ip", "n_requests", "n_errors", "error_rate_pct")
 
+
+
+# Reference SQL (DuckDB dialect) for testing the Spark plans. PARSED_LINES_SQL is the parse
+# step as a common table expression; the queries below build on it.
+PARSED_LINES_SQL = r"""
+parsed AS (
+  SELECT line_id,
+         CASE WHEN m THEN regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 1) END AS ip,
+         CASE WHEN m THEN try_strptime(regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 2), '%d/%b/%Y:%H:%M:%S') END AS ts,
+         CASE WHEN m THEN regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 3) END AS method,
+         CASE WHEN m THEN regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 4) END AS path,
+         CASE WHEN m THEN TRY_CAST(regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 5) AS INTEGER) END AS status,
+         CASE WHEN m THEN TRY_CAST(regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 6) AS BIGINT) END AS size
+  FROM (SELECT *, coalesce(regexp_matches(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)'), false) AS m
+        FROM access_lines)
+),
+good AS (
+  SELECT * FROM parsed
+  WHERE ip IS NOT NULL AND ts IS NOT NULL AND method IS NOT NULL AND path IS NOT NULL
+    AND status IS NOT NULL AND size IS NOT NULL
+)
+"""
+
+DAILY_COUNTS_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT CAST(ts AS DATE) AS date, dayname(ts) AS weekday, count(*) AS n_requests FROM good GROUP BY 1, 2
+"""
+
+ERROR_BREAKDOWN_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT path, count(*) FILTER (WHERE status = 404) AS n_404, count(*) FILTER (WHERE status = 500) AS n_500,
+       count(*) FILTER (WHERE status IN (404, 500)) AS n_errors, count(*) AS n_requests,
+       round_even(100.0 * count(*) FILTER (WHERE status IN (404, 500)) / count(*) * 10, 0) / 10 AS error_rate_pct
+FROM good GROUP BY path HAVING count(*) FILTER (WHERE status IN (404, 500)) > 0
+"""
+
+TOP_ERROR_CLIENTS_SQL = "WITH " + PARSED_LINES_SQL + """,
+per AS (
+  SELECT ip, count(*) AS n_requests, count(*) FILTER (WHERE status >= 400) AS n_errors,
+         round_even(100.0 * count(*) FILTER (WHERE status >= 400) / count(*) * 10, 0) / 10 AS error_rate_pct
+  FROM good GROUP BY ip HAVING count(*) >= 5
+)
+SELECT CAST(row_number() OVER (ORDER BY error_rate_pct DESC, n_requests DESC, ip) AS INTEGER) AS rank,
+       ip, n_requests, n_errors, error_rate_pct
+FROM per ORDER BY rank LIMIT 10
+"""
+
+PEAK_HOUR_PER_DAY_SQL = "WITH " + PARSED_LINES_SQL + """,
+cells AS (SELECT CAST(ts AS DATE) AS date, hour(ts) AS hour, count(*) AS n FROM good GROUP BY 1, 2)
+SELECT date, CAST(arg_min(hour, (-n, hour)) AS INTEGER) AS peak_hour, max(n) AS n_requests FROM cells GROUP BY date
+"""
+
+DATE_HOUR_HEATMAP_SQL = "WITH " + PARSED_LINES_SQL + """,
+cells AS (SELECT CAST(ts AS DATE) AS date, hour(ts) AS hour, count(*) AS n FROM good GROUP BY 1, 2)
+SELECT d.date, CAST(h.hour AS INTEGER) AS hour, coalesce(c.n, 0) AS n_requests
+FROM (SELECT DISTINCT date FROM cells) d CROSS JOIN (SELECT DISTINCT hour FROM cells) h
+LEFT JOIN cells c ON c.date = d.date AND c.hour = h.hour
+"""

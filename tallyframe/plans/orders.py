@@ -424,3 +424,28 @@ SELECT channel, n_rows, n_missing,
        round_even(100.0 * n_missing / nullif((SELECT sum(n_missing) FROM per), 0) * 100, 0) / 100 AS pct_of_missing
 FROM per
 """
+
+DESCRIBE_SQL = """
+SELECT * FROM (
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,
+       CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,
+       quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM shop_orders"""
+    for c in NUMERIC_COLUMNS
+) + ")"
+
+IQR_OUTLIERS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+       (SELECT count(*) FROM shop_orders WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1)) AS n_outliers,
+       round_even(100.0 * (SELECT count(*) FROM shop_orders WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1))
+                  / (SELECT count({c}) FROM shop_orders) * 100, 0) / 100 AS outlier_pct
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM shop_orders)"""
+    for c in NUMERIC_COLUMNS
+)
+
+DUPLICATE_REPORT_SQL = """
+SELECT order_id, count(*) AS n_copies FROM shop_orders
+GROUP BY order_id, customer_age, region, membership, channel, category, price, quantity, amount,
+         return_amount, ordered_at
+HAVING count(*) >= 2
+"""

@@ -241,3 +241,49 @@ SELECT coffee_type, count(*) AS n,
          AS share_pct
 FROM survey WHERE coffee_type IS NOT NULL GROUP BY coffee_type
 """
+
+MOMENT_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS variable, count({c}) AS n, avg({c}) AS mean, quantile_cont({c}, 0.5) AS median,
+       stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max,
+       CASE WHEN count({c}) >= 3 AND var_pop({c}) > 0 THEN skewness({c}) END AS skew
+FROM survey"""
+    for c in MOMENT_VARIABLES
+)
+
+SALARY_STATS_SQL = """
+SELECT region, count(salary) AS n, avg(salary) AS mean, quantile_cont(salary, 0.5) AS median,
+       stddev_samp(salary) AS std, min(salary) AS min, max(salary) AS max,
+       quantile_cont(salary, 0.25) AS q1, quantile_cont(salary, 0.75) AS q3
+FROM survey WHERE region IS NOT NULL GROUP BY region
+"""
+
+CLASS_IQR_FILTER_SQL = """
+WITH f AS (
+  SELECT class_name, quantile_cont(exam_score, 0.25) AS q1, quantile_cont(exam_score, 0.75) AS q3
+  FROM survey WHERE exam_score IS NOT NULL GROUP BY 1
+),
+j AS (
+  SELECT s.class_name, s.exam_score, f.q1 - 1.5 * (f.q3 - f.q1) AS lower, f.q3 + 1.5 * (f.q3 - f.q1) AS upper
+  FROM survey s JOIN f ON s.class_name = f.class_name WHERE s.exam_score IS NOT NULL
+)
+SELECT class_name, count(*) AS n_before, avg(exam_score) AS mean_before, stddev_samp(exam_score) AS std_before,
+       count(*) FILTER (WHERE exam_score BETWEEN lower AND upper) AS n_after,
+       avg(exam_score) FILTER (WHERE exam_score BETWEEN lower AND upper) AS mean_after,
+       stddev_samp(exam_score) FILTER (WHERE exam_score BETWEEN lower AND upper) AS std_after,
+       any_value(lower) AS lower, any_value(upper) AS upper
+FROM j GROUP BY class_name
+"""
+
+SIGMA_COVERAGE_SQL = """
+WITH m AS (SELECT avg(daily_spend) AS mu, stddev_pop(daily_spend) AS sd FROM survey)
+SELECT CAST(k AS INTEGER) AS k,
+       100.0 * (SELECT count(*) FROM survey, m WHERE daily_spend BETWEEN mu - k * sd AND mu + k * sd)
+             / (SELECT count(daily_spend) FROM survey) AS pct,
+       e AS expected_pct
+FROM (VALUES (1, 68.0), (2, 95.0), (3, 99.7)) v(k, e)
+"""
+
+MODES_SQL = """
+WITH c AS (SELECT satisfaction AS value, count(*) AS n FROM survey WHERE satisfaction IS NOT NULL GROUP BY 1)
+SELECT value, n FROM c WHERE n = (SELECT max(n) FROM c)
+"""

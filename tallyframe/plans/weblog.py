@@ -311,3 +311,33 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS r
        count(*) AS n_requests, count(*) FILTER (WHERE status_code >= 400) AS n_errors
 FROM weblog GROUP BY user_id ORDER BY n_requests DESC, user_id LIMIT 10
 """
+
+MISSING_LATENCY_BY_HOUR_SQL = """
+WITH per AS (
+  SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_rows, count(*) FILTER (WHERE response_ms IS NULL) AS n_missing
+  FROM weblog GROUP BY 1
+)
+SELECT hour, n_rows, n_missing, round_even(100.0 * n_missing / n_rows * 100, 0) / 100 AS missing_pct,
+       round_even(100.0 * n_missing / nullif((SELECT sum(n_missing) FROM per), 0) * 100, 0) / 100 AS share_of_missing_pct
+FROM per
+"""
+
+DEVICE_SHARES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM weblog),
+c AS (
+  SELECT lower(regexp_replace(device, '^\s+|\s+$', '', 'g')) AS device, count(*) AS n_requests
+  FROM d WHERE device IS NOT NULL GROUP BY 1
+)
+SELECT device, n_requests, round_even(100.0 * n_requests / (SELECT sum(n_requests) FROM c) * 10, 0) / 10 AS share_pct FROM c
+"""
+
+ERROR_RATE_BY_PATH_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT * FROM weblog)
+SELECT page, CAST(hour AS INTEGER) AS hour, count(*) AS n_requests, count(*) FILTER (WHERE status_code >= 400) AS n_errors,
+       round_even(100.0 * count(*) FILTER (WHERE status_code >= 400) / count(*) * 100, 0) / 100 AS error_rate_pct
+FROM d WHERE page IS NOT NULL AND hour BETWEEN 0 AND 23 GROUP BY 1, 2
+"""
+
+APPROX_DISTINCT_USERS_EXACT_SQL = """
+SELECT CAST(ts AS DATE) AS date, count(*) AS n_requests, count(DISTINCT user_id) AS exact_users FROM weblog GROUP BY 1
+"""

@@ -24,6 +24,27 @@ ORACLES = [
     (star.join_audit, star.JOIN_AUDIT_SQL),
     (orders.missing_by_channel, orders.MISSING_BY_CHANNEL_SQL),
     (survey.drink_shares, survey.DRINK_SHARES_SQL),
+    (access.daily_counts, access.DAILY_COUNTS_SQL),
+    (access.error_breakdown, access.ERROR_BREAKDOWN_SQL),
+    (access.top_error_clients, access.TOP_ERROR_CLIENTS_SQL),
+    (access.peak_hour_per_day, access.PEAK_HOUR_PER_DAY_SQL),
+    (access.date_hour_heatmap, access.DATE_HOUR_HEATMAP_SQL),
+    (orders.describe, orders.DESCRIBE_SQL),
+    (orders.iqr_outliers, orders.IQR_OUTLIERS_SQL),
+    (orders.duplicate_report, orders.DUPLICATE_REPORT_SQL),
+    (star.monthly_kpis, star.MONTHLY_KPIS_SQL),
+    (star.region_membership_crosstab, star.REGION_MEMBERSHIP_CROSSTAB_SQL),
+    (star.category_share, star.CATEGORY_SHARE_SQL),
+    (star.per_capita_kpis, star.PER_CAPITA_KPIS_SQL),
+    (star.best_worst, star.BEST_WORST_SQL),
+    (survey.moment_summary, survey.MOMENT_SUMMARY_SQL),
+    (survey.salary_stats, survey.SALARY_STATS_SQL),
+    (survey.class_iqr_filter, survey.CLASS_IQR_FILTER_SQL),
+    (survey.sigma_coverage, survey.SIGMA_COVERAGE_SQL),
+    (survey.modes, survey.MODES_SQL),
+    (weblog.missing_latency_by_hour, weblog.MISSING_LATENCY_BY_HOUR_SQL),
+    (weblog.device_shares, weblog.DEVICE_SHARES_SQL),
+    (weblog.error_rate_by_path_hour, weblog.ERROR_RATE_BY_PATH_HOUR_SQL),
 ]
 
 
@@ -32,6 +53,24 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     same_rows(job(spark, sf001).collect(), duck(sf001, sql), rel=1e-9)
 
 
+def test_approx_distinct_users_within_5_percent(spark, sf001):
+    exact = {r[0]: (r[1], r[2]) for r in duck(sf001, weblog.APPROX_DISTINCT_USERS_EXACT_SQL)}
+    for r in weblog.approx_distinct_users(spark, sf001).collect():
+        n, users = exact[r.date]
+        assert r.n_requests == n and abs(r.approx_users - users) <= 0.05 * users
+
+
+def test_approx_latency_quantiles_rank_error(spark, sf001):
+    log = weblog.read_log(spark, sf001).toPandas().dropna(subset=["page", "response_ms"])
+    for r in weblog.approx_latency_quantiles(spark, sf001).collect():
+        xs = sorted(log.loc[log["page"] == r.page, "response_ms"].astype(float))
+        assert r.n == len(xs)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo = sum(1 for x in xs if x < v)
+            hi = sum(1 for x in xs if x <= v)
+            assert lo - 0.01 * len(xs) - 1 <= q * len(xs) <= hi + 0.01 * len(xs) + 1
+
+
 def test_cafe_log_and_kpi_laws(spark, sf001):
     out = cafe.run_pipeline(spark, sf001)
     log = {r.position: r for r in out.log.collect()}
