@@ -431,19 +431,23 @@ def product_rule_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the monthly revenue over the repaired rows, used to
-# test the Spark plan: the same coercion, staged medians and half-to-even rounding.
-MONTHLY_REVENUE_SQL = r"""
-WITH typed AS (
-  SELECT
+# Reference SQL (DuckDB dialect) of the repair and its outputs, used to test the Spark
+# plans: the same coercion, staged medians and half-to-even rounding. REPAIRED_CTE yields
+# the cleaned columns plus the audit markers.
+_NUM = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+REPAIRED_CTE = f"""
+typed AS (
+  SELECT transaction_id,
+    item AS raw_item, payment_method AS raw_payment, location AS raw_location,
+    quantity AS raw_quantity, price_per_unit AS raw_price, total_spent AS raw_total, transaction_date AS raw_date,
     CASE WHEN item IS NULL OR item IN ('ERROR', 'UNKNOWN') THEN 'Unknown' ELSE item END AS item,
-    CASE WHEN regexp_full_match(trim(quantity), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN CAST(trim(quantity) AS DOUBLE) END AS quantity,
-    CASE WHEN regexp_full_match(trim(price_per_unit), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN CAST(trim(price_per_unit) AS DOUBLE) END AS price,
-    CASE WHEN regexp_full_match(trim(total_spent), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN CAST(trim(total_spent) AS DOUBLE) END AS total,
-    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN payment_method IS NULL OR payment_method IN ('ERROR', 'UNKNOWN') THEN 'Unknown' ELSE payment_method END
+      AS payment_method,
+    CASE WHEN location IS NULL OR location IN ('ERROR', 'UNKNOWN') THEN 'Unknown' ELSE location END AS location,
+    CASE WHEN regexp_full_match(trim(quantity), {_NUM}) THEN CAST(trim(quantity) AS DOUBLE) END AS quantity,
+    CASE WHEN regexp_full_match(trim(price_per_unit), {_NUM}) THEN CAST(trim(price_per_unit) AS DOUBLE) END AS price,
+    CASE WHEN regexp_full_match(trim(total_spent), {_NUM}) THEN CAST(trim(total_spent) AS DOUBLE) END AS total,
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
          THEN CAST(try_strptime(transaction_date, '%Y-%m-%d') AS DATE) END AS d
   FROM cafe_txns
 ),
@@ -452,20 +456,164 @@ item_median AS (
   WHERE item <> 'Unknown' AND price IS NOT NULL GROUP BY item
 ),
 p1 AS (
-  SELECT t.*, CASE WHEN t.price IS NULL AND t.item <> 'Unknown' THEN im.m ELSE t.price END AS price1
+  SELECT t.*, t.price IS NULL AND t.item <> 'Unknown' AND im.m IS NOT NULL AS price_from_item,
+         CASE WHEN t.price IS NULL AND t.item <> 'Unknown' THEN im.m ELSE t.price END AS price1
   FROM typed t LEFT JOIN item_median im ON t.item = im.item
 ),
-p2 AS (SELECT p1.*, coalesce(price1, (SELECT quantile_cont(price1, 0.5) FROM p1)) AS price2 FROM p1),
+p2 AS (
+  SELECT p1.*, price1 IS NULL AS price_from_global,
+         coalesce(price1, (SELECT quantile_cont(price1, 0.5) FROM p1)) AS price2
+  FROM p1
+),
 q1 AS (
-  SELECT *, CASE WHEN quantity IS NULL AND total IS NOT NULL AND price2 <> 0
-                 THEN round_even(total / price2, 0) ELSE quantity END AS qty1
+  SELECT *, quantity IS NULL AND total IS NOT NULL AND price2 <> 0 AS qty_solved,
+         CASE WHEN quantity IS NULL AND total IS NOT NULL AND price2 <> 0
+              THEN round_even(total / price2, 0) ELSE quantity END AS qty1
   FROM p2
 ),
-q2 AS (SELECT *, coalesce(qty1, (SELECT quantile_cont(qty1, 0.5) FROM q1)) AS qty2 FROM q1),
-fin AS (SELECT strftime(d, '%Y-%m') AS order_month, coalesce(total, qty2 * price2) AS total2 FROM q2)
+q2 AS (SELECT *, qty1 IS NULL AS qty_from_median, coalesce(qty1, (SELECT quantile_cont(qty1, 0.5) FROM q1)) AS qty2 FROM q1),
+repaired AS (
+  SELECT transaction_id, item, qty2 AS quantity, price2 AS price_per_unit,
+         coalesce(total, qty2 * price2) AS total_spent, payment_method, location, d AS transaction_date,
+         strftime(d, '%Y-%m') AS order_month, dayname(d) AS order_weekday,
+         raw_quantity IS NOT NULL AND quantity IS NULL AS bad_quantity,
+         raw_price IS NOT NULL AND price IS NULL AS bad_price,
+         raw_total IS NOT NULL AND total IS NULL AS bad_total,
+         raw_date IS NOT NULL AND d IS NULL AS bad_date,
+         raw_item IS NULL OR raw_item IN ('ERROR', 'UNKNOWN') AS unk_item,
+         raw_payment IS NULL OR raw_payment IN ('ERROR', 'UNKNOWN') AS unk_payment,
+         raw_location IS NULL OR raw_location IN ('ERROR', 'UNKNOWN') AS unk_location,
+         price_from_item, price_from_global, qty_solved, qty_from_median, total IS NULL AS total_filled,
+         d IS NULL AS no_date
+  FROM q2
+)
+"""
+
+SALES_REPAIR_SQL = "WITH " + REPAIRED_CTE + """
+SELECT transaction_id, item, quantity, price_per_unit, total_spent, payment_method, location, transaction_date,
+       order_month, order_weekday
+FROM repaired
+"""
+
+MONTHLY_REVENUE_SQL = "WITH " + REPAIRED_CTE + """
 SELECT order_month,
-       round_even(sum(total2) * 100, 0) / 100 AS total_revenue,
+       round_even(sum(total_spent) * 100, 0) / 100 AS total_revenue,
+       count(*) AS n_orders,
+       round_even(sum(total_spent) / count(*) * 100, 0) / 100 AS avg_order_value
+FROM repaired WHERE order_month IS NOT NULL GROUP BY order_month
+"""
+
+WEEKDAY_REVENUE_SQL = "WITH " + REPAIRED_CTE + """
+SELECT order_weekday,
+       round_even(sum(total_spent) * 100, 0) / 100 AS total_revenue,
        count(*) AS n_orders,
-       round_even(sum(total2) / count(*) * 100, 0) / 100 AS avg_order_value
-FROM fin WHERE order_month IS NOT NULL GROUP BY order_month
+       round_even(sum(total_spent) / count(*) * 100, 0) / 100 AS avg_order_value
+FROM repaired WHERE order_weekday IS NOT NULL GROUP BY order_weekday
+"""
+
+ITEM_SALES_SQL = "WITH " + REPAIRED_CTE + """
+SELECT item, round_even(sum(quantity) * 10, 0) / 10 AS total_qty_sold,
+       round_even(sum(total_spent) * 10, 0) / 10 AS total_revenue
+FROM repaired GROUP BY item
+"""
+
+TOP_MONTH_LOCATION_SQL = "WITH " + REPAIRED_CTE + """
+SELECT order_month, location, round_even(sum(total_spent) * 100, 0) / 100 AS total_revenue
+FROM repaired WHERE order_month IS NOT NULL AND location <> 'Unknown'
+GROUP BY 1, 2 ORDER BY sum(total_spent) DESC, order_month, location LIMIT 1
+"""
+
+DECISION_LOG_SQL = "WITH " + REPAIRED_CTE + """,
+c AS (
+  SELECT count(*) FILTER (WHERE bad_quantity) AS c1, count(*) FILTER (WHERE bad_price) AS c2,
+         count(*) FILTER (WHERE bad_total) AS c3, count(*) FILTER (WHERE bad_date) AS c4,
+         count(*) FILTER (WHERE unk_item) AS c5, count(*) FILTER (WHERE unk_payment) AS c6,
+         count(*) FILTER (WHERE unk_location) AS c7, count(*) FILTER (WHERE price_from_item) AS c8,
+         count(*) FILTER (WHERE price_from_global) AS c9, count(*) FILTER (WHERE qty_solved) AS c10,
+         count(*) FILTER (WHERE qty_from_median) AS c11, count(*) FILTER (WHERE total_filled) AS c12,
+         count(*) FILTER (WHERE no_date) AS c13
+  FROM repaired
+)
+SELECT 1 AS position, 'convert_types' AS step, 'quantity' AS target, c1 AS count FROM c
+UNION ALL SELECT 2, 'convert_types', 'price_per_unit', c2 FROM c
+UNION ALL SELECT 3, 'convert_types', 'total_spent', c3 FROM c
+UNION ALL SELECT 4, 'convert_types', 'transaction_date', c4 FROM c
+UNION ALL SELECT 5, 'clean_categorical', 'item', c5 FROM c
+UNION ALL SELECT 6, 'clean_categorical', 'payment_method', c6 FROM c
+UNION ALL SELECT 7, 'clean_categorical', 'location', c7 FROM c
+UNION ALL SELECT 8, 'fill_price_per_unit', 'price_per_unit', c8 FROM c
+UNION ALL SELECT 9, 'fill_price_per_unit', 'price_per_unit', c9 FROM c
+UNION ALL SELECT 10, 'fill_quantity', 'quantity', c10 FROM c
+UNION ALL SELECT 11, 'fill_quantity', 'quantity', c11 FROM c
+UNION ALL SELECT 12, 'fill_total_spent', 'total_spent', c12 FROM c
+UNION ALL SELECT 13, 'add_derived_columns', 'transaction_date', c13 FROM c
 """
+
+MISMATCH_REPAIR_SQL = "WITH " + REPAIRED_CTE + """,
+r AS (
+  SELECT *, coalesce(round_even(total_spent * 100, 0) <> round_even(quantity * price_per_unit * 100, 0), false) AS breaks
+  FROM repaired
+),
+r2 AS (
+  SELECT *, CASE WHEN breaks AND price_per_unit <> 0 THEN round_even(total_spent / price_per_unit, 0) ELSE quantity END AS q2
+  FROM r
+)
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE breaks) AS n_mismatch_before,
+       count(*) FILTER (WHERE breaks AND price_per_unit <> 0) AS n_repaired,
+       count(*) FILTER (WHERE coalesce(round_even(total_spent * 100, 0) <> round_even(q2 * price_per_unit * 100, 0), false))
+         AS n_mismatch_after
+FROM r2
+"""
+
+PRICE_DEPENDENCY_SQL = "WITH " + REPAIRED_CTE + """,
+pc AS (SELECT item, price, count(*) AS n FROM typed WHERE price IS NOT NULL GROUP BY 1, 2)
+SELECT t.item, count(*) AS n_rows, count(t.price) AS n_prices, count(DISTINCT t.price) AS n_distinct_prices,
+       quantile_cont(t.price, 0.5) AS median_price,
+       (SELECT arg_min(price, (-n, price)) FROM pc WHERE pc.item = t.item) AS mode_price
+FROM typed t GROUP BY t.item
+"""
+
+PRODUCT_RULE_CHECK_SQL = "WITH " + REPAIRED_CTE + """,
+f AS (SELECT quantile_cont(total, 0.25) AS q1, quantile_cont(total, 0.75) AS q3 FROM typed),
+x AS (
+  SELECT quantity IS NOT NULL AND price IS NOT NULL AND total IS NOT NULL AS checked,
+         coalesce(round_even(total * 100, 0) <> round_even(quantity * price * 100, 0), false) AS mism,
+         coalesce(total < q1 - 1.5 * (q3 - q1) OR total > q3 + 1.5 * (q3 - q1), false) AS outl
+  FROM typed, f
+)
+SELECT count(*) FILTER (WHERE checked) AS n_checked, count(*) FILTER (WHERE checked AND mism) AS n_mismatch,
+       count(*) FILTER (WHERE outl) AS n_outliers, count(*) FILTER (WHERE checked AND mism AND outl) AS n_both
+FROM x
+"""
+
+DOMAIN_CHECK_SQL = """
+SELECT 'item' AS column_name, item AS value, count(*) AS n_rows FROM cafe_txns
+WHERE item IS NOT NULL AND item NOT IN ('Espresso', 'Latte', 'Green Tea', 'Bagel', 'Muffin', 'Croissant', 'Lemonade',
+                                        'Panini', 'Soup', 'ERROR', 'UNKNOWN') GROUP BY 2
+UNION ALL
+SELECT 'payment_method', payment_method, count(*) FROM cafe_txns
+WHERE payment_method IS NOT NULL AND payment_method NOT IN ('Card', 'Cash', 'Mobile Pay', 'Gift Card', 'ERROR', 'UNKNOWN')
+GROUP BY 2
+UNION ALL
+SELECT 'location', location, count(*) FROM cafe_txns
+WHERE location IS NOT NULL AND location NOT IN ('Counter', 'Takeout', 'Delivery', 'ERROR', 'UNKNOWN') GROUP BY 2
+"""
+
+DATETIME_LIKE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, s AS parse_share, coalesce(s > 0.8, false) AS is_datetime_like FROM (
+  SELECT count(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    THEN try_strptime({c}, '%Y-%m-%d') END) / count(*) AS s FROM cafe_txns)"""
+    for c in RAW_COLUMNS
+)
+
+STAGE_MISSING_SQL = "WITH " + REPAIRED_CTE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM cafe_txns) AS raw_missing,
+       (SELECT count(*) FILTER (WHERE {t} IS NULL) FROM typed) AS typed_missing,
+       (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM repaired) AS final_missing"""
+    for c, t in [
+        ("transaction_id", "transaction_id"), ("item", "raw_item"), ("quantity", "quantity"),
+        ("price_per_unit", "price"), ("total_spent", "total"), ("payment_method", "raw_payment"),
+        ("location", "raw_location"), ("transaction_date", "d"),
+    ]
+)

@@ -15,6 +15,17 @@ from tallyframe.plans import access, bike, cafe, orders, star, survey, team, web
 
 ORACLES = [
     (cafe.monthly_revenue_job, cafe.MONTHLY_REVENUE_SQL),
+    (cafe.sales_repair, cafe.SALES_REPAIR_SQL),
+    (cafe.weekday_revenue_job, cafe.WEEKDAY_REVENUE_SQL),
+    (cafe.item_sales_job, cafe.ITEM_SALES_SQL),
+    (cafe.top_month_location, cafe.TOP_MONTH_LOCATION_SQL),
+    (cafe.decision_log_job, cafe.DECISION_LOG_SQL),
+    (cafe.mismatch_repair, cafe.MISMATCH_REPAIR_SQL),
+    (cafe.price_dependency_job, cafe.PRICE_DEPENDENCY_SQL),
+    (cafe.product_rule_check_job, cafe.PRODUCT_RULE_CHECK_SQL),
+    (cafe.domain_check_job, cafe.DOMAIN_CHECK_SQL),
+    (cafe.datetime_like_job, cafe.DATETIME_LIKE_SQL),
+    (cafe.stage_missing_job, cafe.STAGE_MISSING_SQL),
     (weblog.latency_by_page, weblog.LATENCY_BY_PAGE_SQL),
     (weblog.errors_by_page, weblog.ERRORS_BY_PAGE_SQL),
     (weblog.byte_share_by_device, weblog.BYTE_SHARE_BY_DEVICE_SQL),
