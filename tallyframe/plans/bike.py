@@ -24,3 +24,13 @@ def rental_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     temperature = bikes.where(F.col("avg_temp") < MAX_PLAUSIBLE_TEMP).select(F.lit("temperature").alias("series"), *cols)
     rain = bikes.where(F.col("rainfall") > 0).select(F.lit("rain").alias("series"), *cols)
     return temperature.unionByName(rain)
+
+
+# Reference SQL (DuckDB dialect) for testing the Spark plan.
+RENTAL_TREND_SQL = """
+SELECT 'temperature' AS series, station_area, obs_date, rentals, avg_temp, rainfall FROM bike_days
+WHERE rentals IS NOT NULL AND avg_temp < 60
+UNION ALL
+SELECT 'rain', station_area, obs_date, rentals, avg_temp, rainfall FROM bike_days
+WHERE rentals IS NOT NULL AND rainfall > 0
+"""

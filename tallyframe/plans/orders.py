@@ -449,3 +449,116 @@ GROUP BY order_id, customer_age, region, membership, channel, category, price, q
          return_amount, ordered_at
 HAVING count(*) >= 2
 """
+
+MISSING_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing,
+       round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) * 100, 0) / 100 AS missing_pct
+FROM shop_orders HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"""
+    for c in [
+        "order_id", "customer_age", "region", "membership", "channel", "category", "price", "quantity", "amount",
+        "return_amount", "ordered_at",
+    ]
+)
+
+# The funnel: normalized rows, their first failed rule, and the kept (distinct) rows.
+FUNNEL_CTE = r"""
+norm AS (
+  SELECT order_id, customer_age,
+         CASE WHEN regexp_replace(region, '^\s+|\s+$', '', 'g') = 'Capital City' THEN 'Capital'
+              ELSE regexp_replace(region, '^\s+|\s+$', '', 'g') END AS region,
+         lower(membership) AS membership,
+         lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel,
+         category, price, quantity, amount, return_amount, ordered_at
+  FROM shop_orders
+),
+ruled AS (
+  SELECT *, CASE WHEN amount IS NULL OR customer_age IS NULL THEN 'missing'
+                 WHEN NOT (customer_age > 10 AND customer_age < 80) THEN 'age_range'
+                 WHEN quantity > 10 THEN 'quantity' END AS rule
+  FROM norm
+),
+kept AS (
+  SELECT DISTINCT order_id, customer_age, region, membership, channel, category, price, quantity, amount,
+         return_amount, ordered_at
+  FROM ruled WHERE rule IS NULL
+)
+"""
+
+FILTER_FUNNEL_SQL = "WITH " + FUNNEL_CTE + """
+SELECT 1 AS position, 'missing' AS rule, count(*) FILTER (WHERE rule = 'missing') AS n_rows FROM ruled
+UNION ALL SELECT 2, 'age_range', count(*) FILTER (WHERE rule = 'age_range') FROM ruled
+UNION ALL SELECT 3, 'quantity', count(*) FILTER (WHERE rule = 'quantity') FROM ruled
+UNION ALL SELECT 4, 'duplicate', (SELECT count(*) FROM ruled WHERE rule IS NULL) - (SELECT count(*) FROM kept)
+UNION ALL SELECT 5, 'kept', (SELECT count(*) FROM kept)
+"""
+
+AMOUNT_FEATURES_SQL = "WITH " + FUNNEL_CTE + """
+SELECT order_id, ln(1 + amount) AS amount_log,
+       CASE WHEN membership IN ('gold', 'vip') THEN 1 ELSE 0 END AS is_premium,
+       CASE WHEN amount >= 100000 THEN 'high' WHEN amount >= 30000 THEN 'mid' ELSE 'low' END AS amount_class
+FROM kept
+"""
+
+ENCODE_SQL = "WITH " + FUNNEL_CTE + """
+SELECT order_id,
+       CAST(CASE membership WHEN 'basic' THEN 1 WHEN 'silver' THEN 2 WHEN 'gold' THEN 3 WHEN 'vip' THEN 4 END AS INTEGER)
+         AS membership_ord,
+""" + ",\n".join(
+    [f"       CAST(coalesce(region = '{v}', false) AS INTEGER) AS region_{v.lower()}" for v in REGION_LEVELS]
+    + [f"       CAST(coalesce(channel = '{v}', false) AS INTEGER) AS ch_{v}" for v in CHANNEL_LEVELS]
+    + [f"       CAST(coalesce(category = '{v}', false) AS INTEGER) AS cat_{v}" for v in CATEGORY_LEVELS]
+) + "\nFROM kept"
+
+ROBUST_SCALE_SQL = "WITH " + FUNNEL_CTE + ",\nq AS (SELECT " + ", ".join(
+    f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.5) AS md_{c}, quantile_cont({c}, 0.75) AS q3_{c}"
+    for c in ["customer_age", "amount", "quantity"]
+) + " FROM kept)\nSELECT order_id, " + ", ".join(
+    f"({c} - md_{c}) / CASE WHEN q3_{c} = q1_{c} THEN 1 ELSE q3_{c} - q1_{c} END AS {c}_scaled"
+    for c in ["customer_age", "amount", "quantity"]
+) + "\nFROM kept, q"
+
+CLEANING_SQL = """
+WITH s AS (
+  SELECT quantile_cont(CASE WHEN customer_age BETWEEN 1 AND 110 THEN customer_age END, 0.5) AS age_med,
+         quantile_cont(quantity, 0.25) AS qq1, quantile_cont(quantity, 0.75) AS qq3,
+         quantile_cont(amount, 0.25) AS aq1, quantile_cont(amount, 0.75) AS aq3
+  FROM shop_orders
+),
+qm AS (
+  SELECT quantile_cont(quantity, 0.5) AS q_med FROM shop_orders, s
+  WHERE NOT coalesce(quantity < qq1 - 1.5 * (qq3 - qq1) OR quantity > qq3 + 1.5 * (qq3 - qq1), false)
+),
+ch AS (SELECT channel, quantile_cont(amount, 0.5) AS ch_med FROM shop_orders GROUP BY channel),
+cat AS (SELECT category, quantile_cont(price, 0.5) AS cat_med FROM shop_orders GROUP BY category)
+SELECT o.order_id,
+       CAST(trunc(coalesce(CASE WHEN o.customer_age BETWEEN 1 AND 110 THEN o.customer_age END, s.age_med)) AS BIGINT)
+         AS customer_age,
+       o.region, o.membership, o.channel, o.category,
+       coalesce(o.price, cat.cat_med) AS price,
+       CASE WHEN coalesce(o.quantity < qq1 - 1.5 * (qq3 - qq1) OR o.quantity > qq3 + 1.5 * (qq3 - qq1), false)
+            THEN CAST(trunc(qm.q_med) AS BIGINT) ELSE o.quantity END AS quantity,
+       coalesce(o.amount, ch.ch_med) AS amount,
+       o.return_amount, o.ordered_at,
+       CAST(coalesce(o.amount < aq1 - 1.5 * (aq3 - aq1) OR o.amount > aq3 + 1.5 * (aq3 - aq1), false) AS INTEGER)
+         AS amount_outlier
+FROM shop_orders o CROSS JOIN s CROSS JOIN qm
+LEFT JOIN ch ON o.channel = ch.channel LEFT JOIN cat ON o.category = cat.category
+"""
+
+IMPUTATION_COMPARE_SQL = """
+WITH g AS (SELECT quantile_cont(amount, 0.5) AS med, avg(amount) AS mu FROM shop_orders),
+ch AS (SELECT channel, quantile_cont(amount, 0.5) AS ch_med FROM shop_orders GROUP BY channel),
+v AS (
+  SELECT o.amount AS a_none, coalesce(o.amount, g.med) AS a_med, coalesce(o.amount, g.mu) AS a_mean,
+         coalesce(o.amount, ch.ch_med) AS a_ch
+  FROM shop_orders o CROSS JOIN g LEFT JOIN ch ON o.channel = ch.channel
+)
+SELECT 'none' AS strategy, count(*) FILTER (WHERE a_none IS NULL) AS n_missing, avg(a_none) AS mean,
+       quantile_cont(a_none, 0.5) AS median, stddev_samp(a_none) AS std, CAST(NULL AS DOUBLE) AS fill_value FROM v
+UNION ALL SELECT 'global_median', count(*) FILTER (WHERE a_med IS NULL), avg(a_med), quantile_cont(a_med, 0.5),
+       stddev_samp(a_med), (SELECT med FROM g) FROM v
+UNION ALL SELECT 'global_mean', count(*) FILTER (WHERE a_mean IS NULL), avg(a_mean), quantile_cont(a_mean, 0.5),
+       stddev_samp(a_mean), (SELECT mu FROM g) FROM v
+UNION ALL SELECT 'channel_median', count(*) FILTER (WHERE a_ch IS NULL), avg(a_ch), quantile_cont(a_ch, 0.5),
+       stddev_samp(a_ch), NULL FROM v
+"""

@@ -287,3 +287,28 @@ MODES_SQL = """
 WITH c AS (SELECT satisfaction AS value, count(*) AS n FROM survey WHERE satisfaction IS NOT NULL GROUP BY 1)
 SELECT value, n FROM c WHERE n = (SELECT max(n) FROM c)
 """
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS var_x, '{b}' AS var_y,
+       count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2
+                 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+            THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r
+FROM survey"""
+    for a in CORRELATION_VARIABLES
+    for b in CORRELATION_VARIABLES
+)
+
+STUDY_REGRESSION_SQL = """
+WITH s AS (SELECT * FROM survey WHERE study_hours IS NOT NULL AND exam_score IS NOT NULL),
+fit AS (
+  SELECT regr_slope(exam_score, study_hours) AS slope, regr_intercept(exam_score, study_hours) AS intercept,
+         1 - (regr_syy(exam_score, study_hours) - regr_sxy(exam_score, study_hours) ^ 2 / regr_sxx(exam_score, study_hours))
+             / regr_syy(exam_score, study_hours) AS r2,
+         min(study_hours) AS lo, max(study_hours) AS hi
+  FROM s
+)
+SELECT CAST(i AS INTEGER) AS point_no, lo + (i - 1) * (hi - lo) / 99.0 AS study_hours,
+       intercept + slope * (lo + (i - 1) * (hi - lo) / 99.0) AS predicted_score, slope, intercept, r2
+FROM fit, range(1, 101) t(i)
+"""

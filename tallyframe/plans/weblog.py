@@ -341,3 +341,48 @@ FROM d WHERE page IS NOT NULL AND hour BETWEEN 0 AND 23 GROUP BY 1, 2
 APPROX_DISTINCT_USERS_EXACT_SQL = """
 SELECT CAST(ts AS DATE) AS date, count(*) AS n_requests, count(DISTINCT user_id) AS exact_users FROM weblog GROUP BY 1
 """
+
+LATENCY_BOXPLOT_SQL = r"""
+WITH v AS (
+  SELECT lower(regexp_replace(device, '^\s+|\s+$', '', 'g')) AS device, CAST(response_ms AS DOUBLE) AS x
+  FROM weblog WHERE device IS NOT NULL AND response_ms IS NOT NULL
+),
+q AS (
+  SELECT device, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY device
+)
+SELECT q.device, count(*) AS n, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1)) AS whisker_low,
+       max(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM v JOIN q ON v.device = q.device GROUP BY q.device, q1, median, q3
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(response_ms AS DOUBLE) AS x FROM weblog WHERE response_ms IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, CASE WHEN min(x) = max(x) THEN 1 ELSE 30 END AS nb FROM v),
+binned AS (
+  SELECT CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / nb)) AS INTEGER) + 1, nb) END AS bin
+  FROM v, b
+),
+spine AS (SELECT CAST(i AS INTEGER) AS bin, lo, hi, nb FROM b, range(1, b.nb + 1) t(i))
+SELECT s.bin, s.lo + (s.bin - 1) * (s.hi - s.lo) / s.nb AS bin_lo,
+       CASE WHEN s.bin = s.nb THEN s.hi ELSE s.lo + s.bin * (s.hi - s.lo) / s.nb END AS bin_hi,
+       count(binned.bin) AS n
+FROM spine s LEFT JOIN binned ON binned.bin = s.bin GROUP BY s.bin, s.lo, s.hi, s.nb
+"""
+
+CLEANING_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM weblog),
+t AS (
+  SELECT log_id, ts, user_id, session_id, page, lower(regexp_replace(device, '^\s+|\s+$', '', 'g')) AS device,
+         CAST(status_code AS INTEGER) AS status_code, CAST(response_ms AS DOUBLE) AS response_ms,
+         CAST(bytes_sent AS BIGINT) AS bytes_sent, CAST(CASE WHEN hour BETWEEN 0 AND 23 THEN hour END AS INTEGER) AS hour
+  FROM d
+),
+f AS (SELECT * REPLACE (coalesce(response_ms, (SELECT quantile_cont(response_ms, 0.5) FROM t)) AS response_ms) FROM t),
+c AS (SELECT quantile_cont(response_ms, 0.75) + 1.5 * (quantile_cont(response_ms, 0.75) - quantile_cont(response_ms, 0.25))
+        AS cap FROM f)
+SELECT log_id, ts, user_id, session_id, page, device, status_code, least(response_ms, cap) AS response_ms, bytes_sent, hour
+FROM f, c
+"""

@@ -56,6 +56,19 @@ ORACLES = [
     (weblog.missing_latency_by_hour, weblog.MISSING_LATENCY_BY_HOUR_SQL),
     (weblog.device_shares, weblog.DEVICE_SHARES_SQL),
     (weblog.error_rate_by_path_hour, weblog.ERROR_RATE_BY_PATH_HOUR_SQL),
+    (weblog.latency_boxplot, weblog.LATENCY_BOXPLOT_SQL),
+    (weblog.latency_histogram, weblog.LATENCY_HISTOGRAM_SQL),
+    (weblog.cleaning, weblog.CLEANING_SQL),
+    (orders.missing_summary, orders.MISSING_SUMMARY_SQL),
+    (orders.funnel_counts, orders.FILTER_FUNNEL_SQL),
+    (orders.amount_features, orders.AMOUNT_FEATURES_SQL),
+    (orders.encode, orders.ENCODE_SQL),
+    (orders.robust_scale, orders.ROBUST_SCALE_SQL),
+    (orders.cleaning, orders.CLEANING_SQL),
+    (orders.imputation_compare, orders.IMPUTATION_COMPARE_SQL),
+    (survey.correlation_matrix, survey.CORRELATION_MATRIX_SQL),
+    (survey.study_regression, survey.STUDY_REGRESSION_SQL),
+    (bike.rental_trend, bike.RENTAL_TREND_SQL),
 ]
 
 
