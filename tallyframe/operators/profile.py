@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from pyspark.sql.window import Window
 
 from tallyframe.functions import exact_quantiles, parse_iso_date, round_half_even, safe_divide
@@ -41,12 +41,19 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
     ).select(F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_duplicate_rows", F.lit(0)).alias("n_duplicate_rows"))
 
 
+def _as_text(df: DataFrame, c: str) -> Column:
+    """A value as text for counting. Floating values get + 0.0 first so that -0.0 and 0.0,
+    which are equal numbers, become the same text."""
+    dtype = df.schema[c].dataType
+    if isinstance(dtype, (FloatType, DoubleType)):
+        return (F.col(c) + F.lit(0.0)).cast("string")
+    return F.col(c).cast("string")
+
+
 def unpivot_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value) pairs, values as text; NULL values kept."""
     return df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-        )
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols]))
     )
 
 

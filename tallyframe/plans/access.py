@@ -230,3 +230,29 @@ SELECT d.date, CAST(h.hour AS INTEGER) AS hour, coalesce(c.n, 0) AS n_requests
 FROM (SELECT DISTINCT date FROM cells) d CROSS JOIN (SELECT DISTINCT hour FROM cells) h
 LEFT JOIN cells c ON c.date = d.date AND c.hour = h.hour
 """
+
+LOG_PARSE_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT line_id, ip, ts, method, path, status, size, CAST(hour(ts) AS INTEGER) AS hour, dayname(ts) AS weekday
+FROM parsed
+"""
+
+LOG_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT 'status' AS section, CAST(status AS VARCHAR) AS label, CAST(count(*) AS DOUBLE) AS value, CAST(NULL AS INTEGER) AS rank
+FROM good GROUP BY status
+UNION ALL
+SELECT 'error_share', 'status>=400', round_even(100.0 * count(*) FILTER (WHERE status >= 400) / count(*) * 10, 0) / 10, NULL
+FROM good
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_path', path, CAST(n AS DOUBLE), CAST(row_number() OVER (ORDER BY n DESC, path) AS INTEGER)
+  FROM (SELECT path, count(*) AS n FROM good GROUP BY path) ORDER BY n DESC, path LIMIT 5
+)
+"""
+
+HOURLY_COUNTS_SQL = "WITH " + PARSED_LINES_SQL + """,
+c AS (SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n FROM good GROUP BY 1),
+spine AS (
+  SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM c
+)
+SELECT s.hour_start, coalesce(c.n, 0) AS n_requests FROM spine s LEFT JOIN c ON s.hour_start = c.hour_start
+"""

@@ -34,3 +34,25 @@ UNION ALL
 SELECT 'rain', station_area, obs_date, rentals, avg_temp, rainfall FROM bike_days
 WHERE rentals IS NOT NULL AND rainfall > 0
 """
+
+FIRST_LOOK_SQL = """
+WITH d AS (SELECT (SELECT count(*) FROM bike_days) AS n_rows,
+                  (SELECT count(*) FROM bike_days) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bike_days)) AS n_dup)
+SELECT 'station_area' AS column_name, 'string' AS data_type, count(station_area) AS n_non_null,
+       count(*) - count(station_area) AS n_missing, count(DISTINCT station_area) AS n_distinct,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value, CAST(NULL AS DOUBLE) AS mean,
+       any_value(d.n_rows) AS n_rows, any_value(d.n_dup) AS n_duplicate_rows FROM bike_days, d
+UNION ALL
+SELECT 'obs_date', 'date', count(obs_date), count(*) - count(obs_date), count(DISTINCT obs_date), NULL, NULL, NULL,
+       any_value(d.n_rows), any_value(d.n_dup) FROM bike_days, d
+UNION ALL
+SELECT 'rentals', 'double', count(rentals), count(*) - count(rentals), count(DISTINCT rentals), min(rentals),
+       max(rentals), avg(rentals), any_value(d.n_rows), any_value(d.n_dup) FROM bike_days, d
+UNION ALL
+SELECT 'avg_temp', 'double', count(avg_temp), count(*) - count(avg_temp), count(DISTINCT avg_temp), min(avg_temp),
+       max(avg_temp), avg(avg_temp), any_value(d.n_rows), any_value(d.n_dup) FROM bike_days, d
+UNION ALL
+SELECT 'rainfall', 'bigint', count(rainfall), count(*) - count(rainfall), count(DISTINCT rainfall),
+       CAST(min(rainfall) AS DOUBLE), CAST(max(rainfall) AS DOUBLE), avg(rainfall), any_value(d.n_rows),
+       any_value(d.n_dup) FROM bike_days, d
+"""

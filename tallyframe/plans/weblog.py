@@ -386,3 +386,30 @@ c AS (SELECT quantile_cont(response_ms, 0.75) + 1.5 * (quantile_cont(response_ms
 SELECT log_id, ts, user_id, session_id, page, device, status_code, least(response_ms, cap) AS response_ms, bytes_sent, hour
 FROM f, c
 """
+
+REPORT_SQL = """
+WITH lat AS (
+  SELECT page, avg(response_ms) AS mean_ms, quantile_cont(response_ms, 0.5) AS median_ms,
+         stddev_samp(response_ms) AS std_ms
+  FROM weblog WHERE page IS NOT NULL GROUP BY page
+)
+SELECT 'latency' AS section, page AS label, 'mean_ms' AS metric, round_even(mean_ms * 100, 0) / 100 AS value FROM lat
+UNION ALL SELECT 'latency', page, 'median_ms', round_even(median_ms * 100, 0) / 100 FROM lat
+UNION ALL SELECT 'latency', page, 'std_ms', round_even(std_ms * 100, 0) / 100 FROM lat
+UNION ALL
+SELECT 'byte_share', device, 'share_pct',
+       round_even(100.0 * sum(bytes_sent) / (SELECT sum(bytes_sent) FROM weblog WHERE device IS NOT NULL) * 10, 0) / 10
+FROM weblog WHERE device IS NOT NULL GROUP BY device
+UNION ALL
+SELECT 'errors', page, 'n_errors', CAST(count(*) AS DOUBLE) FROM weblog
+WHERE page IS NOT NULL AND status_code >= 400 GROUP BY page
+"""
+
+LATENCY_KDE_SQL = """
+WITH v AS (SELECT CAST(response_ms AS DOUBLE) AS x FROM weblog WHERE response_ms IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM v),
+g AS (SELECT CAST(i AS INTEGER) AS point_no, lo + (i - 1) * (hi - lo) / 199.0 AS gx, n, h FROM s, range(1, 201) t(i)),
+c AS (SELECT x, count(*) AS k FROM v GROUP BY x)
+SELECT point_no, gx AS x, sum(k * exp(-0.5 * ((gx - c.x) / h) ^ 2)) / sqrt(2 * pi()) / (n * h) AS density
+FROM g, c GROUP BY point_no, gx, n, h
+"""

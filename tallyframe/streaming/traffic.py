@@ -105,3 +105,29 @@ def current_result(spark: SparkSession, out_dir: str, keys: list[str], values: l
     updates = spark.read.parquet(os.path.join(out_dir, "updates"))
     latest = updates.groupBy(*keys).agg(F.max(F.struct("_batch_id", *values)).alias("_last"))
     return latest.select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
+
+
+# Reference SQL (DuckDB dialect): the batch result each stream must equal once the whole
+# table has arrived.
+HOURLY_ACCESS_COUNTS_SQL = r"""
+WITH parsed AS (
+  SELECT regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 1) AS ip,
+         try_strptime(regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 2),
+                      '%d/%b/%Y:%H:%M:%S') AS ts,
+         TRY_CAST(regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 5) AS INTEGER)
+           AS status,
+         TRY_CAST(regexp_extract(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)', 6) AS BIGINT)
+           AS size
+  FROM access_lines
+  WHERE coalesce(regexp_matches(raw, '(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)'), false)
+)
+SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n_requests, count(*) FILTER (WHERE status >= 400) AS n_errors
+FROM parsed WHERE ts IS NOT NULL AND status IS NOT NULL AND size IS NOT NULL GROUP BY 1
+"""
+
+PAGE_HOUR_ERROR_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (log_id) * FROM weblog)
+SELECT page, date_trunc('hour', ts) AS hour_start, count(*) AS n_requests,
+       count(*) FILTER (WHERE status_code >= 400) AS n_errors
+FROM d WHERE page IS NOT NULL GROUP BY 1, 2
+"""

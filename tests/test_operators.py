@@ -179,3 +179,9 @@ def test_sample_rows_large_n_band_path(spark, monkeypatch):
     )
     assert big.count() == 700
     assert sorted(big.collect()) == sorted(small_path.collect())
+
+
+def test_distinct_counts_treat_negative_zero_as_zero(spark):
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (1.5, None)], "x double, s string")
+    got = {r.column_name: r.n_distinct for r in profile.distinct_counts(df, ["x", "s"]).collect()}
+    assert got == {"x": 2, "s": 1}

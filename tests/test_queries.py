@@ -69,6 +69,12 @@ ORACLES = [
     (survey.correlation_matrix, survey.CORRELATION_MATRIX_SQL),
     (survey.study_regression, survey.STUDY_REGRESSION_SQL),
     (bike.rental_trend, bike.RENTAL_TREND_SQL),
+    (bike.first_look, bike.FIRST_LOOK_SQL),
+    (access.parse, access.LOG_PARSE_SQL),
+    (access.report, access.LOG_REPORT_SQL),
+    (access.hourly_counts, access.HOURLY_COUNTS_SQL),
+    (weblog.report, weblog.REPORT_SQL),
+    (weblog.latency_kde, weblog.LATENCY_KDE_SQL),
 ]
 
 
