@@ -285,6 +285,28 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     )
 
 
+
+def arrival_delay(spark: SparkSession, tables_dir: str, late_after_s: float = 300.0) -> DataFrame:
+    """How late rows reach the collector, per hour of event time: row count, exact median,
+    99th percentile and maximum of received_at - ts in seconds, and the share of rows more
+    than ``late_after_s`` late. The maximum is the lateness bound a stream must accept."""
+    log = read_log(spark, tables_dir)
+    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
+    rows = log.select(F.hour("ts").cast("int").alias("hour"), delay.alias("_d")).where(F.col("hour").isNotNull())
+    return rows.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        exact_quantiles("_d", [0.5, 0.99]).alias("_q"),
+        F.max("_d").alias("max_delay_s"),
+        F.count_if(F.col("_d") > late_after_s).alias("_late"),
+    ).select(
+        "hour",
+        "n_rows",
+        F.col("_q")[0].alias("median_delay_s"),
+        F.col("_q")[1].alias("p99_delay_s"),
+        "max_delay_s",
+        round_half_even(F.lit(100.0) * safe_divide("_late", "n_rows"), 2).alias("late_share_pct"),
+    )
+
 # Reference SQL (DuckDB dialect) for testing the Spark plans.
 LATENCY_BY_PAGE_SQL = """
 SELECT page,
@@ -413,3 +435,13 @@ c AS (SELECT x, count(*) AS k FROM v GROUP BY x)
 SELECT point_no, gx AS x, sum(k * exp(-0.5 * ((gx - c.x) / h) ^ 2)) / sqrt(2 * pi()) / (n * h) AS density
 FROM g, c GROUP BY point_no, gx, n, h
 """
+
+ARRIVAL_DELAY_SQL = """
+WITH d AS (
+  SELECT CAST(hour(ts) AS INTEGER) AS hour, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM weblog
+)
+SELECT hour, count(*) AS n_rows, quantile_cont(delay, 0.5) AS median_delay_s, quantile_cont(delay, 0.99) AS p99_delay_s,
+       max(delay) AS max_delay_s,
+       round_even(100.0 * count(*) FILTER (WHERE delay > 300) / count(*) * 100, 0) / 100 AS late_share_pct
+FROM d GROUP BY hour
+"""

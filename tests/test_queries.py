@@ -75,6 +75,7 @@ ORACLES = [
     (access.hourly_counts, access.HOURLY_COUNTS_SQL),
     (weblog.report, weblog.REPORT_SQL),
     (weblog.latency_kde, weblog.LATENCY_KDE_SQL),
+    (weblog.arrival_delay, weblog.ARRIVAL_DELAY_SQL),
 ]
 
 
