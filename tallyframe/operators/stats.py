@@ -157,27 +157,26 @@ def moment_summary(df: DataFrame, cols: Sequence[str], name: str = "variable") -
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(var_x, var_y, n, r) for every ordered pair, diagonal included, in one aggregate."""
-    pairs = [(a, b) for a in cols for b in cols]
+    """(var_x, var_y, n, r) for every ordered pair, diagonal included, in one aggregate.
+
+    r is symmetric, so each unordered pair is aggregated once and emitted in both orders."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     agg = df.agg(
         *[pair_count(a, b).alias(f"n{i}") for i, (a, b) in enumerate(pairs)],
         *[pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)],
     )
-    return agg.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("var_x"),
-                        F.lit(b).alias("var_y"),
-                        F.col(f"n{i}").cast("long").alias("n"),
-                        F.when(F.col(f"n{i}") >= 2, F.col(f"r{i}")).alias("r"),
-                    )
-                    for i, (a, b) in enumerate(pairs)
-                ]
+    structs = []
+    for i, (a, b) in enumerate(pairs):
+        for x, y in ((a, b), (b, a)) if a != b else ((a, b),):
+            structs.append(
+                F.struct(
+                    F.lit(x).alias("var_x"),
+                    F.lit(y).alias("var_y"),
+                    F.col(f"n{i}").cast("long").alias("n"),
+                    F.when(F.col(f"n{i}") >= 2, F.col(f"r{i}")).alias("r"),
+                )
             )
-        )
-    )
+    return agg.select(F.inline(F.array(*structs)))
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
