@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyframe.functions import round_half_even, safe_divide
+from tallyframe.session import materialize
 
 
 def exact_sum(col: Column | str, scale: int = 10) -> Column:
@@ -61,9 +62,14 @@ def sum_shares(df: DataFrame, key: str, value: str, digits: int = 1, share_name:
     return with_grand_total(sums, "_s").select(key, pct.alias(share_name))
 
 
-def hour_spine(buckets: DataFrame, col: str = "hour_start") -> DataFrame:
-    """Every hour from the first to the last bucket of a grouped table (inclusive)."""
-    bounds = buckets.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+def hour_spine(buckets: DataFrame, col: str = "hour_start", count_col: str | None = None) -> DataFrame:
+    """Every hour from the first to the last bucket of a grouped table (inclusive).
+
+    With ``count_col`` the bounds are taken over buckets with a positive count; referring to
+    the aggregated column keeps the optimizer from re-deriving the bounds from the raw input,
+    so the grouped result is shared instead of recomputed."""
+    key = F.col(col) if count_col is None else F.when(F.col(count_col) > 0, F.col(col))
+    bounds = buckets.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
     return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias(col)).where(
         F.col(col).isNotNull()
     )
@@ -72,14 +78,16 @@ def hour_spine(buckets: DataFrame, col: str = "hour_start") -> DataFrame:
 def resample_count(df: DataFrame, ts: str, out_count: str = "n_requests") -> DataFrame:
     """Rows per left-closed hour from the first to the last bucket, empty hours as 0.
 
-    The spine's bounds come from the grouped counts (one row per hour), so the input is
-    scanned once."""
-    counts = (
+    The grouped counts (one row per hour) are written once to the checkpoint folder; the
+    spine's bounds and the join both read that small table, so the input is scanned once."""
+    counts = materialize(
         df.where(F.col(ts).isNotNull())
         .groupBy(F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias(out_count))
+        .agg(F.count(F.lit(1)).alias(out_count)),
+        df.sparkSession,
+        "hourly_counts",
     )
-    return hour_spine(counts).join(counts, "hour_start", "left").select(
+    return hour_spine(counts, "hour_start", out_count).join(counts, "hour_start", "left").select(
         "hour_start", F.coalesce(F.col(out_count), F.lit(0)).cast("long").alias(out_count)
     )
 
