@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from tallyframe.functions import exact_quantiles, safe_divide
-from tallyframe.session import ship_to_workers
+from tallyframe.session import materialize, ship_to_workers
 
 # The p-value UDFs run in Python workers; shipping this module by value means workers
 # need no installed copy of the package.
@@ -179,23 +179,31 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """(_x, _c): each non-NULL value of ``col`` as double with its row count, written once to
+    the checkpoint folder. Distributions below are computed from this table, whose size is
+    the number of distinct values, and read the input once."""
+    x = F.col(col).cast("double")
+    counts = df.select(x.alias("_x")).where(F.col("_x").isNotNull()).groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
+    return materialize(counts, df.sparkSession, "value_counts")
+
+
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """(bin, bin_lo, bin_hi, n) over [min, max] in ``bins`` equal widths, the last bin
     closed on the right, empty bins included; one bin when min = max.
 
-    Bounds are a one-row aggregate broadcast to the rows; the bin spine is generated from
-    that row, so nothing is collected."""
-    x = F.col(col).cast("double")
-    vals = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
+    Bins are counted from the distinct values and their counts; bounds are a one-row
+    aggregate broadcast to them, and the bin spine is generated from that row."""
+    vals = value_counts(df, col)
     bounds = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).withColumn(
         "_nb", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.lit(bins))
     ).where(F.col("_lo").isNotNull())
     width = (F.col("_hi") - F.col("_lo")) / F.col("_nb")
     raw_bin = F.floor((F.col("_x") - F.col("_lo")) / width).cast("int") + 1
     binned = vals.crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.least(raw_bin, F.col("_nb"))).alias("bin")
+        F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.least(raw_bin, F.col("_nb"))).alias("bin"), "_c"
     )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy("bin").agg(F.sum("_c").alias("n"))
     spine = bounds.select(
         "_lo", "_hi", "_nb", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin")
     ).select(
@@ -214,17 +222,30 @@ def gaussian_kde_grid(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth s * n^(-1/5) on ``points`` even grid
     points from min to max.
 
-    Values are first reduced to (value, count), then crossed with the broadcast grid, so
-    the work grows with distinct values x grid points, not rows x grid points."""
-    x = F.col(col).cast("double")
-    vals = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
-    stats = vals.agg(
-        F.count(F.lit(1)).cast("double").alias("_n"),
-        F.stddev_samp("_x").alias("_s"),
+    Values are reduced to (value, count) once; n, s and the range come from that table, and
+    the density is its cross product with the broadcast grid, so the work grows with
+    distinct values x grid points, not rows x grid points."""
+    counts = value_counts(df, col)
+    # Sample standard deviation from weighted moments about the minimum (shifting keeps the
+    # sums small and the subtraction well conditioned).
+    stats_row = counts.agg(
+        F.sum("_c").cast("double").alias("_n"),
         F.min("_x").alias("_lo"),
         F.max("_x").alias("_hi"),
+    )
+    centered = counts.crossJoin(F.broadcast(stats_row)).agg(
+        F.first("_n").alias("_n"),
+        F.first("_lo").alias("_lo"),
+        F.first("_hi").alias("_hi"),
+        (F.sum(F.col("_c") * F.col("_x")) / F.first("_n")).alias("_mean"),
+    )
+    spread = counts.crossJoin(F.broadcast(centered)).agg(
+        F.first("_n").alias("_n"),
+        F.first("_lo").alias("_lo"),
+        F.first("_hi").alias("_hi"),
+        F.sqrt(F.sum(F.col("_c") * (F.col("_x") - F.col("_mean")) ** 2) / (F.first("_n") - 1)).alias("_s"),
     ).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2)))
-    grid = stats.select(
+    grid = spread.select(
         "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point_no")
     ).select(
         "point_no",
@@ -232,7 +253,6 @@ def gaussian_kde_grid(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         "_h",
         (F.col("_lo") + (F.col("point_no") - 1) * (F.col("_hi") - F.col("_lo")) / F.lit(float(max(points - 1, 1)))).alias("x"),
     )
-    counts = vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
     z = (F.col("x") - F.col("_x")) / F.col("_h")
     phi = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
     dens = counts.crossJoin(F.broadcast(grid)).groupBy("point_no", "x", "_n", "_h").agg(

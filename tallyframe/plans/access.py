@@ -128,8 +128,12 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per (date, hour) over observed dates x observed hours, zero-filled."""
     good = good_lines(spark, tables_dir)
-    cells = good.groupBy(F.to_date("ts").alias("date"), F.col("hour")).agg(F.count(F.lit(1)).alias("n"))
-    # Observed dates and hours come from the grouped cells: at most days x 24 rows.
+    # At most days x 24 rows, written once: the grid and the counts both read it.
+    cells = materialize(
+        good.groupBy(F.to_date("ts").alias("date"), F.col("hour")).agg(F.count(F.lit(1)).alias("n")),
+        spark,
+        "access_heatmap_cells",
+    )
     grid = cells.select("date").distinct().crossJoin(cells.select("hour").distinct())
     return grid.join(cells, ["date", "hour"], "left").select(
         "date", F.col("hour").cast("int"), F.coalesce("n", F.lit(0)).cast("long").alias("n_requests")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import PLAIN_NUMBER, round_half_even, safe_divide, strip_unicode
 from tallyframe.operators import stats
-from tallyframe.session import read_table, work_path
+from tallyframe.session import materialize, read_table, work_path
 from tallyframe.sources.html_tables import table_cells
 
 # kind and league id from a statistics page path: .../<kind>/league/<id>
@@ -179,7 +179,9 @@ def team_attendance_run(spark: SparkSession, tables_dir: str, output_dir: str |
         for c in cols:
             cond = cond & F.col(c).isNotNull()
         good = cond if good is None else (good | cond)
-    flagged = typed.withColumn("_good", F.coalesce(good, F.lit(False)))
+    # One row per table row, written once: the dropped rows and the three table kinds of the
+    # join all read it, so each page is parsed once.
+    flagged = materialize(typed.withColumn("_good", F.coalesce(good, F.lit(False))), spark, "team_rows")
     flagged.where(~F.col("_good")).drop("_good").write.mode("overwrite").parquet(os.path.join(out, "dropped"))
     ok = flagged.where("_good")
     standings = ok.where(F.col("kind") == "standings").select("league_id", "team", *needed["standings"])
@@ -244,7 +246,8 @@ def quick_eda(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> D
     and the duplicate body rows of that kind's pages."""
     pages = read_table(spark, tables_dir, "team_pages")
     meta = pages.select("page_id", page_kind(F.col("url")).alias("kind"))
-    cells = table_cells(pages).join(meta, "page_id")
+    # The pages are parsed once; both summaries read the written cells.
+    cells = materialize(table_cells(pages).join(meta, "page_id"), spark, "team_cells")
     no_commas = F.regexp_replace("value", ",", "")
     one_dot_removed = F.regexp_replace(no_commas, r"^([^.]*)\.", "$1")
     numeric = one_dot_removed.rlike(r"^[0-9]+$")
