@@ -17,8 +17,6 @@ from tallyframe.sources.access_log import complete, parse_lines
 
 log = logging.getLogger(__name__)
 
-ERROR_CODES = [404, 500]
-
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line with its parsed fields (all NULL when the line does not parse)."""

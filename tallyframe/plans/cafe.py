@@ -617,3 +617,16 @@ STAGE_MISSING_SQL = "WITH " + REPAIRED_CTE + "\n" + "\nUNION ALL\n".join(
         ("location", "raw_location"), ("transaction_date", "d"),
     ]
 )
+
+# The sample value is the smallest non-NULL text of the column.
+QUALITY_REPORT_SQL = "WITH d AS (SELECT count(*) AS n_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM cafe_txns)) AS n_dup FROM cafe_txns)\n" + "\nUNION ALL\n".join(
+    f"""SELECT {i + 1} AS position, '{c}' AS column_name, 'string' AS data_type,
+       count(*) FILTER (WHERE {c} IS NULL) AS n_missing,
+       round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) * 100, 0) / 100 AS missing_pct,
+       count(DISTINCT {c}) AS n_distinct, min({c}) AS sample_value,
+       coalesce(count(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                           THEN try_strptime({c}, '%Y-%m-%d') END) / count(*) > 0.8, false) AS date_like,
+       CAST(NULL AS DOUBLE) AS outlier_pct, any_value(d.n_rows) AS n_rows, any_value(d.n_dup) AS n_duplicate_rows
+FROM cafe_txns, d"""
+    for i, c in enumerate(RAW_COLUMNS)
+)

@@ -276,3 +276,19 @@ def quick_eda(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> D
         F.coalesce(share > threshold, F.lit(False)).alias("numeric_like"),
         F.coalesce("n_duplicate_rows", F.lit(0)).cast("long").alias("n_duplicate_rows"),
     )
+
+
+# Reference SQL (DuckDB dialect) for testing the Spark plan.
+CROWD_EXTRACT_SQL = r"""
+WITH p AS (
+  SELECT payload_id, TRY_CAST(regexp_extract(url, '[?&]league=([0-9]+)', 1) AS BIGINT) AS league_id,
+         string_split(json_extract_string(body, '$.categories'), ',') AS names,
+         TRY_CAST(json_extract(body, '$.data[0].data') AS BIGINT[]) AS counts
+  FROM crowd_feed WHERE json_valid(body)
+),
+ok AS (SELECT * FROM p WHERE names IS NOT NULL AND counts IS NOT NULL AND len(names) = len(counts)),
+pos AS (SELECT payload_id, league_id, names, counts, unnest(generate_series(1, len(names))) AS i FROM ok)
+SELECT payload_id, league_id, CAST(i AS INTEGER) AS position, regexp_replace(names[i], '^\s+|\s+$', '', 'g') AS team,
+       counts[i] AS total_attendance
+FROM pos
+"""

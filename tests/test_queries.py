@@ -76,6 +76,8 @@ ORACLES = [
     (weblog.report, weblog.REPORT_SQL),
     (weblog.latency_kde, weblog.LATENCY_KDE_SQL),
     (weblog.arrival_delay, weblog.ARRIVAL_DELAY_SQL),
+    (team.crowd_extract, team.CROWD_EXTRACT_SQL),
+    (cafe.quality_report_job, cafe.QUALITY_REPORT_SQL),
 ]
 
 
@@ -229,3 +231,97 @@ def test_runs_on_odd_tables(spark, odd_dir, job):
     df = job(spark, odd_dir)
     df.collect()
     assert len(df.columns) > 0
+
+
+def _regex_table_cells(html: str):
+    """Brute-force extraction for the stored pages' markup, independent of the parser."""
+    import html as htmllib
+    import re
+
+    m = re.search(r"<table[^>]*class='[^']*\btData\b[^']*'[^>]*>(.*?)</table>", html, re.S)
+    if not m:
+        return []
+
+    def text(cell):
+        cell = re.sub(r"<br\s*/?>", " ", cell)
+        cell = re.sub(r"<[^>]+>", "", cell)
+        return " ".join(htmllib.unescape(cell).split())
+
+    body = m.group(1)
+    head = re.search(r"<thead>(.*?)</thead>", body, re.S).group(1)
+    headers = [text(c) for c in re.findall(r"<th[^>]*>(.*?)</th>", head, re.S)]
+    rows = re.findall(r"<tr[^>]*>(.*?)</tr>", re.search(r"<tbody>(.*?)</tbody>", body, re.S).group(1), re.S)
+    out, row_no = [], 0
+    for r in rows:
+        cells = [text(c) for c in re.findall(r"<td[^>]*>(.*?)</td>", r, re.S)]
+        if len(cells) != len(headers):
+            continue
+        row_no += 1
+        out += [(row_no, i + 1, h, v) for i, (h, v) in enumerate(zip(headers, cells))]
+    return out
+
+
+def test_table_extract_against_regex(spark, sf001):
+    pages = pd.read_parquet(f"{sf001}/team_pages.parquet")
+    want = sorted(
+        (int(pid), *cell) for pid, html in zip(pages["page_id"], pages["html"]) for cell in _regex_table_cells(html)
+    )
+    got = sorted(tuple(r) for r in team.table_extract(spark, sf001).collect())
+    assert got == want
+
+
+def test_team_attendance_against_pandas(spark, sf001):
+    import re
+
+    pages = pd.read_parquet(f"{sf001}/team_pages.parquet")
+    pages = pages.sort_values(["fetched_at", "page_id"]).groupby("url").tail(1)
+    recs = []
+    for url, html in zip(pages["url"], pages["html"]):
+        kind, league = re.match(r"^[a-zA-Z]+://[^/]+/([^/?#]+)/league/([0-9]+)", url).groups()
+        rows = {}
+        for row_no, col_no, header, value in _regex_table_cells(html):
+            rows.setdefault(row_no, {})[(col_no, header)] = value
+        for cells in rows.values():
+            by_col = {c: v for (c, _), v in cells.items()}
+            by_head = {h: v for (_, h), v in cells.items()}
+            recs.append((kind, int(league), by_col, by_head))
+
+    def num(v):
+        return float(v) if v is not None and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) else None
+
+    def integer(v):
+        return int(v) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v) else None
+
+    standings, batting, pitching = {}, {}, {}
+    for kind, league, by_col, by_head in recs:
+        team_name = by_col.get(2)
+        if not team_name:
+            continue
+        if kind == "standings":
+            rec = by_col.get(11)
+            home = sum(int(x) for x in rec.split("-")) if rec and re.fullmatch(r"[0-9]+-[0-9]+-[0-9]+", rec) else None
+            vals = [integer(by_col.get(3)), integer(by_col.get(4)), integer(by_col.get(5)), integer(by_col.get(6)),
+                    num(by_col.get(7)), home]
+            if all(v is not None for v in vals):
+                standings[(league, team_name)] = vals
+        elif kind == "batting":
+            vals = [num(by_head.get("AVG")), num(by_head.get("OPS"))]
+            if all(v is not None for v in vals):
+                batting[(league, team_name)] = vals
+        elif kind == "pitching":
+            if num(by_head.get("ERA")) is not None:
+                pitching[(league, team_name)] = [num(by_head.get("ERA"))]
+    crowd = {(r.league_id, r.team): r.total_attendance for r in team.crowd_extract(spark, sf001).collect()}
+    want = []
+    for key in standings.keys() & batting.keys() & pitching.keys() & crowd.keys():
+        g, w, l, d, pct, home = standings[key]
+        total = crowd[key]
+        avg_att = None if home == 0 else float(round(total / home))
+        want.append((key[0], key[1], g, w, l, d, pct, home, *batting[key], *pitching[key], total, avg_att))
+    got = [tuple(r) for r in team.team_attendance(spark, sf001).collect()]
+    same_rows(got, want)
+
+
+@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ + "@" + j.__module__.split(".")[-1] for j, _ in ORACLES])
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
+    same_rows(job(spark, odd_dir).collect(), duck(odd_dir, sql), rel=1e-9)
