@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from pyspark.sql.window import Window
 
 from tallyframe.functions import exact_quantiles, parse_iso_date, round_half_even, safe_divide
+from tallyframe.session import materialize
 
 
 def long_form(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
@@ -325,7 +326,13 @@ def explore_columns(df: DataFrame, max_unique_show: int = 20, n_leading: int = 1
     """
     cols = df.columns
     nums = set(numeric_columns(df))
-    counts = unpivot_text(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Value counts of every column, written once: the cardinality, the full counts and the
+    # leading values all read this table instead of re-scanning the input.
+    counts = materialize(
+        unpivot_text(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")),
+        df.sparkSession,
+        "column_value_counts",
+    )
     card = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_card"))
     tagged = counts.join(card, "column_name")
     small = tagged.where(F.col("_card") <= max_unique_show).select(
