@@ -185,3 +185,23 @@ def test_distinct_counts_treat_negative_zero_as_zero(spark):
     df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (1.5, None)], "x double, s string")
     got = {r.column_name: r.n_distinct for r in profile.distinct_counts(df, ["x", "s"]).collect()}
     assert got == {"x": 2, "s": 1}
+
+
+def test_explore_columns_branches(spark):
+    from collections import Counter
+
+    rows = [(f"id{i}", ["a", "b", None][i % 3], float(i % 25), f"w{i % 30}") for i in range(90)]
+    df = spark.createDataFrame(rows, "id string, small string, num double, wide string")
+    out = profile.explore_columns(df, max_unique_show=20, n_leading=10).collect()
+    by = {}
+    for r in out:
+        by.setdefault((r.column_name, r.section), []).append(r)
+    small = {r.label: r.n for r in by[("small", "value_count")]}
+    assert small == {"a": 30, "b": 30, None: 30}
+    stats_rows = {r.label: r.value for r in by[("num", "summary")]}
+    assert stats_rows["count"] == 90 and stats_rows["max"] == 24.0
+    wide = by[("wide", "leading_value")]
+    counts = Counter(r[3] for r in rows)
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert sorted((r.label, r.n) for r in wide) == sorted(top)
+    assert len(by[("id", "leading_value")]) == 10
