@@ -116,3 +116,41 @@ def arg_extreme(df: DataFrame, label: str, measure: str) -> DataFrame:
         F.col("_w.l").alias("worst_label"),
         F.col("_w.m").alias("worst_revenue"),
     )
+
+
+def group_transform(df: DataFrame, keys: Sequence[str], col: str, stat: str = "mean", name: str | None = None) -> DataFrame:
+    """Attach a group statistic of ``col`` (sum, mean, median) to every row; a NULL key gets
+    NULL. The statistic is aggregated per group and joined back, so a group with a third of
+    all rows is combined map-side instead of being ranked in one window task; adaptive
+    execution broadcasts the grouped side when it is small."""
+    x = F.col(col).cast("double")
+    stats = {
+        "sum": F.sum(x),
+        "mean": F.avg(x),
+        "median": F.percentile(x, F.lit(0.5)),
+    }
+    if stat not in stats:
+        raise ValueError(f"unknown statistic {stat!r}; use one of {sorted(stats)}")
+    out = name or f"{col}_{stat}"
+    grouped = df.groupBy(*keys).agg(stats[stat].alias(out))
+    return df.join(grouped, list(keys), "left")
+
+
+def count_pivot(df: DataFrame, row: str, col: str, levels: Sequence) -> DataFrame:
+    """A zero-filled count matrix: one row per ``row`` value, one column per listed level of
+    ``col``. The levels are given, so the output schema never depends on the data."""
+    return (
+        df.groupBy(row)
+        .pivot(col, list(levels))
+        .agg(F.count(F.lit(1)))
+        .na.fill(0, [str(v) for v in levels])
+    )
+
+
+def reindex_order(df: DataFrame, key: str, labels: Sequence[str], position: str = "position") -> DataFrame:
+    """Rows in the caller's label order (for example Monday to Sunday): every listed label
+    once with its position, columns NULL where the label is absent; other labels dropped.
+    The label table is built from the argument, so it is bounded by construction."""
+    spark = df.sparkSession
+    order = spark.createDataFrame([(i + 1, v) for i, v in enumerate(labels)], f"{position} int, {key} string")
+    return F.broadcast(order).join(df, key, "left").orderBy(position)

@@ -81,3 +81,11 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
         F.lit(cols_read).cast("int").alias("cols_read"),
         ((F.col("rows_written") == F.col("rows_read")) & F.lit(cols_written == cols_read)).alias("ok"),
     )
+
+
+def csv_scan(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+    """A CSV folder with a header, column types inferred from the data (a sampling pass
+    over the files), and the usual missing-value tokens in text columns turned into NULL.
+    Prefer ``read_csv`` with a declared schema for large inputs: inference reads the data."""
+    reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true" if infer_types else "false")
+    return null_tokens(reader.csv(path))

@@ -205,3 +205,32 @@ def test_explore_columns_branches(spark):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert sorted((r.label, r.n) for r in wide) == sorted(top)
     assert len(by[("id", "leading_value")]) == 10
+
+
+def test_group_transform_and_reindex(spark):
+    from tallyframe.operators.aggregate import count_pivot, group_transform, reindex_order
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), (None, 7.0)], "k string, x double")
+    got = {(r.k, r.x): r.x_median for r in group_transform(df, ["k"], "x", "median").collect()}
+    assert got[("a", 1.0)] == 2.0 and got[("b", 5.0)] == 5.0 and got[(None, 7.0)] is None
+    days = spark.createDataFrame([("Tuesday", 3), ("Monday", 1), ("Funday", 9)], "day string, n int")
+    rows = reindex_order(days, "day", ["Monday", "Tuesday", "Wednesday"]).collect()
+    assert [(r.position, r.day, r.n) for r in rows] == [(1, "Monday", 1), (2, "Tuesday", 3), (3, "Wednesday", None)]
+    cells = spark.createDataFrame([("d1", 0), ("d1", 0), ("d2", 5)], "d string, h int")
+    piv = {r.d: (r["0"], r["5"], r["7"]) for r in count_pivot(cells, "d", "h", [0, 5, 7]).collect()}
+    assert piv == {"d1": (2, 0, 0), "d2": (0, 1, 0)}
+
+
+def test_records_to_table_and_csv_scan(spark, tmp_path):
+    from tallyframe.operators.joins import records_to_table
+    from tallyframe.sources import files
+
+    df = spark.createDataFrame([(1, {"team": "A", "W": "3"}), (2, {"team": "B"})], "id int, rec map<string,string>")
+    got = sorted(tuple(r) for r in records_to_table(df, "rec", ["team", "W"], keep=["id"]).collect())
+    assert got == [(1, "A", "3"), (2, "B", None)]
+    # Made-up CSV text for the test: padding, a quoted comma, an NA token and an empty field.
+    p = tmp_path / "in.csv"
+    p.write_text('name,qty,note\n" Latte",2,"a, b"\nTea,NA,\n')
+    rows = files.csv_scan(spark, str(p)).collect()
+    assert rows[0]["name"] == " Latte" and rows[0]["note"] == "a, b"
+    assert rows[1]["qty"] is None and rows[1]["note"] is None
