@@ -234,3 +234,16 @@ def test_records_to_table_and_csv_scan(spark, tmp_path):
     rows = files.csv_scan(spark, str(p)).collect()
     assert rows[0]["name"] == " Latte" and rows[0]["note"] == "a, b"
     assert rows[1]["qty"] is None and rows[1]["note"] is None
+
+
+def test_indexed_rows_hot_group_is_expanded_in_chunks(spark, monkeypatch):
+    from tallyframe.operators import sampling as smp
+
+    monkeypatch.setattr(smp, "_CHUNK", 7)
+    rows = [(0, "hot")] * 100 + [(i, f"v{i}") for i in range(1, 201)]  # a third of the rows identical
+    df = spark.createDataFrame(rows, "a int, b string").repartition(4)
+    idx = smp.indexed_rows(df).collect()
+    assert sorted(r._row_index for r in idx) == list(range(300))
+    assert sum(1 for r in idx if r.b == "hot") == 100
+    sample = smp.sample_rows(df, 150, seed=5).collect()
+    assert len(sample) == 150 and sum(1 for r in sample if r.b == "hot") <= 100
