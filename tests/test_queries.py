@@ -325,3 +325,18 @@ def test_team_attendance_against_pandas(spark, sf001):
 @pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ + "@" + j.__module__.split(".")[-1] for j, _ in ORACLES])
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
     same_rows(job(spark, odd_dir).collect(), duck(odd_dir, sql), rel=1e-9)
+
+
+def test_approx_monthly_buyers_within_5_percent(spark, sf001):
+    exact = {
+        r[0]: (r[1], r[2])
+        for r in duck(
+            sf001,
+            "SELECT strftime(order_date, '%Y-%m'), count(DISTINCT customer_id), count(*) FROM purchases GROUP BY 1",
+        )
+    }
+    got = star.approx_monthly_buyers(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        buyers, orders_n = exact[r.month]
+        assert r.n_orders == orders_n and abs(r.approx_buyers - buyers) <= 0.05 * buyers
