@@ -2,6 +2,7 @@
 
 from tallyframe.functions.dates import (
     english_weekday,
+    hour_floor,
     is_weekend_day,
     month_label,
     parse_iso_date,
@@ -25,6 +26,7 @@ __all__ = [
     "english_weekday",
     "exact_quantiles",
     "fraction_pct",
+    "hour_floor",
     "is_weekend_day",
     "month_label",
     "normalize_text",

@@ -19,10 +19,30 @@ def parse_iso_date(col: Column | str) -> Column:
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+# English month abbreviations of access-log times, in calendar order.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_LOG_TIME = r"^([0-9]{2})/([A-Z][a-z]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
 def parse_log_time(col: Column | str) -> Column:
     """Access-log time text ``dd/MMM/yyyy:HH:mm:ss`` (English month) to a timestamp
-    without zone; NULL when it does not parse."""
-    return F.try_to_timestamp(_c(col), F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz")
+    without zone; NULL when it does not parse or names no real time (31 Feb, hour 24).
+
+    Built from its fields, so the result never depends on the session time zone (a
+    zoned parse would move wall-clock times inside a daylight-saving gap)."""
+    c = _c(col)
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))])
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, _LOG_TIME, i).cast("int")
+
+    sec = part(6)
+    return F.when(
+        c.rlike(_LOG_TIME) & (sec < 60),
+        F.try_make_timestamp_ntz(
+            part(3), F.try_element_at(months, F.regexp_extract(c, _LOG_TIME, 2)), part(1), part(4), part(5), sec
+        ),
+    )
 
 
 def month_label(col: Column | str) -> Column:
@@ -38,3 +58,11 @@ def english_weekday(col: Column | str) -> Column:
 def is_weekend_day(day_name: Column | str) -> Column:
     """True for Saturday and Sunday given an English day name."""
     return _c(day_name).isin("Saturday", "Sunday")
+
+
+def hour_floor(col: Column | str) -> Column:
+    """The start of the wall-clock hour of a zone-less timestamp, itself zone-less.
+    ``date_trunc`` would pass through the session time zone and shift hours that fall in
+    a daylight-saving gap."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyframe.functions import round_half_even, safe_divide
+from tallyframe.functions import hour_floor, round_half_even, safe_divide
 from tallyframe.session import materialize
 
 
@@ -82,7 +82,7 @@ def resample_count(df: DataFrame, ts: str, out_count: str = "n_requests") -> Dat
     spine's bounds and the join both read that small table, so the input is scanned once."""
     counts = materialize(
         df.where(F.col(ts).isNotNull())
-        .groupBy(F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz").alias("hour_start"))
+        .groupBy(hour_floor(ts).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias(out_count)),
         df.sparkSession,
         "hourly_counts",

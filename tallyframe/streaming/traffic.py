@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.functions import hour_floor
 from tallyframe.sources.access_log import complete, parse_lines
 
 ACCESS_LINE_SCHEMA = "line_id bigint, raw string"
@@ -32,9 +33,18 @@ WEBLOG_SCHEMA = (
 
 
 def _event_time(col: str) -> F.Column:
-    """Watermarks need a zoned timestamp; the session time zone is applied on the way in
-    and undone on the way out, so hour buckets match the zone-less input."""
-    return F.col(col).cast("timestamp")
+    """Watermarks and windows need a zoned timestamp. The zone-less wall clock is read as a
+    UTC instant field by field, so windows align with wall-clock hours whatever the session
+    time zone (no half-hour offsets, no daylight-saving gaps)."""
+    ts = F.col(col)
+    return F.make_timestamp_ltz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts), F.lit("UTC")
+    )
+
+
+def _hour_start(col: str) -> F.Column:
+    """The zone-less hour of a group; every row of a one-hour window shares it."""
+    return F.max(hour_floor(col))
 
 
 def hourly_access_counts(lines: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -47,9 +57,13 @@ def hourly_access_counts(lines: DataFrame, lateness: str | None = None) -> DataF
         parsed = parsed.withWatermark("_et", lateness)
     return (
         parsed.groupBy(F.window("_et", "1 hour").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") >= 400).alias("n_errors"))
+        .agg(
+            _hour_start("ts").alias("hour_start"),
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count_if(F.col("status") >= 400).alias("n_errors"),
+        )
         .select(
-            F.col("_w.start").cast("timestamp_ntz").alias("hour_start"),
+            "hour_start",
             F.col("n_requests").cast("long"),
             F.col("n_errors").cast("long"),
         )
@@ -70,12 +84,13 @@ def page_hour_error_counts(rows: DataFrame, lateness: str = "6 hours") -> DataFr
         deduped.where(F.col("page").isNotNull())
         .groupBy(F.col("page"), F.window("_et", "1 hour").alias("_w"))
         .agg(
+            _hour_start("ts").alias("hour_start"),
             F.count(F.lit(1)).alias("n_requests"),
             F.count_if(F.coalesce(F.col("status_code") >= 400, F.lit(False))).alias("n_errors"),
         )
         .select(
             "page",
-            F.col("_w.start").cast("timestamp_ntz").alias("hour_start"),
+            "hour_start",
             F.col("n_requests").cast("long"),
             F.col("n_errors").cast("long"),
         )

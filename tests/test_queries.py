@@ -340,3 +340,21 @@ def test_approx_monthly_buyers_within_5_percent(spark, sf001):
     for r in got:
         buyers, orders_n = exact[r.month]
         assert r.n_orders == orders_n and abs(r.approx_buyers - buyers) <= 0.05 * buyers
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, zone):
+    jobs = [
+        (access.parse, access.LOG_PARSE_SQL),
+        (access.hourly_counts, access.HOURLY_COUNTS_SQL),
+        (access.date_hour_heatmap, access.DATE_HOUR_HEATMAP_SQL),
+        (weblog.missing_latency_by_hour, weblog.MISSING_LATENCY_BY_HOUR_SQL),
+        (star.monthly_kpis, star.MONTHLY_KPIS_SQL),
+    ]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for job, sql in jobs:
+            same_rows(job(spark, sf001).collect(), duck(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
