@@ -28,19 +28,20 @@ def parse_log_time(col: Column | str) -> Column:
     """Access-log time text ``dd/MMM/yyyy:HH:mm:ss`` (English month) to a timestamp
     without zone; NULL when it does not parse or names no real time (31 Feb, hour 24).
 
-    Built from its fields, so the result never depends on the session time zone (a
-    zoned parse would move wall-clock times inside a daylight-saving gap)."""
+    Built from its fields (one pattern check, then fixed-position substrings), so the
+    result never depends on the session time zone; a zoned parse would move wall-clock
+    times inside a daylight-saving gap."""
     c = _c(col)
     months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))])
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _LOG_TIME, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
 
-    sec = part(6)
+    sec = part(19, 2)
     return F.when(
         c.rlike(_LOG_TIME) & (sec < 60),
         F.try_make_timestamp_ntz(
-            part(3), F.try_element_at(months, F.regexp_extract(c, _LOG_TIME, 2)), part(1), part(4), part(5), sec
+            part(8, 4), F.try_element_at(months, F.substring(c, 4, 3)), part(1, 2), part(13, 2), part(16, 2), sec
         ),
     )
 

@@ -27,22 +27,27 @@ def parse_lines(
     lines: DataFrame, id_col: str = "line_id", raw_col: str = "raw", keep_raw: bool = False
 ) -> DataFrame:
     """(line_id, ip, ts, method, path, status, size, hour, weekday), one row per line;
-    with ``keep_raw`` the raw line is carried along as a last column."""
+    with ``keep_raw`` the raw line is carried along as a last column.
+
+    The parsed fields leave through a one-element ``inline``: a filter on them (such as
+    ``complete()``) then stays above the parse instead of being pushed below it with the
+    regex expressions copied in, so every line is matched once."""
     extra = [F.col(raw_col)] if keep_raw else []
     fields = lines.select(F.col(id_col), *extract_fields(F.col(raw_col)), *extra)
     ts = parse_log_time(F.col("time_text"))
-    return fields.select(
-        F.col(id_col),
-        "ip",
+    parsed = F.struct(
+        F.col(id_col).alias(id_col),
+        F.col("ip").alias("ip"),
         ts.alias("ts"),
-        "method",
-        "path",
+        F.col("method").alias("method"),
+        F.col("path").alias("path"),
         F.col("status").try_cast("int").alias("status"),
         F.col("size").try_cast("bigint").alias("size"),
         F.hour(ts).cast("int").alias("hour"),
         english_weekday(ts).alias("weekday"),
-        *extra,
+        *[F.col(raw_col).alias(raw_col)] * bool(keep_raw),
     )
+    return fields.select(F.inline(F.array(parsed)))
 
 
 def complete() -> Column:
