@@ -9,6 +9,7 @@ whole table through two tasks).
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from tallyframe.operators import features, profile, sampling
 from tallyframe.session import read_table, work_path
 from tallyframe.sources import files
 
+log = logging.getLogger(__name__)
+
 NUMERIC_COLUMNS = ["customer_age", "price", "quantity", "amount", "return_amount"]
 FUNNEL_RULES = ["missing", "age_range", "quantity", "duplicate", "kept"]
 
@@ -145,6 +148,9 @@ def clean_and_write(spark: SparkSession, tables_dir: str, output_dir: str | None
     report = profile.stage_missing(
         {"missing_before": orders, "missing_after": cleaned.select(*orders.columns)}, orders.columns
     )
+    # One row per column: small enough to log.
+    for r in report.collect():
+        log.info("orders cleaning: %s missing %d before, %d after", r.column_name, r.missing_before, r.missing_after)
     return CleanedOrders(cleaned=cleaned, missing_before_after=report, path=path)
 
 
