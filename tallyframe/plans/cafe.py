@@ -431,6 +431,20 @@ def product_rule_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each value of item, payment_method and location after the sentinels are
+    unified to Unknown: (column_name, value, n_rows, share), share a fraction rounded half
+    to even to 3 decimals. One unpivot and one aggregate cover all three columns."""
+    typed = unify_sentinels(read_raw(spark, tables_dir)).select(*CATEGORY_COLUMNS)
+    pairs = profile.unpivot_text(typed, CATEGORY_COLUMNS)
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("_total"))
+    # One row per category column: broadcasting it is bounded by construction.
+    return counts.join(F.broadcast(totals), "column_name").select(
+        "column_name", "value", "n_rows", round_half_even(F.col("n_rows") / F.col("_total"), 3).alias("share")
+    )
+
 # Reference SQL (DuckDB dialect) of the repair and its outputs, used to test the Spark
 # plans: the same coercion, staged medians and half-to-even rounding. REPAIRED_CTE yields
 # the cleaned columns plus the audit markers.
@@ -630,3 +644,11 @@ QUALITY_REPORT_SQL = "WITH d AS (SELECT count(*) AS n_rows, count(*) - (SELECT c
 FROM cafe_txns, d"""
     for i, c in enumerate(RAW_COLUMNS)
 )
+
+CATEGORY_SHARES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, v AS value, count(*) AS n_rows,
+       round_even(count(*) / sum(count(*)) OVER () * 1000, 0) / 1000 AS share
+FROM (SELECT CASE WHEN {c} IS NULL OR {c} IN ('ERROR', 'UNKNOWN') THEN 'Unknown' ELSE {c} END AS v FROM cafe_txns)
+GROUP BY v"""
+    for c in CATEGORY_COLUMNS
+)

@@ -78,6 +78,7 @@ ORACLES = [
     (weblog.arrival_delay, weblog.ARRIVAL_DELAY_SQL),
     (team.crowd_extract, team.CROWD_EXTRACT_SQL),
     (cafe.quality_report_job, cafe.QUALITY_REPORT_SQL),
+    (cafe.category_shares, cafe.CATEGORY_SHARES_SQL),
 ]
 
 
