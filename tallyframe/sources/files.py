@@ -17,7 +17,6 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 # Tokens a CSV reader should treat as missing.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
@@ -36,10 +35,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV folder with a header; a declared schema binds columns by position, so
-    it must follow the header order. Without one, every column is read as text."""
-    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", "").option("emptyValue", "")
+    it must follow the header order. Without one, every column is read as text.
+
+    ``multi_line`` allows quoted fields with line breaks, at the price of reading each file
+    in a single task; leave it off for large inputs so files split across tasks."""
+    reader = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("multiLine", "true" if multi_line else "false")
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
