@@ -157,26 +157,37 @@ def moment_summary(df: DataFrame, cols: Sequence[str], name: str = "variable") -
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(var_x, var_y, n, r) for every ordered pair, diagonal included, in one aggregate.
+    """(var_x, var_y, n, r) for every ordered pair, diagonal included.
 
-    r is symmetric, so each unordered pair is aggregated once and emitted in both orders."""
+    Each row is unpivoted into one (pair, x, y) row per unordered pair, with x and y kept
+    only where both are present; one grouped aggregate of four terms then serves every
+    pair (partial aggregates combine map-side into one row per pair). r is symmetric, so
+    the off-diagonal results are mirrored rather than recomputed. A single wide aggregate
+    with four terms per pair compiles far slower for many variables."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    agg = df.agg(
-        *[pair_count(a, b).alias(f"n{i}") for i, (a, b) in enumerate(pairs)],
-        *[pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)],
-    )
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)) if a != b else ((a, b),):
-            structs.append(
-                F.struct(
-                    F.lit(x).alias("var_x"),
-                    F.lit(y).alias("var_y"),
-                    F.col(f"n{i}").cast("long").alias("n"),
-                    F.when(F.col(f"n{i}") >= 2, F.col(f"r{i}")).alias("r"),
-                )
+    rows = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("var_x"),
+                        F.lit(b).alias("var_y"),
+                        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(a).cast("double")).alias("_x"),
+                        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(b).cast("double")).alias("_y"),
+                    )
+                    for a, b in pairs
+                ]
             )
-    return agg.select(F.inline(F.array(*structs)))
+        )
+    )
+    grouped = rows.groupBy("var_x", "var_y").agg(
+        F.count("_x").alias("n"),
+        safe_divide(F.regr_sxy("_y", "_x"), F.sqrt(F.regr_sxx("_y", "_x") * F.regr_syy("_y", "_x"))).alias("_r"),
+    ).select("var_x", "var_y", F.col("n").cast("long").alias("n"), F.when(F.col("n") >= 2, F.col("_r")).alias("r"))
+    same = F.struct(F.col("var_x").alias("var_x"), F.col("var_y").alias("var_y"), "n", "r")
+    swapped = F.struct(F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), "n", "r")
+    both = F.when(F.col("var_x") == F.col("var_y"), F.array(same)).otherwise(F.array(same, swapped))
+    return grouped.select(F.inline(both))
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
