@@ -21,9 +21,15 @@ def rental_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     'rain' on rainy days; a row may be in both series."""
     bikes = read_table(spark, tables_dir, "bike_days").where(F.col("rentals").isNotNull())
     cols = ["station_area", "obs_date", "rentals", "avg_temp", "rainfall"]
-    temperature = bikes.where(F.col("avg_temp") < MAX_PLAUSIBLE_TEMP).select(F.lit("temperature").alias("series"), *cols)
-    rain = bikes.where(F.col("rainfall") > 0).select(F.lit("rain").alias("series"), *cols)
-    return temperature.unionByName(rain)
+    # Each row carries the tags of the series it belongs to; one scan feeds both series.
+    tags = F.filter(
+        F.array(
+            F.when(F.col("avg_temp") < MAX_PLAUSIBLE_TEMP, F.lit("temperature")),
+            F.when(F.col("rainfall") > 0, F.lit("rain")),
+        ),
+        lambda t: t.isNotNull(),
+    )
+    return bikes.select(F.explode(tags).alias("series"), *cols)
 
 
 # Reference SQL (DuckDB dialect) for testing the Spark plan.
