@@ -276,11 +276,23 @@ def gaussian_kde_grid(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
 def boxplot_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Per group: n, exact q1/median/q3, whiskers at the furthest values inside the 1.5 IQR
-    fences, and the count outside. Quartiles are aggregated and joined back (AQE
-    broadcasts the small group table)."""
+    fences, and the count outside.
+
+    The rows are reduced once to (group, value, count), written to the checkpoint folder;
+    quartiles (``percentile`` with the counts as frequencies), whiskers and outlier counts
+    are then taken from that table, so the input is read once."""
     x = F.col(col).cast("double")
-    vals = df.select(F.col(by), x.alias("_x")).where(F.col(by).isNotNull() & F.col("_x").isNotNull())
-    q = vals.groupBy(by).agg(exact_quantiles("_x", [0.25, 0.5, 0.75]).alias("_q")).select(
+    counts = materialize(
+        df.select(F.col(by), x.alias("_x"))
+        .where(F.col(by).isNotNull() & F.col("_x").isNotNull())
+        .groupBy(by, "_x")
+        .agg(F.count(F.lit(1)).alias("_c")),
+        df.sparkSession,
+        "group_value_counts",
+    )
+    q = counts.groupBy(by).agg(
+        F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_c")).alias("_q")
+    ).select(
         by,
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
@@ -293,13 +305,13 @@ def boxplot_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     )
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
     return (
-        vals.join(q, by)
+        counts.join(q, by)
         .groupBy(by, "q1", "median", "q3")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.sum("_c").cast("long").alias("n"),
             F.min(F.when(inside, F.col("_x"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("_x"))).alias("whisker_high"),
-            F.count_if(~inside).alias("n_outliers"),
+            F.coalesce(F.sum(F.when(~inside, F.col("_c"))), F.lit(0)).cast("long").alias("n_outliers"),
         )
         .select(by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
     )
