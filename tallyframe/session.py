@@ -18,7 +18,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext here: the setting must name
+        # the shared folder.
+        if not conf_dir:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        return conf_dir
     current = sc.getCheckpointDir()
     if current:
         return current

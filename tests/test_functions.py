@@ -63,3 +63,11 @@ def test_safe_divide_zero(spark):
     got = [r[0] for r in df.select(safe_divide("a", "b")).collect()]
     assert got == [None, None, 1.5]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_work_paths_are_unique_and_below_the_checkpoint_folder(spark):
+    from tallyframe.session import checkpoint_root, work_path
+
+    root = checkpoint_root(spark)
+    a, b = work_path(spark, "x"), work_path(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
