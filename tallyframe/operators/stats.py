@@ -248,13 +248,13 @@ def gaussian_kde_grid(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         F.first("_n").alias("_n"),
         F.first("_lo").alias("_lo"),
         F.first("_hi").alias("_hi"),
-        (F.sum(F.col("_c") * F.col("_x")) / F.first("_n")).alias("_mean"),
+        safe_divide(F.sum(F.col("_c") * F.col("_x")), F.first("_n")).alias("_mean"),
     )
     spread = counts.crossJoin(F.broadcast(centered)).agg(
         F.first("_n").alias("_n"),
         F.first("_lo").alias("_lo"),
         F.first("_hi").alias("_hi"),
-        F.sqrt(F.sum(F.col("_c") * (F.col("_x") - F.col("_mean")) ** 2) / (F.first("_n") - 1)).alias("_s"),
+        F.sqrt(safe_divide(F.sum(F.col("_c") * (F.col("_x") - F.col("_mean")) ** 2), F.first("_n") - 1)).alias("_s"),
     ).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2)))
     grid = spread.select(
         "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point_no")
@@ -264,13 +264,13 @@ def gaussian_kde_grid(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         "_h",
         (F.col("_lo") + (F.col("point_no") - 1) * (F.col("_hi") - F.col("_lo")) / F.lit(float(max(points - 1, 1)))).alias("x"),
     )
-    z = (F.col("x") - F.col("_x")) / F.col("_h")
+    z = safe_divide(F.col("x") - F.col("_x"), F.col("_h"))
     phi = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
     dens = counts.crossJoin(F.broadcast(grid)).groupBy("point_no", "x", "_n", "_h").agg(
         F.sum(F.col("_c") * phi).alias("_sum")
     )
     return dens.select(
-        F.col("point_no").cast("int"), "x", (F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density")
+        F.col("point_no").cast("int"), "x", safe_divide(F.col("_sum"), F.col("_n") * F.col("_h")).alias("density")
     )
 
 

@@ -358,7 +358,7 @@ def preprocess_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = rows.select(
         F.lit("change").alias("table"),
         F.lit("removed_pct").alias("metric"),
-        (F.lit(100.0) * (F.col("raw") - F.col("processed")) / F.col("raw")).alias("value"),
+        (F.lit(100.0) * safe_divide(F.col("raw") - F.col("processed"), F.col("raw"))).alias("value"),
     )
     return both.unionByName(removed)
 

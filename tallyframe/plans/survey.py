@@ -61,7 +61,7 @@ def weekday_weekend_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     t = safe_divide(
         F.col("mean_weekday") - F.col("mean_weekend"),
-        F.sqrt(sp2 * (F.lit(1.0) / F.col("n_weekday") + F.lit(1.0) / F.col("n_weekend"))),
+        F.sqrt(sp2 * (safe_divide(F.lit(1.0), F.col("n_weekday")) + safe_divide(F.lit(1.0), F.col("n_weekend")))),
     )
     with_t = agg.withColumn("t_stat", t).withColumn("df", df_.cast("bigint"))
     return with_t.withColumn("p_value", stats.t_p_value(F.col("t_stat"), F.col("df").cast("double"))).select(
@@ -118,7 +118,7 @@ def study_regression(spark: SparkSession, tables_dir: str, points: int = 100) ->
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
         (F.lit(1.0) - safe_divide(
-            F.regr_syy(y, x) - F.regr_sxy(y, x) * F.regr_sxy(y, x) / F.regr_sxx(y, x), F.regr_syy(y, x)
+            F.regr_syy(y, x) - safe_divide(F.regr_sxy(y, x) * F.regr_sxy(y, x), F.regr_sxx(y, x)), F.regr_syy(y, x)
         )).alias("r2"),
         F.min(x).alias("_lo"),
         F.max(x).alias("_hi"),
@@ -222,7 +222,7 @@ def proportion_ztest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rate_a, rate_b = safe_divide("conv_a", "n_a"), safe_divide("conv_b", "n_b")
     pooled = safe_divide(F.col("conv_a") + F.col("conv_b"), F.col("n_a") + F.col("n_b"))
-    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / F.col("n_a") + F.lit(1.0) / F.col("n_b")))
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (safe_divide(F.lit(1.0), F.col("n_a")) + safe_divide(F.lit(1.0), F.col("n_b"))))
     out = agg.select(
         "n_a", "n_b", "conv_a", "conv_b",
         rate_a.alias("rate_a"), rate_b.alias("rate_b"),

@@ -247,3 +247,13 @@ def test_indexed_rows_hot_group_is_expanded_in_chunks(spark, monkeypatch):
     assert sum(1 for r in idx if r.b == "hot") == 100
     sample = smp.sample_rows(df, 150, seed=5).collect()
     assert len(sample) == 150 and sum(1 for r in sample if r.b == "hot") <= 100
+
+
+def test_distributions_on_degenerate_columns(spark):
+    for rows in ([(5.0,)], [(5.0,), (5.0,)]):
+        df = spark.createDataFrame(rows, "x double")
+        kde = stats.gaussian_kde_grid(df, "x", 3).collect()
+        assert len(kde) == 3 and all(r.density is None for r in kde)
+        assert [r.n for r in stats.equal_width_histogram(df, "x", 3).collect()] == [len(rows)]
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert stats.gaussian_kde_grid(empty, "x", 3).count() == 0
