@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import english_weekday, round_half_even, safe_divide
 from tallyframe.operators.aggregate import resample_count, top_k
-from tallyframe.session import materialize, read_table, work_path
+from tallyframe.session import materialize, observed, read_table, work_path
 from tallyframe.sources.access_log import complete, parse_lines
 
 log = logging.getLogger(__name__)
@@ -105,9 +105,9 @@ def report(spark: SparkSession, tables_dir: str, top_paths: int = 5) -> DataFram
     of lines that do not parse is observed on the same scan and logged."""
     lines = parsed_lines(spark, tables_dir)
     unparsed = Observation("access_unparsed")
-    observed = lines.observe(unparsed, F.count_if(~complete()).alias("n_unparsed"), F.count(F.lit(1)).alias("n_lines"))
-    counts = materialize(label_counts(observed.where(complete())), spark, "access_label_counts")
-    got = unparsed.get
+    watched = lines.observe(unparsed, F.count_if(~complete()).alias("n_unparsed"), F.count(F.lit(1)).alias("n_lines"))
+    counts = materialize(label_counts(watched.where(complete())), spark, "access_label_counts")
+    got = observed(unparsed)
     log.info("access log report: %s of %s lines not parsed", got.get("n_unparsed"), got.get("n_lines"))
     return report_frame(counts, top_paths)
 

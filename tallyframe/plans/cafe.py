@@ -33,7 +33,7 @@ from tallyframe.functions import (
 )
 from tallyframe.operators import profile
 from tallyframe.operators.aggregate import exact_sum, revenue_summary
-from tallyframe.session import read_table, work_path
+from tallyframe.session import observed, read_table, work_path
 
 RAW_COLUMNS = [
     "transaction_id",
@@ -267,12 +267,12 @@ def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None =
     out = output_dir or work_path(spark, "cafe_pipeline")
     raw = read_raw(spark, tables_dir)
     audit = Observation("cafe_decision_log")
-    observed = repair(raw).observe(audit, F.count(F.lit(1)).alias("n_rows"), *marker_counts())
-    clean_columns(observed).write.mode("overwrite").parquet(os.path.join(out, "cleaned"))
-    metrics = audit.get
+    watched = repair(raw).observe(audit, F.count(F.lit(1)).alias("n_rows"), *marker_counts())
+    clean_columns(watched).write.mode("overwrite").parquet(os.path.join(out, "cleaned"))
+    metrics = observed(audit)
     cleaned = spark.read.parquet(os.path.join(out, "cleaned"))
     counts = spark.createDataFrame(
-        [tuple(int(metrics[f"c{i}"]) for i in range(len(LOG_MARKERS)))],
+        [tuple(int(metrics.get(f"c{i}") or 0) for i in range(len(LOG_MARKERS)))],
         ", ".join(f"c{i} bigint" for i in range(len(LOG_MARKERS))),
     )
     tables = {
@@ -284,7 +284,8 @@ def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None =
     for name, t in tables.items():
         t.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, name))
     final_rows = cleaned.count()
-    log.info("cafe repair: ingested %d rows, wrote %d cleaned rows to %s", metrics["n_rows"], final_rows, out)
+    ingest_rows = int(metrics.get("n_rows") or 0)
+    log.info("cafe repair: ingested %d rows, wrote %d cleaned rows to %s", ingest_rows, final_rows, out)
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(os.path.join(out, name))
@@ -295,7 +296,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None =
         weekday=read("weekday_revenue"),
         items=read("item_sales"),
         log=read("decision_log"),
-        ingest_rows=int(metrics["n_rows"]),
+        ingest_rows=ingest_rows,
         final_rows=final_rows,
         output_dir=out,
     )

@@ -23,7 +23,7 @@ from tallyframe.functions import (
     safe_divide,
 )
 from tallyframe.operators import features, profile, sampling
-from tallyframe.session import read_table, work_path
+from tallyframe.session import observed, read_table, work_path
 from tallyframe.sources import files
 
 log = logging.getLogger(__name__)
@@ -254,14 +254,14 @@ def filter_funnel(spark: SparkSession, tables_dir: str, output_dir: str | None =
     labeled = normalized.withColumn("_rule", funnel_rule())
     groups = labeled.groupBy(*cols, "_rule").agg(F.count(F.lit(1)).alias("_n"))
     funnel = Observation("orders_funnel")
-    observed = groups.observe(
+    watched = groups.observe(
         funnel,
         *[F.sum(F.when(F.col("_rule") == r, F.col("_n")).otherwise(0)).alias(r) for r in FUNNEL_RULES[:3]],
         F.sum(F.when(F.col("_rule").isNull(), F.col("_n") - 1).otherwise(0)).alias("duplicate"),
         F.count_if(F.col("_rule").isNull()).alias("kept"),
     )
-    observed.where(F.col("_rule").isNull()).select(*cols).write.mode("overwrite").parquet(path)
-    got = funnel.get
+    watched.where(F.col("_rule").isNull()).select(*cols).write.mode("overwrite").parquet(path)
+    got = observed(funnel)
     counts = spark.createDataFrame(
         [(i + 1, r, int(got.get(r) or 0)) for i, r in enumerate(FUNNEL_RULES)],
         "position int, rule string, n_rows bigint",

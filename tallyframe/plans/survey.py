@@ -123,7 +123,7 @@ def study_regression(spark: SparkSession, tables_dir: str, points: int = 100) ->
         F.min(x).alias("_lo"),
         F.max(x).alias("_hi"),
     )
-    grid = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point_no")).withColumn(
+    grid = fit.where(F.col("_lo").isNotNull()).select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point_no")).withColumn(
         "study_hours",
         F.col("_lo") + (F.col("point_no") - 1) * (F.col("_hi") - F.col("_lo")) / F.lit(float(max(points - 1, 1))),
     )

@@ -78,3 +78,14 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return None
+
+
+def observed(observation) -> dict:
+    """The metrics of a ``DataFrame.observe`` observation as a dict, after the action ran.
+
+    When the optimizer proves the input empty it can drop the observing node, and the
+    observation then holds no row; that reads as no metrics (callers default to zero)."""
+    try:
+        return dict(observation.get)
+    except Exception:
+        return {}

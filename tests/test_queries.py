@@ -359,3 +359,21 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001, zone):
             same_rows(job(spark, sf001).collect(), duck(sf001, sql))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, data_root, tmp_path_factory):
+    """The smallest tables with every row removed: same schemas, no data."""
+    import os
+
+    out = str(tmp_path_factory.mktemp("empty"))
+    src = os.path.join(data_root, "sf0.001")
+    for f in os.listdir(src):
+        if f.endswith(".parquet"):
+            spark.read.parquet(os.path.join(src, f)).limit(0).write.parquet(os.path.join(out, f))
+    return out
+
+
+@pytest.mark.parametrize("job", ODD_JOBS, ids=[j.__module__.split(".")[-1] + "." + j.__name__ for j in ODD_JOBS])
+def test_runs_on_empty_tables(spark, empty_dir, job):
+    job(spark, empty_dir).collect()
