@@ -115,13 +115,49 @@ def start_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str, available_no
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The batch id covered by the newest snapshot, or None when there is none."""
+    path = os.path.join(out_dir, "snapshots")
+    try:
+        row = spark.read.parquet(path).agg(F.max("upto").alias("upto")).first()
+    except Exception:
+        return None
+    return None if row is None or row["upto"] is None else int(row["upto"])
+
+
 def current_result(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of every key from the update log."""
+    """The latest value of every key: the newest snapshot (if any) plus the update batches
+    written after it (partition-pruned by batch id), reduced by one aggregate."""
+    upto = _latest_snapshot(spark, out_dir)
     updates = spark.read.parquet(os.path.join(out_dir, "updates"))
+    if upto is not None:
+        snap = (
+            spark.read.parquet(os.path.join(out_dir, "snapshots"))
+            .where(F.col("upto") == upto)
+            .select(*keys, *values, F.col("upto").cast("long").alias("_batch_id"))
+        )
+        updates = updates.where(F.col("batch_id") > upto).select(*keys, *values, "_batch_id").unionByName(snap)
     latest = updates.groupBy(*keys).agg(F.max(F.struct("_batch_id", *values)).alias("_last"))
     return latest.select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
 
 
+def snapshot(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> int | None:
+    """Write the current result as a snapshot covering every batch so far, so later reads
+    skip the batches before it. Earlier batches stay where they are. Returns the batch id
+    the snapshot covers (None when no batch has been written)."""
+    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
+    row = updates.agg(F.max("batch_id").alias("m")).first()
+    if row is None or row["m"] is None:
+        return None
+    upto = int(row["m"])
+    if _latest_snapshot(spark, out_dir) == upto:
+        return upto
+    current_result(spark, out_dir, keys, values).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "snapshots", f"upto={upto}")
+    )
+    return upto
+
+
 # Reference SQL (DuckDB dialect): the batch result each stream must equal once the whole
 # table has arrived.
 HOURLY_ACCESS_COUNTS_SQL = r"""
