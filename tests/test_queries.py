@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import duck, same_rows
 from tallyframe.plans import access, bike, cafe, orders, star, survey, team, weblog
 
-ORACLES = [
+REFERENCE_QUERIES = [
     (cafe.monthly_revenue_job, cafe.MONTHLY_REVENUE_SQL),
     (cafe.sales_repair, cafe.SALES_REPAIR_SQL),
     (cafe.weekday_revenue_job, cafe.WEEKDAY_REVENUE_SQL),
@@ -82,7 +82,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ + "@" + j.__module__.split(".")[-1] for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", REFERENCE_QUERIES, ids=[j.__name__ + "@" + j.__module__.split(".")[-1] for j, _ in REFERENCE_QUERIES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     same_rows(job(spark, sf001).collect(), duck(sf001, sql), rel=1e-9)
 
@@ -323,7 +323,7 @@ def test_team_attendance_against_pandas(spark, sf001):
     same_rows(got, want)
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ + "@" + j.__module__.split(".")[-1] for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", REFERENCE_QUERIES, ids=[j.__name__ + "@" + j.__module__.split(".")[-1] for j, _ in REFERENCE_QUERIES])
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
     same_rows(job(spark, odd_dir).collect(), duck(odd_dir, sql), rel=1e-9)
 
