@@ -102,8 +102,19 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("latestFirst", "false").parquet(source_dir)
 
 
-def start_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into an idempotent per-batch update log."""
+def start_upsert(
+    agg: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into an idempotent per-batch update log.
+
+    ``state_partitions`` sets how many partitions the state store (and each batch's output)
+    uses. It is fixed when the checkpoint is first created, so size it to the state (keys
+    alive at once), not to the input volume; left unset, the session's shuffle-partition
+    setting applies. The setting is changed only while the query starts."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
@@ -112,7 +123,15 @@ def start_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str, available_no
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = agg.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
