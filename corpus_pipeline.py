@@ -1,14 +1,14 @@
 """Prepare a document table for language-model training, stage by stage.
 
-Each stage takes what the one before kept, and returns the columns of ``documents``; the last
-one orders the corpus for training.
+Each stage works on all that the one before kept. The first four return the columns of
+``documents``; the last puts the corpus in training order, repeats included.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm import quality, simhash
+from tallyframe.llm import decontaminate, lines, mixing, quality, simhash
 from tallyframe.session import materialize, read_table
 
 
@@ -17,20 +17,38 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return quality.keep_good(docs)
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Takes repeated and nearly repeated lines out of the texts, except where they come first."""
+    return lines.drop_repeated_lines(docs)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group."""
     return simhash.keep_one_per_group(docs)
 
 
+def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops documents that contain a benchmark item."""
+    return decontaminate.keep_clean(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Takes documents to their source's target weight and sorts them by training position."""
+    return mixing.mixed_documents(docs)
+
+
 STAGES = [
     ("quality rules", quality_rules),
-    ("near duplicates", near_duplicates),
+    ("line dedup", line_dedup),
+    ("near dedup", near_dedup),
+    ("decontamination", decontamination),
+    ("source mix", source_mix),
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over ``documents``, each written to the checkpoint folder before the next reads it."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, tables_dir), spark, name.replace(" ", "_"))
-    return docs
+    return STAGES[-1][1](spark, docs, tables_dir)
