@@ -45,11 +45,11 @@ class _Rounds:
         return w.Question(held.run_anchor, held.run_doc)
 
     def _phrases(self, held: w.Windows, answers) -> tuple[np.ndarray, w.Question]:
-        """Windows around a repeated anchor, and the question whether they recur."""
+        """Starts of windows around a repeated anchor, and the question whether they recur."""
         anchors = w.Question(held.run_anchor, held.run_doc)
         again = anchors.repeated(w.read_answers(answers, 0, anchors, self.buckets))
-        left = np.nonzero(np.repeat(again, held.run_size))[0]
-        return left, w.Question(held.name[left], held.doc[left])
+        left, docs = held.members(np.nonzero(again)[0])
+        return left, w.Question(held.name_at[left], docs)
 
     def phrases(self, ids, texts, answers) -> w.Question:
         return self._phrases(_Shard(ids, texts, self.length).windows, answers)[1]
@@ -63,7 +63,7 @@ class _Rounds:
         _, one_of_each = np.unique(question.group[confirmed], return_index=True)
         found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for i in confirmed[one_of_each]:
-            at, group = shard.windows.at[left[i]], question.group[i]
+            at, group = left[i], question.group[i]
             first = None if elsewhere[group] else int(question.docs[group])
             found.add_word(tuple(shard.row[at : at + self.length].tolist()), (first,))
         found.make_automaton()

@@ -34,63 +34,82 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def names(symbols: np.ndarray, length: int) -> np.ndarray:
+def names(symbols: np.ndarray, length: int, known: int = 0) -> np.ndarray:
     """A name for the ``length`` symbols from each position on, by prefix doubling: the names of
     two neighbouring sequences make the name of one twice as long. The last ``length - 1``
-    names are meaningless."""
-    name, known = _mix(symbols + np.uint64(1)), 1
+    names are meaningless. With ``known``, ``symbols`` are already names of that length."""
+    name, known = (symbols, known) if known else (_mix(symbols + np.uint64(1)), 1)
     while known < length:
         step = min(known, length - known)
-        following = np.zeros_like(name)
-        following[: len(name) - step] = name[step:]
-        name = _mix(_mix(name) + following)
-        known += step
+        longer = name * _ODD
+        longer[: len(name) - step] += name[step:]
+        longer ^= longer >> _HALF
+        name, known = longer, known + step
     return name
 
 
 def _lowest(name: np.ndarray, width: int) -> np.ndarray:
     """Smallest of the ``width`` names from each position on."""
-    low, known = name, 1
+    low, known = name.copy(), 1
     while known < width:
         step = min(known, width - known)
-        wider = low.copy()
-        np.minimum(low[: len(low) - step], low[step:], out=wider[: len(low) - step])
-        low, known = wider, known + step
+        np.minimum(low[: len(low) - step], low[step:], out=low[: len(low) - step])
+        known += step
     return low
 
 
+# Positions named together: their arrays fit a core's cache.
+_TILE = 1 << 15
+
+
 class Windows:
     """The windows of one chunk: ``symbols`` of all texts in a row, ``sizes`` symbols each."""
 
     def __init__(self, ids: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, length: int, gram: int):
         ends = np.cumsum(sizes)
         counts = np.maximum(sizes - length + 1, 0)
-        total = int(counts.sum())
-        #: Start of each window in ``symbols``, and the id of its document.
-        self.at = np.repeat(ends - sizes - np.cumsum(counts) + counts, counts) + np.arange(total)
-        self.doc = np.repeat(ids, counts)
-        text = np.repeat(np.arange(len(ids)), counts)
-        self.name = names(symbols, length)[self.at]
-        anchor = _lowest(names(symbols, gram), length - gram + 1)[self.at]
-        first = np.ones(total, bool)
-        first[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-        #: Runs of neighbouring windows with one anchor.
-        self.run_at = np.nonzero(first)[0]
-        self.run_size = np.diff(np.append(self.run_at, total))
+        full = np.nonzero(counts)[0]
+        #: Name of the window that starts at each symbol.
+        self.name_at = np.empty(len(symbols), np.uint64)
+        anchor = np.empty(len(symbols), np.uint64)
+        for lo in range(0, len(symbols), _TILE):
+            tile = symbols[lo : lo + _TILE + length - 1].astype(np.uint64)
+            grams = names(tile, gram)
+            self.name_at[lo : lo + _TILE] = names(grams, length, gram)[:_TILE]
+            anchor[lo : lo + _TILE] = _lowest(grams, length - gram + 1)[:_TILE]
+        # Windows that would run over the end of their text belong to no run.
+        change = np.ones(len(symbols) + 1, bool)
+        change[1:-1] = anchor[1:] != anchor[:-1]
+        begin = (ends - sizes)[full]
+        change[begin] = change[begin + counts[full]] = True
+        edge = np.nonzero(change)[0]
+        text = np.searchsorted(ends, edge[:-1], side="right")
+        inside = edge[:-1] < (ends - sizes + counts)[text] if len(ids) else np.zeros(0, bool)
+        #: Runs of neighbouring windows with one anchor: first symbol, number of windows.
+        self.run_at = edge[:-1][inside]
+        self.run_size = np.diff(edge)[inside]
         self.run_anchor = anchor[self.run_at]
         last = self.run_at + self.run_size - 1
-        self.run_name = _mix(_mix(self.name[self.run_at]) + self.name[last]) + self.run_size.astype(np.uint64)
-        self.run_doc = self.doc[self.run_at]
+        self.run_name = _mix(_mix(self.name_at[self.run_at]) + self.name_at[last]) + self.run_size.astype(np.uint64)
+        self.run_doc = ids[text[inside]]
+
+    def members(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First symbols of all windows of the given runs, and the ids of their documents."""
+        size = self.run_size[runs]
+        at = np.repeat(self.run_at[runs] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return at, np.repeat(self.run_doc[runs], size)
 
 
 class Question:
     """Distinct names sent by a chunk, with the smallest document id that holds each."""
 
     def __init__(self, keys: np.ndarray, docs: np.ndarray):
-        order = np.lexsort((docs, keys))
+        in_order = bool((docs[1:] >= docs[:-1]).all())
+        order = np.argsort(keys, kind="stable") if in_order else np.lexsort((docs, keys))
+        ordered = keys[order]
         new = np.ones(len(keys), bool)
-        new[1:] = keys[order][1:] != keys[order][:-1]
-        self.keys, self.docs = keys[order][new], docs[order][new]
+        new[1:] = ordered[1:] != ordered[:-1]
+        self.keys, self.docs = ordered[new], docs[order[new]]
         self.group = np.empty(len(keys), np.int64)
         self.group[order] = np.cumsum(new) - 1
         self.own_docs = docs
