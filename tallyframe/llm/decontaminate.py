@@ -122,7 +122,8 @@ def _match_column(items: list[tuple[str | None, str]], error_rate: float):
 def keep_clean(docs: DataFrame, items: DataFrame, error_rate: float = 0.07) -> DataFrame:
     """The rows of ``docs`` that contain no test item, with all their columns. Rows with a
     NULL or empty text stay; repeated rows share their verdict."""
-    return with_matches(docs, items, error_rate).where(F.size("_matches") == 0).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return with_matches(rows, items, error_rate).where(F.size("_matches") == 0).select("row.*")
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:

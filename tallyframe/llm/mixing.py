@@ -47,9 +47,12 @@ class Schedule:
 CURRICULUM = (Schedule(3.0, 3.0), Schedule(0.5, 1.5), Schedule(3.0, 1.0))
 
 
-@F.arrow_udf("long")
-def _word_count(texts: pa.Array) -> pa.Array:
-    return pa.array([len(t.split()) if t else 0 for t in texts.to_pylist()], pa.int64())
+def _word_count(text: str) -> Column:
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(t.split()) if t else 0 for t in texts.to_pylist()], pa.int64())
+
+    return count(F.col(text).cast("binary"))
 
 
 def source_targets(sizes: DataFrame, schedules: tuple[Schedule, ...], share: float, max_passes: float) -> DataFrame:
@@ -116,7 +119,7 @@ def plan_mix(
         "source",
         F.xxhash64("doc_id", "text").alias("row_key"),
         F.xxhash64(F.lit(_SEED), "doc_id").alias("order"),
-        _word_count(F.col("text").cast("binary")).alias("size"),
+        _word_count("text").alias("size"),
     )
     placed = _with_word_offset(materialize(sized, docs.sparkSession, "mix_sizes"))
     totals = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -135,19 +138,19 @@ def plan_mix(
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` in training order, each as often as the mix uses
-    it, with all their columns and ``position``. Texts are joined to the plan once."""
+    it, with all their columns and ``position`` (which replaces a column of that name). Texts are
+    joined to the plan once."""
     turns = (
         plan_mix(docs, **settings)
         .where(F.size("positions") > 0)
         .groupBy("row_key")
         .agg(F.array_sort(F.collect_list("positions")).alias("_turns"))
-        .withColumnRenamed("row_key", "_key")
     )
-    same_row = Window.partitionBy("_row_key").orderBy("_row_key")
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).withColumn("_copy", F.row_number().over(same_row))
-    used = keyed.join(turns, F.col("_row_key") == F.col("_key")).where(F.size("_turns") >= F.col("_copy"))
-    position = F.explode(F.element_at("_turns", F.col("_copy"))).alias("position")
-    return used.select(*[F.col(c) for c in docs.columns if c != "position"], position).orderBy("position")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
+    used = rows.join(turns, "row_key").where(F.size("_turns") >= F.col("copy"))
+    position = F.explode(F.element_at("_turns", F.col("copy"))).alias("position")
+    return used.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "position"], position).orderBy("position")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,11 +214,10 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("first"))
         .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     )
-    same_row = Window.partitionBy("doc_id", "_text_key").orderBy("doc_id")
-    kept = docs.withColumn("_text_key", key).join(
-        chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi"
-    )
-    return kept.withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), key.alias("key"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
+    copy = F.row_number().over(Window.partitionBy("id", "key").orderBy("id"))
+    return rows.join(chosen, same, "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
