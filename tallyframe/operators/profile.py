@@ -333,7 +333,8 @@ def explore_columns(df: DataFrame, max_unique_show: int = 20, n_leading: int = 1
         df.sparkSession,
         "column_value_counts",
     )
-    card = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_card"))
+    # One row per column, written first so that the planner sends it to the value counts.
+    card = materialize(counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_card")), df.sparkSession, "cardinalities")
     tagged = counts.join(card, "column_name")
     small = tagged.where(F.col("_card") <= max_unique_show).select(
         "column_name", F.lit("value_count").alias("section"), F.col("value").alias("label"), "n",

@@ -6,9 +6,10 @@ table through one task:
 
 1. Identical rows are counted (``groupBy(all columns)``, combined map-side, so even a
    group holding a third of the table shrinks to one row before the shuffle).
-2. Distinct rows are spread over hash buckets; each bucket's rows get a running start
-   offset from a window inside the bucket, plus the bucket's offset from a window over
-   the (few) bucket totals.
+2. Distinct rows are ordered by a hash of their content and cut into ranges of hashes; each
+   range's rows get a running start offset from a window inside the range, plus the range's
+   offset from a window over the (few) range totals. The index follows the hash order, so it
+   does not depend on how many ranges there are.
 3. Each distinct row is expanded back to its copies in chunks of bounded size, so a large
    group is expanded by many tasks, not one.
 """
@@ -43,7 +44,9 @@ def indexed_rows(df: DataFrame, buckets: int | None = None, index_col: str = "_r
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_cnt"))
         .withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-        .withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+        .withColumn(
+            "_b", F.least(F.floor((F.col("_h") / F.lit(2.0**64) + 0.5) * buckets), F.lit(buckets - 1)).cast("long")
+        )
     )
     in_bucket = groups.withColumn(
         "_end",
@@ -141,35 +144,31 @@ def repeated_sample_means(
 ) -> DataFrame:
     """Mean of ``col`` in each of ``trials`` samples without replacement per sample size.
 
-    Sample (size s, trial t) is the s rows with the smallest seeded hash of (s, t, row
-    index). Rows whose hash falls below a threshold a few standard deviations above s / N
-    are kept as candidates, so each sample ranks about s rows rather than the whole table;
-    a sample that ends up short is redrawn with a doubled threshold.
+    A sample is drawn as row positions: draw i of (size, trial) is a seeded hash modulo the
+    row count, and the first ``size`` different positions count. Only the drawn positions are
+    joined to the row index. Should a sample run short of different positions, all are drawn
+    again with twice as many draws. A size of at least the row count takes every row.
     Returns (sample_size, trial, sample_mean).
     """
     spark = df.sparkSession
-    base = indexed_rows(df.where(F.col(col).isNotNull()).select(col))
+    base = materialize(indexed_rows(df.where(F.col(col).isNotNull()).select(col)), spark, "sample_index")
     n = base.count()
-    plan = spark.createDataFrame(
-        [(s, t) for s in sizes for t in range(1, trials + 1)], "sample_size int, trial int"
-    )
-    factor = 1.0
+    wanted = [(s, min(s, n), t) for s in sizes for t in range(1, trials + 1)]
+    plan = spark.createDataFrame(wanted, "sample_size int, _take long, trial int")
+    per_row = 2
     while True:
-        keyed = base.crossJoin(F.broadcast(plan)).withColumn(
-            "_u",
-            (F.pmod(F.xxhash64(F.lit(seed), F.col("sample_size"), F.col("trial"), F.col("_row_index")), F.lit(1 << 53)))
-            / F.lit(float(1 << 53)),
-        )
-        s = F.col("sample_size").cast("double")
-        thr = F.least(F.lit(1.0), F.lit(factor) * (s + F.lit(10.0) * F.sqrt(s) + F.lit(50.0)) / F.lit(float(max(n, 1))))
-        cand = keyed.where(F.col("_u") < thr)
-        ranked = cand.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("sample_size", "trial").orderBy("_u", "_row_index"))
-        ).where(F.col("_r") <= F.col("sample_size"))
-        out = ranked.groupBy("sample_size", "trial").agg(
-            F.count(F.lit(1)).alias("_k"), F.avg(F.col(col).cast("double")).alias("sample_mean")
-        )
-        short = out.where(F.col("_k") < F.least(F.col("sample_size"), F.lit(n))).limit(1).count()
-        if short == 0 or factor > 1e6:
-            return out.select("sample_size", "trial", "sample_mean")
-        factor *= 2.0
+        every = F.col("_take") == n
+        draws = F.when(every, F.col("_take")).otherwise(per_row * F.col("_take") + 10)
+        drawn = plan.where("_take > 0").withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), draws)))
+        position = F.pmod(F.xxhash64(F.lit(seed), "sample_size", "trial", "_i"), F.lit(max(n, 1)))
+        different = drawn.withColumn("_row_index", F.when(every, F.col("_i") - 1).otherwise(position))
+        different = different.groupBy("sample_size", "_take", "trial", "_row_index").agg(F.min("_i").alias("_i"))
+        turn = F.row_number().over(Window.partitionBy("sample_size", "trial").orderBy("_i"))
+        chosen = materialize(different.withColumn("_turn", turn).where("_turn <= _take"), spark, "sample_positions")
+        short = chosen.groupBy("sample_size", "_take", "trial").count().where("count < _take")
+        if short.isEmpty():
+            break
+        per_row *= 2
+    return chosen.join(base, "_row_index").groupBy("sample_size", "trial").agg(
+        F.avg(F.col(col).cast("double")).alias("sample_mean")
+    )

@@ -27,53 +27,32 @@ ship_to_workers(sys.modules[__name__])
 # ---------------------------------------------------------------- p-values
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (Lentz's method)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < 3e-16:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(lbeta)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _log_t_scale(df: float) -> float:
+    """Logarithm of the t density at 0. Large ``df`` use the asymptotic series of the gamma
+    ratio, as the difference of two huge log-gammas would lose digits."""
+    if df > 1000:
+        return math.log1p(-1 / (4 * df) + 1 / (32 * df**2) + 5 / (128 * df**3)) - 0.5 * math.log(2 * math.pi)
+    return math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
 
 
 def t_two_sided_p(t: float | None, df: float | None) -> float | None:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
+    """Two-sided p-value of Student's t with ``df`` degrees of freedom.
+
+    Integrates the density beyond |t| by double-exponential quadrature (Takahasi and Mori,
+    1974): with u = |t| + exp(pi/2 sinh x) an even grid in x suits heavy and light tails.
+    """
     if t is None or df is None or df <= 0 or math.isnan(t):
         return None
-    if math.isinf(t):
-        return 0.0
-    return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+    if t == 0:
+        return 1.0
+    scale, step, terms = _log_t_scale(df), 1 / 64, []
+    for i in range(-320, 385):
+        x = i * step
+        distance = math.exp(math.pi / 2 * math.sinh(x))
+        ratio = (abs(t) + distance) / math.sqrt(df)
+        log_density = scale - (df + 1) / 2 * (math.log1p(ratio * ratio) if ratio < 1e100 else 2 * math.log(ratio))
+        terms.append(math.exp(log_density) * distance * math.pi / 2 * math.cosh(x) if log_density > -745 else 0.0)
+    return min(1.0, 2 * step * math.fsum(terms))
 
 
 def normal_two_sided_p(z: float | None) -> float | None:
@@ -210,18 +189,25 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
         "_nb", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.lit(bins))
     ).where(F.col("_lo").isNotNull())
     width = (F.col("_hi") - F.col("_lo")) / F.col("_nb")
-    raw_bin = F.floor((F.col("_x") - F.col("_lo")) / width).cast("int") + 1
+
+    def edge(k: Column) -> Column:
+        return F.col("_lo") + k * (F.col("_hi") - F.col("_lo")) / F.col("_nb")
+
+    # The quotient can round a value that equals an edge into the wrong bin, so it is held
+    # against the edges that are reported.
+    near = F.floor((F.col("_x") - F.col("_lo")) / width).cast("int")
+    held = near + F.when(F.col("_x") < edge(near), -1).when(F.col("_x") >= edge(near + 1), 1).otherwise(0)
     binned = vals.crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.least(raw_bin, F.col("_nb"))).alias("bin"), "_c"
+        F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.least(held + 1, F.col("_nb"))).alias("bin"), "_c"
     )
     counts = binned.groupBy("bin").agg(F.sum("_c").alias("n"))
     spine = bounds.select(
         "_lo", "_hi", "_nb", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin")
     ).select(
         "bin",
-        (F.col("_lo") + (F.col("bin") - 1) * (F.col("_hi") - F.col("_lo")) / F.col("_nb")).alias("bin_lo"),
+        edge(F.col("bin") - 1).alias("bin_lo"),
         F.when(F.col("bin") == F.col("_nb"), F.col("_hi"))
-        .otherwise(F.col("_lo") + F.col("bin") * (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
+        .otherwise(edge(F.col("bin")))
         .alias("bin_hi"),
     )
     return spine.join(counts, "bin", "left").select(

@@ -87,7 +87,7 @@ def report_frame(counts: DataFrame, top_paths: int = 5) -> DataFrame:
     )
     share = status.agg(
         round_half_even(
-            F.lit(100.0) * safe_divide(F.sum(F.when(F.col("label").cast("int") >= 400, F.col("value"))), F.sum("value")), 1
+            F.lit(100.0) * safe_divide(F.sum(F.when(F.col("label").cast("int") >= 400, F.col("value")).otherwise(0.0)), F.sum("value")), 1
         ).alias("value")
     ).select(
         F.lit("error_share").alias("section"), F.lit("status>=400").alias("label"), "value", F.lit(None).cast("int").alias("rank")
@@ -107,7 +107,7 @@ def report(spark: SparkSession, tables_dir: str, top_paths: int = 5) -> DataFram
     unparsed = Observation("access_unparsed")
     watched = lines.observe(unparsed, F.count_if(~complete()).alias("n_unparsed"), F.count(F.lit(1)).alias("n_lines"))
     counts = materialize(label_counts(watched.where(complete())), spark, "access_label_counts")
-    got = observed(unparsed)
+    got = observed(unparsed, lines)
     log.info("access log report: %s of %s lines not parsed", got.get("n_unparsed"), got.get("n_lines"))
     return report_frame(counts, top_paths)
 

@@ -33,7 +33,7 @@ from tallyframe.functions import (
 )
 from tallyframe.operators import profile
 from tallyframe.operators.aggregate import exact_sum, revenue_summary
-from tallyframe.session import observed, read_table, work_path
+from tallyframe.session import materialize, observed, read_table, work_path
 
 RAW_COLUMNS = [
     "transaction_id",
@@ -116,7 +116,9 @@ def fill_price(df: DataFrame) -> DataFrame:
         .groupBy("item")
         .agg(exact_quantiles("price_per_unit", [0.5])[0].alias("_item_median"))
     )
-    # One row per distinct item; AQE broadcasts it when it is small and shuffles otherwise.
+    # One row per distinct item, written first: the planner then knows its size and, while it
+    # is small, sends it to the rows instead of shuffling the rows by item.
+    item_median = materialize(item_median, df.sparkSession, "item_prices")
     step1 = (
         df.join(item_median, "item", "left")
         .withColumn(
@@ -269,7 +271,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None =
     audit = Observation("cafe_decision_log")
     watched = repair(raw).observe(audit, F.count(F.lit(1)).alias("n_rows"), *marker_counts())
     clean_columns(watched).write.mode("overwrite").parquet(os.path.join(out, "cleaned"))
-    metrics = observed(audit)
+    metrics = observed(audit, raw)
     cleaned = spark.read.parquet(os.path.join(out, "cleaned"))
     counts = spark.createDataFrame(
         [tuple(int(metrics.get(f"c{i}") or 0) for i in range(len(LOG_MARKERS)))],

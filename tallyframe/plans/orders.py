@@ -261,7 +261,7 @@ def filter_funnel(spark: SparkSession, tables_dir: str, output_dir: str | None =
         F.count_if(F.col("_rule").isNull()).alias("kept"),
     )
     watched.where(F.col("_rule").isNull()).select(*cols).write.mode("overwrite").parquet(path)
-    got = observed(funnel)
+    got = observed(funnel, normalized)
     counts = spark.createDataFrame(
         [(i + 1, r, int(got.get(r) or 0)) for i, r in enumerate(FUNNEL_RULES)],
         "position int, rule string, n_rows bigint",

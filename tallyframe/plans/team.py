@@ -59,16 +59,20 @@ def crowd_pairs(payloads: DataFrame) -> CrowdResult:
         "payload_id",
         F.regexp_extract("url", r"[?&]league=([0-9]+)", 1).try_cast("bigint").alias("league_id"),
         F.from_json("body", CROWD_SCHEMA).alias("_j"),
+        F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), "$.categories", "variant")).alias("_kind"),
     ).select(
         "payload_id",
         "league_id",
         F.split(F.col("_j.categories"), ",").alias("_names"),
         F.try_element_at(F.col("_j.data"), F.lit(1)).getField("data").alias("_counts"),
+        "_kind",
     )
     ok = (
         F.col("_names").isNotNull()
         & F.col("_counts").isNotNull()
         & (F.size("_names") == F.size("_counts"))
+        & (F.col("_kind") == "STRING")
+        & ~F.exists("_counts", lambda count: count.isNull())
     )
     flagged = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     pairs = flagged.where("_ok").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import exact_quantiles, normalize_text, round_half_even, safe_divide
@@ -185,8 +185,9 @@ def latency_fill_and_cap(tidy: DataFrame) -> DataFrame:
 
 def clean_frame(log: DataFrame) -> DataFrame:
     """Drop exact redeliveries, normalize device, null impossible hours, fill missing
-    latency with the median, then cap it at the upper IQR fence of the filled column."""
-    tidy = tidy_rows(log)
+    latency with the median, then cap it at the upper IQR fence of the filled column. The
+    deduplicated rows are written once for both the statistics and the output."""
+    tidy = materialize(tidy_rows(log), log.sparkSession, "weblog_tidy")
     stats_row = latency_fill_and_cap(tidy)
     filled = F.coalesce(F.col("response_ms"), F.col("_fill"))
     return (
@@ -286,18 +287,27 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 
+def delay_seconds() -> Column:
+    """received_at - ts in seconds, the same in every session time zone."""
+    return F.expr("cast(cast(received_at - ts as interval second) as decimal(18, 6))").cast("double")
+
+
 def arrival_delay(spark: SparkSession, tables_dir: str, late_after_s: float = 300.0) -> DataFrame:
-    """How late rows reach the collector, per hour of event time: row count, exact median,
-    99th percentile and maximum of received_at - ts in seconds, and the share of rows more
-    than ``late_after_s`` late. The maximum is the lateness bound a stream must accept."""
+    """How late rows reach the collector, per hour of event time: row count, median and 99th
+    percentile of received_at - ts in whole seconds, its exact maximum in seconds, and the
+    share of rows more than ``late_after_s`` late. The maximum is the lateness bound a stream
+    must accept. Rows are first counted per hour and second, which bounds what the quantiles
+    hold in memory."""
     log = read_log(spark, tables_dir)
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
-    rows = log.select(F.hour("ts").cast("int").alias("hour"), delay.alias("_d")).where(F.col("hour").isNotNull())
-    return rows.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        exact_quantiles("_d", [0.5, 0.99]).alias("_q"),
-        F.max("_d").alias("max_delay_s"),
-        F.count_if(F.col("_d") > late_after_s).alias("_late"),
+    rows = log.select(F.hour("ts").cast("int").alias("hour"), delay_seconds().alias("_d")).where(F.col("hour").isNotNull())
+    counts = rows.groupBy("hour", F.floor("_d").cast("double").alias("_s")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_d").alias("_max"), F.count_if(F.col("_d") > late_after_s).alias("_late")
+    )
+    return counts.groupBy("hour").agg(
+        F.sum("_n").alias("n_rows"),
+        F.percentile("_s", F.array(F.lit(0.5), F.lit(0.99)), F.col("_n")).alias("_q"),
+        F.max("_max").alias("max_delay_s"),
+        F.sum("_late").alias("_late"),
     ).select(
         "hour",
         "n_rows",
@@ -307,6 +317,7 @@ def arrival_delay(spark: SparkSession, tables_dir: str, late_after_s: float = 30
         round_half_even(F.lit(100.0) * safe_divide("_late", "n_rows"), 2).alias("late_share_pct"),
     )
 
+
 # Reference SQL (DuckDB dialect) for testing the Spark plans.
 LATENCY_BY_PAGE_SQL = """
 SELECT page,
@@ -383,15 +394,14 @@ FROM v JOIN q ON v.device = q.device GROUP BY q.device, q1, median, q3
 LATENCY_HISTOGRAM_SQL = """
 WITH v AS (SELECT CAST(response_ms AS DOUBLE) AS x FROM weblog WHERE response_ms IS NOT NULL),
 b AS (SELECT min(x) AS lo, max(x) AS hi, CASE WHEN min(x) = max(x) THEN 1 ELSE 30 END AS nb FROM v),
-binned AS (
-  SELECT CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / nb)) AS INTEGER) + 1, nb) END AS bin
-  FROM v, b
-),
-spine AS (SELECT CAST(i AS INTEGER) AS bin, lo, hi, nb FROM b, range(1, b.nb + 1) t(i))
-SELECT s.bin, s.lo + (s.bin - 1) * (s.hi - s.lo) / s.nb AS bin_lo,
-       CASE WHEN s.bin = s.nb THEN s.hi ELSE s.lo + s.bin * (s.hi - s.lo) / s.nb END AS bin_hi,
-       count(binned.bin) AS n
-FROM spine s LEFT JOIN binned ON binned.bin = s.bin GROUP BY s.bin, s.lo, s.hi, s.nb
+spine AS (
+  SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / nb AS bin_lo,
+         CASE WHEN i = nb THEN hi ELSE lo + i * (hi - lo) / nb END AS bin_hi, i = nb AS is_last
+  FROM b, range(1, b.nb + 1) t(i)
+)
+SELECT s.bin, s.bin_lo, s.bin_hi, count(v.x) AS n
+FROM spine s LEFT JOIN v ON v.x >= s.bin_lo AND (v.x < s.bin_hi OR s.is_last)
+GROUP BY s.bin, s.bin_lo, s.bin_hi
 """
 
 CLEANING_SQL = r"""
@@ -440,7 +450,8 @@ ARRIVAL_DELAY_SQL = """
 WITH d AS (
   SELECT CAST(hour(ts) AS INTEGER) AS hour, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM weblog
 )
-SELECT hour, count(*) AS n_rows, quantile_cont(delay, 0.5) AS median_delay_s, quantile_cont(delay, 0.99) AS p99_delay_s,
+SELECT hour, count(*) AS n_rows, quantile_cont(floor(delay), 0.5) AS median_delay_s,
+       quantile_cont(floor(delay), 0.99) AS p99_delay_s,
        max(delay) AS max_delay_s,
        round_even(100.0 * count(*) FILTER (WHERE delay > 300) / count(*) * 100, 0) / 100 AS late_share_pct
 FROM d GROUP BY hour

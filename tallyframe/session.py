@@ -80,12 +80,18 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def observed(observation) -> dict:
+def observed(observation, source: DataFrame) -> dict:
     """The metrics of a ``DataFrame.observe`` observation as a dict, after the action ran.
 
     When the optimizer proves the input empty it can drop the observing node, and the
-    observation then holds no row; that reads as no metrics (callers default to zero)."""
+    observation then holds no row; only if ``source`` is empty does that read as no metrics
+    (callers take them as zero). Any other missing metrics are an error."""
     try:
-        return dict(observation.get)
+        metrics = dict(observation.get)
     except Exception:
-        return {}
+        if source.isEmpty():
+            return {}
+        raise
+    if not metrics and not source.isEmpty():
+        raise RuntimeError("the observation holds no metrics although its input has rows")
+    return metrics

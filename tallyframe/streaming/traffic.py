@@ -70,11 +70,13 @@ def hourly_access_counts(lines: DataFrame, lateness: str | None = None) -> DataF
     )
 
 
-def page_hour_error_counts(rows: DataFrame, lateness: str = "6 hours") -> DataFrame:
+def page_hour_error_counts(rows: DataFrame, lateness: str = "6 hours 1 second") -> DataFrame:
     """Streaming (page, hour_start, n_requests, n_errors), each log_id counted once.
 
     Redelivered copies share log_id and ts; deduplicating on both under the watermark
-    keeps one copy while the state for old ids expires with the watermark."""
+    keeps one copy while the state for old ids expires with the watermark. Rows up to six
+    hours late count; a row exactly as late as the watermark allows would be dropped, hence
+    the extra second."""
     deduped = (
         rows.withColumn("_et", _event_time("ts"))
         .withWatermark("_et", lateness)
