@@ -22,6 +22,15 @@ from tallyframe.llm import windows as w
 from tallyframe.session import read_table
 
 
+# A word's number is spelled in two characters, the second of eleven bits. The automaton searches a node's
+# branches one by one, so few characters make it far faster than one symbol for each word.
+_SPELLED = 2
+
+
+def _spell(numbers: np.ndarray) -> str:
+    return np.stack([(numbers >> 11) + 48, (numbers & 2047) + 48], axis=1).astype("<u2").tobytes().decode("utf-16-le")
+
+
 class _Shard:
     """The words of one chunk, numbered within it."""
 
@@ -29,10 +38,10 @@ class _Shard:
         self.texts = [t.split() for t in texts]
         self.ids = w.chunk_ids(ids)
         numbers: dict[bytes, int] = {}
-        self.words = [tuple(numbers.setdefault(x, len(numbers)) for x in t) for t in self.texts]
+        self.row = np.array([numbers.setdefault(x, len(numbers)) for t in self.texts for x in t], np.int64)
+        self.spelled = _spell(self.row)
         hashes = np.fromiter((xxhash.xxh64_intdigest(x) for x in numbers), np.uint64, len(numbers))
-        self.row = np.fromiter((i for t in self.words for i in t), np.int64, sum(map(len, self.words)))
-        sizes = np.array([len(t) for t in self.words], np.int64)
+        sizes = np.array([len(t) for t in self.texts], np.int64)
         self.windows = w.Windows(self.ids, hashes[self.row], sizes, length, max(1, length * 8 // 13))
 
 
@@ -61,11 +70,11 @@ class _Rounds:
         elsewhere = w.read_answers(answers, 1, question, self.buckets)
         confirmed = np.nonzero(question.earlier(elsewhere))[0]
         _, one_of_each = np.unique(question.group[confirmed], return_index=True)
-        found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        found = ahocorasick.Automaton()
         for i in confirmed[one_of_each]:
             at, group = left[i], question.group[i]
             first = None if elsewhere[group] else int(question.docs[group])
-            found.add_word(tuple(shard.row[at : at + self.length].tolist()), (first,))
+            found.add_word(shard.spelled[at * _SPELLED : (at + self.length) * _SPELLED], (first,))
         found.make_automaton()
         return found
 
@@ -88,11 +97,13 @@ def without_repeated_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
             for row in batch.to_pylist():
                 shard = _Shard(row["ids"], row["texts"], length)
                 automaton = rounds.automaton(shard, row["answers"])
-                sizes, removed, kept = [], [], []
-                for doc, text, numbers in zip(shard.ids.tolist(), shard.texts, shard.words):
-                    ends = []
-                    if len(automaton) and len(numbers) >= length:
-                        ends = [end for end, (first,) in automaton.iter(numbers) if first is None or first < doc]
+                sizes, removed, kept, at = [], [], [], 0
+                for doc, text in zip(shard.ids.tolist(), shard.texts):
+                    spelled, ends = shard.spelled[at * _SPELLED : (at + len(text)) * _SPELLED], []
+                    at += len(text)
+                    if len(automaton) and len(text) >= length:
+                        found = ((end + 1, first) for end, (first,) in automaton.iter(spelled))
+                        ends = [e // _SPELLED - 1 for e, first in found if e % _SPELLED == 0 and (first is None or first < doc)]
                     remove = w.covered(len(text), np.array(ends, np.int64) - length + 1, length)
                     sizes.append(len(text))
                     removed.append(int(remove.sum()))
