@@ -11,10 +11,12 @@ Words are runs of characters other than space and the controls 9 to 13.
 
 from __future__ import annotations
 
+import random
+from functools import cached_property
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +33,38 @@ def _spell(numbers: np.ndarray) -> str:
     return np.stack([(numbers >> 11) + 48, (numbers & 2047) + 48], axis=1).astype("<u2").tobytes().decode("utf-16-le")
 
 
+_IS_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+_seeds = random.Random(0)
+_BYTE = np.array([_seeds.getrandbits(64) for _ in range(256)], np.uint64)
+_PLACE = np.uint64(_seeds.getrandbits(61) * 8 + 5)
+
+
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit polynomial hash of every word of all texts in a row, and the words of each text."""
+    symbols = np.frombuffer(b"".join(t + b" " for t in texts), np.uint8)
+    space = _IS_SPACE[symbols]
+    edges = np.nonzero(np.diff(space, prepend=True))[0]
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    first = np.cumsum(sizes) - sizes
+    letters = symbols[~space]
+    place = np.arange(len(letters)) - np.repeat(first, sizes)
+    powers = np.cumprod(np.full(sizes.max(initial=0), _PLACE))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return np.add.reduceat(_BYTE[letters] * powers[place], first), np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
 class _Shard:
-    """The words of one chunk, numbered within it."""
+    """The words of one chunk."""
 
     def __init__(self, ids: list[int | None], texts: list[bytes], length: int):
-        self.texts = [t.split() for t in texts]
         self.ids = w.chunk_ids(ids)
-        numbers: dict[bytes, int] = {}
-        self.row = np.array([numbers.setdefault(x, len(numbers)) for t in self.texts for x in t], np.int64)
-        self.spelled = _spell(self.row)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(x) for x in numbers), np.uint64, len(numbers))
-        sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.windows = w.Windows(self.ids, hashes[self.row], sizes, length, max(1, length * 8 // 13))
+        self.words, sizes = _word_hashes(texts)
+        self.windows = w.Windows(self.ids, self.words, sizes, length, max(1, length * 8 // 13))
+
+    @cached_property
+    def spelled(self) -> str:
+        """The words as the automaton reads them, numbered within the chunk."""
+        return _spell(np.unique(self.words, return_inverse=True)[1])
 
 
 class _Rounds:
@@ -98,7 +120,7 @@ def without_repeated_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
                 shard = _Shard(row["ids"], row["texts"], length)
                 automaton = rounds.automaton(shard, row["answers"])
                 sizes, removed, kept, at = [], [], [], 0
-                for doc, text in zip(shard.ids.tolist(), shard.texts):
+                for doc, text in zip(shard.ids.tolist(), map(bytes.split, row["texts"])):
                     spelled, ends = shard.spelled[at * _SPELLED : (at + len(text)) * _SPELLED], []
                     at += len(text)
                     if len(automaton) and len(text) >= length:
