@@ -160,4 +160,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.get("positions", F.lit(0))
     return plan.select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), first.alias("position")
-    ).orderBy(F.col("position").asc_nulls_last())
+    ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
