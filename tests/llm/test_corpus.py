@@ -181,6 +181,12 @@ def test_line_deduplication(spark):
     assert got == {1: f"{long}\n\n{other}", 2: "only here", 3: None, 4: "", 5: "", 6: ""}
 
 
+def test_lines_of_one_long_word_differ_by_their_ends(spark):
+    rows = [(i, f"https://www.example.com/page{i}/{'AB'[i % 2]}{i * 7919}.html") for i in range(9)] + [(9, "日本語の文章です。"), (10, "日本語の本ではない。")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(table).collect()} == dict(rows)
+
+
 def test_line_recall_against_all_pairs(spark):
     rng = random.Random(6)
     rows = []
@@ -192,7 +198,7 @@ def test_line_recall_against_all_pairs(spark):
             changed[rng.randrange(60)] = "new"
             rows.append(" ".join(changed))
     table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
-    sets = {r[0]: set(r[1]) for r in table.select("line_id", lines.shingles(F.col("line"))).collect()}
+    sets = {r[0]: set(r[1]) for r in lines.shingles(table).groupBy("line_id").agg(F.collect_set("h")).collect()}
     alike = [(a, b) for a in sets for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     group = {r["node"]: r["component"] for r in components.connected_components(lines.similar_lines(table)).collect()}
     joined = sum(group.get(a, a) == group.get(b, b) for a, b in alike)
