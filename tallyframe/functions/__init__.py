@@ -2,6 +2,7 @@
 
 from tallyframe.functions.dates import (
     english_weekday,
+    first_date_format,
     hour_floor,
     is_weekend_day,
     month_label,
@@ -25,6 +26,7 @@ __all__ = [
     "PLAIN_NUMBER",
     "english_weekday",
     "exact_quantiles",
+    "first_date_format",
     "fraction_pct",
     "hour_floor",
     "is_weekend_day",

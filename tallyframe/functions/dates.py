@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import strip_unicode
+
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -19,6 +23,17 @@ def parse_iso_date(col: Column | str) -> Column:
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def first_date_format(col: Column | str, formats: Sequence[str]) -> Column:
+    """(format, date) of the first of ``formats``, written with ``yyyy``, ``MM`` and ``dd``, that
+    reads the whole text, outer white space aside, as a real date; NULL when none does."""
+    text, tried = strip_unicode(col), []
+    for form in formats:
+        digits = form.replace("yyyy", "[0-9]{4}").replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}")
+        date = F.when(text.rlike(f"^{digits}$"), F.try_to_date(text, form))
+        tried.append(F.when(date.isNotNull(), F.struct(F.lit(form).alias("format"), date.alias("date"))))
+    return F.coalesce(*tried)
+
+
 # English month abbreviations of access-log times, in calendar order.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _LOG_TIME = r"^([0-9]{2})/([A-Z][a-z]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"

@@ -17,8 +17,10 @@ table through one task:
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -124,6 +126,19 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     return chosen.select(*df.columns)
 
 
+def sample_by_group(df: DataFrame, group: Column, plan: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """For each value of ``group`` in ``plan``, given (fraction, seed), exactly that fraction of its
+    rows, rounded half to even, without replacement. Other values give no rows. Fractions are
+    decimal texts, so that halves are exact."""
+    sizes = df.where(group.isin(*plan)).groupBy(group.alias("g")).count()
+    rows = {r["g"]: r["count"] for r in sizes.collect()}
+    parts = df.limit(0)
+    for value, (fraction, seed) in plan.items():
+        n = round(Decimal(fraction) * rows.get(value, 0))
+        parts = parts.unionByName(sample_rows(df.where(group == value), n, seed))
+    return parts
+
+
 def bootstrap_sample(df: DataFrame, seed: int, frac: float = 1.0) -> DataFrame:
     """round(frac x rows) draws with replacement; draw i picks row position
     hash(seed, i) mod rows, so every position is equally likely on every draw."""

@@ -10,6 +10,7 @@ import math
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,26 @@ def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     )
 
 
+def chi2_upper_p(x: float | None, df: float | None) -> float | None:
+    """Upper tail of the chi-square distribution with whole ``df``, by its finite series
+    (Abramowitz and Stegun 26.4.4 and 26.4.5), summed from logarithms."""
+    if x is None or df is None or df < 1:
+        return None
+    if x <= 0:
+        return 1.0
+    half, odd = x / 2, int(df) % 2
+    powers = np.arange(int(df) // 2) + odd / 2
+    logs = powers * math.log(half) - half - np.concatenate([[0.0], np.cumsum(np.log(powers[1:]))]) if len(powers) else powers
+    start = math.lgamma(1.5) if odd else 0.0
+    series = math.fsum(np.exp(logs - start))
+    return min(1.0, series + (math.erfc(math.sqrt(half)) if odd else 0.0))
+
+
+@pandas_udf(DoubleType())
+def chi2_p_value(x: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(a) else chi2_upper_p(float(a), float(b)) for a, b in zip(x, df)], dtype="float64")
+
+
 @pandas_udf(DoubleType())
 def normal_p_value(z: pd.Series) -> pd.Series:
     return pd.Series([normal_two_sided_p(None if pd.isna(a) else float(a)) for a in z], dtype="float64")
@@ -169,22 +190,24 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return grouped.select(F.inline(both))
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """(_x, _c): each non-NULL value of ``col`` as double with its row count, written once to
+def value_counts(df: DataFrame, col: str, *by: str) -> DataFrame:
+    """(_x, _c): each non-NULL value of ``col`` as double with its row count (within ``by``), written once to
     the checkpoint folder. Distributions below are computed from this table, whose size is
     the number of distinct values, and read the input once."""
     x = F.col(col).cast("double")
-    counts = df.select(x.alias("_x")).where(F.col("_x").isNotNull()).groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull()).groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     return materialize(counts, df.sparkSession, "value_counts")
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str, bins: int, by: str | None = None, levels: Sequence = ()) -> DataFrame:
     """(bin, bin_lo, bin_hi, n) over [min, max] in ``bins`` equal widths, the last bin
-    closed on the right, empty bins included; one bin when min = max.
+    closed on the right, empty bins included; one bin when min = max. With ``by``, rows are
+    counted for each of its ``levels`` over the same bins.
 
     Bins are counted from the distinct values and their counts; bounds are a one-row
     aggregate broadcast to them, and the bin spine is generated from that row."""
-    vals = value_counts(df, col)
+    groups = [by] if by else []
+    vals = value_counts(df, col, *groups)
     bounds = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).withColumn(
         "_nb", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.lit(bins))
     ).where(F.col("_lo").isNotNull())
@@ -198,9 +221,9 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     near = F.floor((F.col("_x") - F.col("_lo")) / width).cast("int")
     held = near + F.when(F.col("_x") < edge(near), -1).when(F.col("_x") >= edge(near + 1), 1).otherwise(0)
     binned = vals.crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.least(held + 1, F.col("_nb"))).alias("bin"), "_c"
+        F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.least(held + 1, F.col("_nb"))).alias("bin"), "_c", *groups
     )
-    counts = binned.groupBy("bin").agg(F.sum("_c").alias("n"))
+    counts = binned.groupBy(*groups, "bin").agg(F.sum("_c").alias("n"))
     spine = bounds.select(
         "_lo", "_hi", "_nb", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin")
     ).select(
@@ -210,7 +233,10 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
         .otherwise(edge(F.col("bin")))
         .alias("bin_hi"),
     )
-    return spine.join(counts, "bin", "left").select(
+    if by:
+        spine = spine.withColumn(by, F.explode(F.array(*map(F.lit, levels))))
+    return spine.join(counts, [*groups, "bin"], "left").select(
+        *groups,
         F.col("bin").cast("int"), "bin_lo", "bin_hi", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
 

@@ -408,6 +408,12 @@ def sample_rows(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int =
     return sampling.sample_rows(read_orders(spark, tables_dir), n=n, seed=seed)
 
 
+def channel_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5 % of the app orders and 1 % of the web orders, with a seed for each."""
+    channel = normalize_text("channel", lower=True)
+    return sampling.sample_by_group(read_orders(spark, tables_dir), channel, {"app": ("0.05", 3), "web": ("0.01", 4)})
+
+
 def bootstrap_sample(spark: SparkSession, tables_dir: str, frac: float = 1.0, seed: int = 42) -> DataFrame:
     return sampling.bootstrap_sample(read_orders(spark, tables_dir), seed=seed, frac=frac)
 

@@ -11,7 +11,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, same_rows
-from tallyframe.plans import access, bike, cafe, orders, star, survey, team, weblog
+from tallyframe.plans import (
+    access,
+    bike,
+    cafe,
+    error_analysis,
+    order_outliers,
+    orders,
+    sales_table,
+    star,
+    survey,
+    team,
+    till_checks,
+    weblog,
+)
 
 REFERENCE_QUERIES = [
     (cafe.monthly_revenue_job, cafe.MONTHLY_REVENUE_SQL),
@@ -224,6 +237,9 @@ ODD_JOBS = [
     survey.proportion_ztest,
     team.table_extract, team.crowd_extract, team.team_attendance, team.team_correlations, team.quick_eda,
     bike.first_look, bike.rental_trend,
+    sales_table.sales_table, sales_table.repeat_buyers, error_analysis.error_sessions, error_analysis.error_factors,
+    order_outliers.outlier_impact, order_outliers.amount_log_histogram, till_checks.suspect_rows, till_checks.date_formats,
+    orders.channel_sample,
 ]
 
 
