@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -328,20 +329,27 @@ def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shape_summary(df: DataFrame, name: str) -> DataFrame:
-    """(table, metric, value) rows: row and column counts, missing cells, and mean and
-    std of the numeric columns."""
+    """(table, metric, value) rows: row and column counts, columns of each type, missing cells,
+    the five columns that miss most, and mean and std of the numeric columns."""
     nums = profile.numeric_columns(df)
+    types = Counter(kind for _, kind in df.dtypes)
     agg = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0)).alias("_missing"),
+        F.array_sort(F.array(*[F.struct((-F.count_if(F.col(c).isNull())).alias("n"), F.lit(c).alias("c")) for c in df.columns])).alias("_gaps"),
         *[F.avg(F.col(c).cast("double")).alias(f"_mu_{c}") for c in nums],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{c}") for c in nums],
     )
+    missing = F.aggregate("_gaps", F.lit(0).cast("long"), lambda total, gap: total + gap["n"])
     structs = [
         F.struct(F.lit(name).alias("table"), F.lit("rows").alias("metric"), F.col("_rows").cast("double").alias("value")),
         F.struct(F.lit(name).alias("table"), F.lit("columns").alias("metric"), F.lit(float(len(df.columns))).alias("value")),
-        F.struct(F.lit(name).alias("table"), F.lit("missing_cells").alias("metric"), F.col("_missing").cast("double").alias("value")),
+        F.struct(F.lit(name).alias("table"), F.lit("missing_cells").alias("metric"), (-missing).cast("double").alias("value")),
     ]
+    for kind, n in sorted(types.items()):
+        structs.append(F.struct(F.lit(name).alias("table"), F.lit(f"columns:{kind}").alias("metric"), F.lit(float(n)).alias("value")))
+    for i in range(min(5, len(df.columns))):
+        gap = F.col("_gaps")[i]
+        structs.append(F.struct(F.lit(name).alias("table"), F.concat(F.lit("missing:"), gap["c"]).alias("metric"), (-gap["n"]).cast("double").alias("value")))
     for c in nums:
         structs.append(F.struct(F.lit(name).alias("table"), F.lit(f"mean:{c}").alias("metric"), F.col(f"_mu_{c}").alias("value")))
         structs.append(F.struct(F.lit(name).alias("table"), F.lit(f"std:{c}").alias("metric"), F.col(f"_sd_{c}").alias("value")))
@@ -349,8 +357,8 @@ def shape_summary(df: DataFrame, name: str) -> DataFrame:
 
 
 def preprocess_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Before-and-after summary of preprocessing: shapes, missing cells, removed share and
-    the moments of every numeric column of the raw and the processed orders."""
+    """Before-and-after summary of preprocessing: shapes, missing cells, removed share, new columns
+    and the moments of every numeric column of the raw and the processed orders."""
     raw = read_orders(spark, tables_dir)
     processed = preprocess(spark, tables_dir)
     both = shape_summary(raw, "raw").unionByName(shape_summary(processed, "processed"))
@@ -360,7 +368,9 @@ def preprocess_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("removed_pct").alias("metric"),
         (F.lit(100.0) * safe_divide(F.col("raw") - F.col("processed"), F.col("raw"))).alias("value"),
     )
-    return both.unionByName(removed)
+    added = [f"new_column:{c}" for c in processed.columns if c not in raw.columns]
+    new = spark.range(1).select(F.lit("change").alias("table"), F.explode(F.array(*map(F.lit, added))).alias("metric"), F.lit(1.0).alias("value"))
+    return both.unionByName(removed).unionByName(new)
 
 
 def seed_stability(spark: SparkSession, tables_dir: str, seeds: tuple[int, int] = (42, 7)) -> DataFrame:

@@ -58,3 +58,19 @@ def test_channel_sample(spark, sf001):
     sizes = Counter(r.channel.strip().lower() for r in drawn)
     every = Counter(c.strip().lower() for (c,) in duck(sf001, "SELECT channel FROM shop_orders WHERE channel IS NOT NULL"))
     assert sizes == {"app": round(every["app"] * 5 / 100), "web": round(every["web"] / 100)}
+
+
+def test_preprocess_report_describes_both_tables(spark, sf001):
+    found = {(r.table, r.metric): r.value for r in orders.preprocess_report(spark, sf001).collect()}
+    raw = pd.read_parquet(os.path.join(sf001, "shop_orders.parquet"))
+    done = orders.preprocess(spark, sf001).toPandas()
+    for name, table in (("raw", raw), ("processed", done)):
+        gaps = table.isna().sum()
+        assert found[name, "rows"] == len(table) and found[name, "columns"] == len(table.columns)
+        assert found[name, "missing_cells"] == gaps.sum()
+        most = {m.removeprefix("missing:"): v for (t, m), v in found.items() if t == name and m.startswith("missing:")}
+        assert sorted(most.values()) == sorted(gaps.nlargest(5)) and all(gaps[c] == n for c, n in most.items())
+        assert sum(v for (t, m), v in found.items() if t == name and m.startswith("columns:")) == len(table.columns)
+        assert found[name, "mean:amount"] == pytest.approx(table["amount"].mean())
+    assert {m for t, m in found if m.startswith("new_column:")} == {f"new_column:{c}" for c in done.columns if c not in raw.columns}
+    assert found["change", "removed_pct"] == pytest.approx(100 * (len(raw) - len(done)) / len(raw))
