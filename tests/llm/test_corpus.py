@@ -205,6 +205,17 @@ def test_line_recall_against_all_pairs(spark):
     assert joined >= 0.95 * len(alike) > 0
 
 
+def test_near_copies_within_a_family_of_similar_lines(spark):
+    rng = random.Random(12)
+    frame, rows = words(rng, 30), []
+    for _ in range(150):
+        own = words(rng, 9)
+        rows += [f"{frame} {own} first", f"{frame} {own} other"]
+    table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+    group = {r["node"]: r["component"] for r in components.connected_components(lines.similar_lines(table)).collect()}
+    assert sum(group.get(i, i) == group.get(i + 1, -1) for i in range(0, 300, 2)) >= 148
+
+
 def test_edit_distance_and_decontamination(spark, docs):
     def slow(item, text):
         row = [0] * (len(text) + 1)
