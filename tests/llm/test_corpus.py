@@ -216,6 +216,18 @@ def test_near_copies_within_a_family_of_similar_lines(spark):
     assert sum(group.get(i, i) == group.get(i + 1, -1) for i in range(0, 300, 2)) >= 148
 
 
+def test_band_recall_on_short_lines(spark):
+    rng = random.Random(13)
+    rows = []
+    for _ in range(1500):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=50))
+        rows += [line, f"{line[:25]}#{line[26:]}"]
+    table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+    bands = {r["line_id"]: set(r["bands"]) for r in lines._signatures(table).collect()}
+    missed = sum(not bands[i] & bands[i + 1] for i in range(0, 3000, 2))
+    assert missed <= 0.02 * 1500
+
+
 def test_edit_distance_and_decontamination(spark, docs):
     def slow(item, text):
         row = [0] * (len(text) + 1)
