@@ -205,6 +205,14 @@ def test_line_recall_against_all_pairs(spark):
     assert joined >= 0.95 * len(alike) > 0
 
 
+def test_short_near_copies_and_long_words(spark):
+    first = "The museum opens at nine on weekdays and at ten on Sundays."
+    rows = [(1, first), (2, first.replace("opens", "opfns"))]
+    rows += [(3, "siehe donaudampfschifffahrtsgesellschaft"), (4, "siehe donaudampfschifffahrtskapitaen")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {**dict(rows), 2: ""}
+
+
 def test_near_copies_within_a_family_of_similar_lines(spark):
     rng = random.Random(12)
     frame, rows = words(rng, 30), []
