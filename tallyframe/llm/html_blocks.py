@@ -26,7 +26,7 @@ _ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-_QUOTE_OR_END = re.compile("[\"'>]")
+_VALUE_OR_END = re.compile(r"""=\s*(?:(["'])|[^\s"'>][^\s>]*)|>""")
 _ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 
@@ -51,16 +51,15 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def _tag_end(html: str, at: int) -> int:
-    """Index after the ``>`` that closes the tag, past any quoted ones."""
-    while found := _QUOTE_OR_END.search(html, at):
+def _tag_end(html: str, at: int) -> tuple[int, bool]:
+    """Index after the ``>`` that closes the tag, past any in quoted attribute values, and
+    whether the tag closes itself with ``/>``. Quotes elsewhere in the tag mean nothing."""
+    while found := _VALUE_OR_END.search(html, at):
         if found[0] == ">":
-            return found.end()
-        closing = html.find(found[0], found.end())
-        if closing < 0:
-            closing = found.start()
-        at = closing + 1
-    return len(html)
+            return found.end(), found.start() > at and html[found.start() - 1] == "/"
+        closing = html.find(found[1], found.end()) if found[1] else -1
+        at = closing + 1 if closing >= 0 else found.end()
+    return len(html), False
 
 
 def parse_page(html: str | None) -> Page:
@@ -107,15 +106,17 @@ def parse_page(html: str | None) -> Page:
             stop = html.find(mark, start + 2)
             at = stop + len(mark) if stop >= 0 else len(html)
             continue
-        at = _tag_end(html, start + 1)
+        at, empty = _tag_end(html, start + 1)
         tag = name[1].lower()
         closing = html[start + 1] == "/"
+        if empty and tag in ("svg", "math"):
+            continue
         if not closing and (tag in _HIDDEN or tag in ("title", "textarea")):
             stop = re.compile(rf"</{re.escape(tag)}\b", re.I).search(html, at)
             inner = html[at : stop.start() if stop else len(html)]
             if tag == "title" and not page.title:
                 page.title = " ".join(unescape(inner).split())
-            at = _tag_end(html, stop.end()) if stop else len(html)
+            at = _tag_end(html, stop.end())[0] if stop else len(html)
             continue
         if tag == "br":
             pieces.append(" ")

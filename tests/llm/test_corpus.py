@@ -299,6 +299,12 @@ def test_page_blocks():
         html_blocks.parse_page(odd)
 
 
+def test_stray_quotes_and_self_closed_drawings_swallow_no_text():
+    page = html_blocks.parse_page('<p class="x"">one</p><p id="a>b">two</p><svg/><p>three</p><svg width=5/>drawn</svg><math a="1" /><p>four <a href="u">five</a></p>')
+    assert [b.text for b in page.blocks] == ["one", "two", "three", "four five"]
+    assert page.links == ["u"]
+
+
 def test_main_text_on_held_out_pages():
     model = main_text.train([main_text.labelled(p) for p in main_text.training_pages()])
     wrong = total = 0
