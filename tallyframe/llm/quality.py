@@ -12,6 +12,7 @@ as empty.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\x0b\x0c\r"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _WINDOW = 5
+#: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese put no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
 
 
 class Measures:
@@ -54,6 +57,9 @@ class Measures:
     def _word_chars(self) -> int:
         return len(self.text.translate(None, _SPACES + _CONTINUATION))
 
+    def _n_unspaced(self) -> int:
+        return len(_UNSPACED.findall(self.text.decode("utf-8", "replace")))
+
     def _n_symbols(self) -> int:
         return len(self.text) - len(self.text.translate(None, _SYMBOLS))
 
@@ -105,6 +111,13 @@ class Rule:
     rejects: Callable[[Measures], bool]
 
 
+def _odd_word_length(m: Measures) -> bool:
+    """Too long counts only where most characters are of scripts that put spaces between words."""
+    if m["word_chars"] > 20 * m["n_words"]:
+        return 2 * m["n_unspaced"] <= m["word_chars"]
+    return m["word_chars"] < 2 * m["n_words"]
+
+
 #: Too short to train on, or more than a fifth of the words inside repeated windows.
 BASE_RULES = [
     Rule("few_words", lambda m: m["n_words"] < 10),
@@ -115,7 +128,7 @@ BASE_RULES = [
 TEXT_RULES = [
     Rule("symbols", lambda m: 100 * m["n_symbols"] > 30 * m["n_words"]),
     Rule("repeated_lines", lambda m: m["n_dup_lines"] > 2 and 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
-    Rule("word_length", lambda m: not 2 * m["n_words"] <= m["word_chars"] <= 20 * m["n_words"]),
+    Rule("word_length", _odd_word_length),
 ]
 
 

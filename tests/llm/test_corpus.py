@@ -124,6 +124,14 @@ def test_cascade_keeps_columns_and_agrees_with_measures(docs):
     assert sorted(str(r[0]) for r in kept.select("doc_id").collect()) == sorted(str(r[0]) for r in measured.select("doc_id").collect())
 
 
+def test_long_words_are_fine_in_scripts_without_spaces():
+    passes = lambda text: not any(rule.rejects(quality.Measures(text.encode())) for rule in quality.BASE_RULES + quality.TEXT_RULES)
+    chinese = "\n".join(f"第{i}天，我们沿着河边的小路走到山脚下的村庄，在那里休息了一个下午。" for i in range(12))
+    thai = " ".join(f"วันที่{i}เราเดินไปตามแม่น้ำจนถึงหมู่บ้าน" for i in range(12))
+    assert passes(chinese) and passes(thai)
+    assert not passes(" ".join(f"{i}" + "abcdefgh" * 5 for i in range(12)))
+
+
 def test_simhash_groups(docs):
     def fingerprint(text):
         u = (text or "").encode().lower().split()
