@@ -10,6 +10,7 @@ probability above 99 %. Retrieved templates are verified by exact shingle contai
 from __future__ import annotations
 
 from collections import defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tallyframe.session import read_table
 
 SHINGLE = 5
 CONTAINMENT = 0.8
+#: Templates of up to so many shingles must occur whole: one word can make another license of them.
+WHOLE = 16
 BANDS = 24
 
 _PERMISSION = (
@@ -38,35 +41,59 @@ _BSD = (
     "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
     "distribution."
 )
-_GPL = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
-    "later version."
-)
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, {}version {}"
+_VERBS = ("licensed", "released", "distributed", "available", "published", "provided")
+
+
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    """Notices and short statements of a GNU license."""
+    notices = [_GNU.format(name, either, version) for either in ("either ", "")]
+    major = [version, f"{version}.0"] if "." not in version else [version]
+    forms = [f"under the GNU {name}{mark}{v}" for v in major for mark in (" version ", " v", " ")]
+    forms += [f"under the {gnu}{short}{mark}{v}" for v in major for gnu in ("GNU ", "") for mark in (" version ", " v", " ")]
+    return notices + [f for f in forms if len(f.replace(".", " ").split()) >= SHINGLE]
+
+
+def _creative_commons(short: str, *names: str) -> list[str]:
+    forms = [f"under {the}CC {short} 4.0" for the in ("", "the ", "a ")]
+    return forms + [f"Creative Commons {name} 4.0" for name in names]
+
+
+def _named(*names: str) -> list[str]:
+    return [f"{verb} under the {name}" for verb in _VERBS for name in names]
+
+
 #: License name -> texts and notices that declare it.
 TEMPLATES: dict[str, list[str]] = {
+    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
+        "under the Apache License, Version 2.0",
+        "under the Apache License 2.0",
+        "under the Apache 2.0 license",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "BSD": [_BSD],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": [_GPL.format(2)],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", _GPL.format(3)],
+    "BSD": [_BSD, *_named("BSD License"), "under the BSD 2-Clause", "under the BSD 3-Clause"],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial", "Attribution-Non-Commercial"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike", "Attribution-Share-Alike"),
+    "CC0-1.0": ["under CC0 1.0 Universal", "under the CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-2.0": ["under the Eclipse Public License 2.0", "the terms of the Eclipse Public License v. 2.0", "Eclipse Public License, version 2.0"],
+    "GPL-2.0": _gnu("General Public License", "GPL", "2"),
+    "GPL-3.0": _gnu("General Public License", "GPL", "3"),
     "ISC": [
+        *_named("ISC License"),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "MIT": ["Released under the MIT License.", _PERMISSION],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3"),
+    "MIT": [_PERMISSION, *_named("MIT License", "MIT licence")],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+for _text in files(__package__).joinpath("license_texts").iterdir():
+    TEMPLATES[_text.name.removesuffix(".txt")].append(_text.read_text("utf-8"))
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -125,7 +152,7 @@ class LicenseScanner:
             for window, i in pairs:
                 name, own = self.templates[i]
                 share = float(np.isin(own, shingles[window * half : (window + 2) * half]).mean())
-                if share >= CONTAINMENT:
+                if share >= (CONTAINMENT if len(own) > WHOLE else 1):
                     found[name] = max(share, found.get(name, 0.0))
         return found
 

@@ -293,12 +293,29 @@ def test_mix_meets_targets(docs):
 
 def test_license_scan(spark):
     rng = random.Random(9)
-    mit = licenses.TEMPLATES["MIT"][1]
+    mit = licenses._PERMISSION
     rows = [(1, f"{words(rng, 70)} {mit} {words(rng, 9)}"), (2, mit[: len(mit) // 2]), (3, None), (4, "Licensed under CC BY-NC 4.0.")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "MIT"), (4, "CC-BY-NC-4.0")]
 
 
+def test_usual_license_wordings():
+    scan = licenses.LicenseScanner(licenses.TEMPLATES).scan
+    for text, name in {
+        "This project is licensed under the MIT License": "MIT",
+        "All photos: licensed under CC BY 4.0": "CC-BY-4.0",
+        "Our notes are licensed under CC BY-SA 4.0, see below": "CC-BY-SA-4.0",
+        "The tool is distributed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "You can use it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License": "AGPL-3.0",
+        "released under the GNU General Public License v2": "GPL-2.0",
+        "made available under the Eclipse Public License 2.0": "EPL-2.0",
+        "The data are under CC0 1.0 Universal": "CC0-1.0",
+    }.items():
+        assert list(scan(text.encode())) == [name], text
+    for name in ("Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"):
+        assert name in scan(licenses.TEMPLATES[name][-1].encode())
+
+
 def test_page_blocks():
     page = html_blocks.parse_page("<title>A &amp; b</title><p>x<br>y <b>z<p>1 < 2 &lt;&nbsp;3<script>'</p>'</script><!-- gone --><ul><li><a href='/q'>q</a><li>r")
     assert page.title == "A & b" and page.links == ["/q"]
