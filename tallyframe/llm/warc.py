@@ -38,10 +38,19 @@ def _one_line(value: str | None) -> str:
     return " ".join((value or "").split())
 
 
-def derive(page_id: str | None, url: str | None, html: str | None, date: str | None, source_headers: str | None) -> list[dict]:
-    """The metadata and the conversion record of one response."""
+def derive(
+    page_id: str | None,
+    url: str | None,
+    html: str | None,
+    date: str | None = None,
+    source_headers: str | None = None,
+    record_id: str | None = None,
+    payload_digest: str | None = None,
+) -> list[dict]:
+    """The metadata and the conversion record of one response; a missing record id or payload
+    digest is made from the page."""
     page, payload = parse_page(html), (html or "").encode("utf-8", "replace")
-    source_id, source_digest = _urn("response", page_id, url), digest(payload)
+    source_id, source_digest = _one_line(record_id) or _urn("response", page_id, url), _one_line(payload_digest) or digest(payload)
     metadata = {
         "title": page.title,
         "links": page.links,
@@ -84,18 +93,21 @@ def derive(page_id: str | None, url: str | None, html: str | None, date: str | N
 
 def derivative_records(responses: DataFrame) -> DataFrame:
     """Two records for each row of ``responses`` (page_id, url, html; optional ``date`` as
-    WARC text and ``http_headers``): page_id and the record's fields.
+    WARC text, ``http_headers``, and the response's own ``record_id`` and ``payload_digest``): page_id and the record's fields.
 
     NULL columns count as absent and a NULL page as empty; repeated rows give equal records;
     other columns are ignored.
     """
-    optional = [F.col(c).cast("string") if c in responses.columns else F.lit(None).cast("string") for c in ("date", "http_headers")]
+    names = ("date", "http_headers", "record_id", "payload_digest")
+    optional = [F.col(c).cast("string") if c in responses.columns else F.lit(None).cast("string") for c in names]
 
     @F.arrow_udf(_RECORDS)
-    def derived(ids: pa.Array, urls: pa.Array, pages: pa.Array, dates: pa.Array, headers: pa.Array) -> pa.Array:
+    def derived(
+        ids: pa.Array, urls: pa.Array, pages: pa.Array, dates: pa.Array, headers: pa.Array, sources: pa.Array, digests: pa.Array
+    ) -> pa.Array:
         names = [part.split(":")[0] for part in _RECORDS[13:-2].split(",")]
         kind = pa.list_(pa.struct([(name, pa.string()) for name in names]))
-        columns = [c.to_pylist() for c in (ids, urls, pages, dates, headers)]
+        columns = [c.to_pylist() for c in (ids, urls, pages, dates, headers, sources, digests)]
         return pa.array([derive(*row) for row in zip(*columns)], kind)
 
     records = derived(F.col("page_id").cast("string"), "url", "html", *optional)

@@ -353,6 +353,14 @@ def test_warc_records(spark, tmp_path):
     assert spark.read.option("wholetext", True).text(str(tmp_path / "out")).agg(F.sum(F.length("value"))).first()[0] > 0
 
 
+def test_warc_records_refer_to_the_given_response(spark):
+    # A made-up record id and digest.
+    row = ("p", "http://a/", "<p>x", "<urn:uuid:00000000-0000-0000-0000-000000000001>", "sha1:MADEUP")
+    table = spark.createDataFrame([row], "page_id string, url string, html string, record_id string, payload_digest string")
+    got = warc.derivative_records(table).select("refers_to", "source_digest").distinct().collect()
+    assert [tuple(r) for r in got] == [row[3:]]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id string, text string")
