@@ -114,7 +114,8 @@ def build(docs: DataFrame, *carried: str) -> Manifest:
     digest. An empty table has the digest of nothing as its root.
     """
     spark = docs.sparkSession
-    leaves = materialize(_ranked(docs.select("doc_id", "lang", document_digest().alias("digest"), *carried)), spark, "manifest_ranks")
+    leaves = materialize(docs.select("doc_id", "lang", document_digest().alias("digest"), *carried), spark, "manifest_digests")
+    leaves = _ranked(leaves)
     height = leaves.agg(F.max("height")).first()[0] or 0
     columns = ["tree", "rank", "height", "digest"]
     levels = _grow(leaves.select(columns), height)
@@ -133,31 +134,40 @@ def build(docs: DataFrame, *carried: str) -> Manifest:
 
 def _descend(levels: list[DataFrame], roots: DataFrame, requests: DataFrame) -> DataFrame:
     """(request, digest, path) of each request (tree, rank, request), from ``roots`` (tree,
-    height, digest, path) down; the path runs from the root to the leaf."""
+    height, digest, path) down; the path runs from the root to the leaf.
+
+    The requests below a node travel as one row, so the growing paths are moved once for eight
+    leaves, not for each.
+    """
 
     def reached(level: int) -> DataFrame:
         return roots.where(F.col("height") == level).select("tree", F.lit(0).cast("long").alias("rank"), "digest", "path")
 
+    leaf = requests.where("rank = 0").join(reached(0), ["tree", "rank"]).select("request", "digest", "path")
+    if not levels:
+        return leaf
     front = reached(len(levels))
     for level in range(len(levels), 0, -1):
-        below = F.expr(f"rank div {FAN_OUT ** (level - 1)}").alias("below")
-        asked = requests.select("tree", below).distinct()
-        asked = asked.groupBy("tree", F.expr(f"below div {FAN_OUT}").alias("rank")).agg(F.collect_list("below").alias("asked"))
+        below = requests.select("tree", F.expr(f"rank div {FAN_OUT ** (level - 1)}").alias("below"), *(["request"] if level == 1 else []))
+        below = below if level == 1 else below.distinct()
+        asked = F.collect_list(F.struct(*below.columns[1:])).alias("asked")
+        asked = below.groupBy("tree", F.expr(f"below div {FAN_OUT}").alias("rank")).agg(asked)
         nodes = levels[level - 1].select("digest", "children").dropDuplicates(["digest"])
         split = front.join(asked, ["tree", "rank"]).join(nodes, "digest")
-        split = split.select("tree", "children", "path", F.explode("asked").alias("rank"))
-        at = F.pmod("rank", F.lit(FAN_OUT)).cast("int")
+        split = split.select("tree", "children", "path", F.inline("asked"))
+        at = F.pmod("below", F.lit(FAN_OUT)).cast("int")
         others = F.struct(
             F.concat_ws("", F.slice("children", F.lit(1), at)).alias("before"),
             F.concat_ws("", F.slice("children", at + 2, F.lit(FAN_OUT))).alias("after"),
         )
-        front = split.select("tree", "rank", F.get("children", at).alias("digest"), F.concat("path", F.array(others)).alias("path"))
-        front = front.unionByName(reached(level - 1))
-    return front.join(requests, ["tree", "rank"]).select("request", "digest", "path")
+        found = [F.get("children", at).alias("digest"), F.concat("path", F.array(others)).alias("path")]
+        if level > 1:
+            front = split.select("tree", F.col("below").alias("rank"), *found).unionByName(reached(level - 1))
+    return split.select("request", *found).unionByName(leaf)
 
 
 def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
-    """(request, digest, subroot, path) for each request (tree, rank, request).
+    """(request, digest, subroot, path) for each request (tree, rank, request), one for a leaf.
 
     ``path`` holds the sibling digests ``before`` and ``after`` the node at each level, from the
     leaf up to the root.
