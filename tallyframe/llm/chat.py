@@ -109,7 +109,8 @@ def branches(replies: DataFrame, keep: int = BRANCHES) -> DataFrame:
     best = Window.partitionBy("tree").orderBy(F.desc("score"), "message")
     paths = ends.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= keep)
     paths = paths.select("tree", "branch", "score", "message", (F.col("n") - 1).alias("at"))
-    for k, reach in enumerate(rounds[:-1]):
+    # Longest reach first, so short branches stay one row until their last few rounds.
+    for k, reach in reversed(list(enumerate(rounds[:-1]))):
         above = reach.select("tree", "message", "up").where("up is not null")
         steps = F.array(F.struct("message", "at"), F.struct(F.col("up").alias("message"), (F.col("at") - 2**k).alias("at")))
         steps = F.filter(steps, lambda step: step["message"].isNotNull())
