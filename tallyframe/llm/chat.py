@@ -95,17 +95,21 @@ def branches(replies: DataFrame, keep: int = BRANCHES) -> DataFrame:
     reach = known.join(above, ["tree", "parent"], "left").select("tree", "message", up, "total", F.lit(1).cast("long").alias("n"))
     reach = materialize(reach, spark, "reply_links")
 
-    # Round k knows each message's ancestor 2 ** k above, and sums up all messages below that.
-    rounds, most = [reach], reach.count()
+    # Round k knows the ancestor 2 ** k above each message that has one, and sums up all messages
+    # below it. Messages that have reached their root take no further part.
+    rounds, most, rooted = [reach], reach.count(), reach.where("up is null")
     while 2 ** len(rounds) <= 2 * most and not reach.where("up is not null").isEmpty():
-        above = reach.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
-        total, n = F.col("total") + F.coalesce("more", F.lit(0.0)), F.col("n") + F.coalesce("m", F.lit(0))
-        doubled = reach.join(above, ["tree", "up"], "left").select("tree", "message", F.col("next").alias("up"), total.alias("total"), n.alias("n"))
+        climbing = reach.where("up is not null")
+        above = rooted.unionByName(climbing).select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
+        doubled = climbing.join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("n") + F.col("m")).alias("n")
+        )
         reach = materialize(doubled, spark, "reply_links")
+        rooted = rooted.unionByName(reach.where("up is null"))
         rounds.append(reach)
 
     answered = rounds[0].select("tree", F.col("up").alias("message")).where("message is not null")
-    ends = reach.where("up is null").join(answered, ["tree", "message"], "left_anti").withColumn("score", F.col("total") / F.col("n"))
+    ends = rooted.join(answered, ["tree", "message"], "left_anti").withColumn("score", F.col("total") / F.col("n"))
     best = Window.partitionBy("tree").orderBy(F.desc("score"), "message")
     paths = ends.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= keep)
     paths = paths.select("tree", "branch", "score", "message", (F.col("n") - 1).alias("at"))
