@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions import strip_unicode
 from tallyframe.operators import profile
 from tallyframe.session import read_table
 
@@ -32,6 +33,41 @@ def rental_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bikes.select(F.explode(tags).alias("series"), *cols)
 
 
+def weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of rentals on temperature and rain for each station.
+
+    The two effects solve the normal equations, whose terms are covariances: one aggregate with
+    a row for each station. They are NULL where the days don't determine them.
+    """
+    bikes = read_table(spark, tables_dir, "bike_days").withColumn("station_area", strip_unicode("station_area"))
+    days = bikes.dropDuplicates().where((F.col("avg_temp") < MAX_PLAUSIBLE_TEMP) & F.col("rentals").isNotNull())
+    y, t, r = (F.col(c).cast("double") for c in ("rentals", "avg_temp", "rainfall"))
+    fits = days.groupBy("station_area").agg(
+        F.count("*").alias("n_days"),
+        *[F.avg(c).alias(f"{name}_mean") for name, c in (("y", y), ("t", t), ("r", r))],
+        *[F.covar_pop(a, b).alias(name) for name, a, b in (("yy", y, y), ("tt", t, t), ("rr", r, r), ("tr", t, r), ("ty", t, y), ("ry", r, y))],
+        (F.min(y) < F.max(y)).alias("varies"),
+    )
+    # Rounding leaves a tiny determinant where one is a linear function of the other.
+    determinant = F.expr("tt * rr - tr * tr")
+    solvable = (F.col("n_days") >= 3) & (determinant > F.expr("tt * rr") * 1e-10)
+    fits = fits.withColumns(
+        {
+            "temp_effect": F.when(solvable, F.try_divide(F.expr("ty * rr - ry * tr"), determinant)),
+            "rain_effect": F.when(solvable, F.try_divide(F.expr("ry * tt - ty * tr"), determinant)),
+        }
+    )
+    explained = F.try_divide(F.expr("temp_effect * ty + rain_effect * ry"), F.col("yy"))
+    return fits.select(
+        "station_area",
+        "n_days",
+        F.expr("y_mean - temp_effect * t_mean - rain_effect * r_mean").alias("intercept"),
+        "temp_effect",
+        "rain_effect",
+        F.when(F.col("varies"), explained).alias("r2"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for testing the Spark plan.
 RENTAL_TREND_SQL = """
 SELECT 'temperature' AS series, station_area, obs_date, rentals, avg_temp, rainfall FROM bike_days

@@ -257,27 +257,3 @@ def test_distributions_on_degenerate_columns(spark):
         assert [r.n for r in stats.equal_width_histogram(df, "x", 3).collect()] == [len(rows)]
     empty = spark.createDataFrame([(None,)], "x double")
     assert stats.gaussian_kde_grid(empty, "x", 3).count() == 0
-
-
-def test_ranked_quantiles_match_percentile(spark):
-    import random
-
-    from tallyframe.functions import exact_quantiles
-    from tallyframe.operators.quantiles import ranked_quantiles
-
-    rng = random.Random(3)
-    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    cases = [
-        [float(rng.randint(0, 50)) for _ in range(997)] + [None],  # many ties
-        [rng.gauss(0, 1) for _ in range(500)],  # all distinct
-        [7.0],
-        [2.0, 2.0, 2.0],
-    ]
-    for xs in cases:
-        df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(3)
-        want = df.agg(exact_quantiles("x", probs).alias("q")).collect()[0]["q"]
-        got = ranked_quantiles(df, "x", probs, partitions=4).collect()[0]["quantiles"]
-        assert len(got) == len(want)
-        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want)), (got, want)
-    empty = spark.createDataFrame([(None,)], "x double")
-    assert ranked_quantiles(empty, "x", [0.5]).collect()[0]["quantiles"] == [None]
