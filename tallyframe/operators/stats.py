@@ -286,6 +286,41 @@ def gaussian_kde_grid(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     )
 
 
+def density_curves(values: DataFrame, by: Sequence[str], col: str, bandwidths: DataFrame, low: float, high: float, points: int = 200) -> DataFrame:
+    """(*by, point_no, x, density): a Gaussian density for each group on one even grid.
+
+    ``bandwidths`` has a ``bandwidth`` for some or all columns of ``by``; density is NULL where it is 0
+    or missing. Each value is shared out between the two nearest bins, a tenth of the bandwidth
+    wide, and only bins are spread over the grid. So the work after one pass over the values
+    does not grow with them, and a density is off by less than 0.2 % of the curve's maximum.
+    """
+    by = list(by)
+    keys = [c for c in bandwidths.columns if c != "bandwidth"]
+    usable = F.when(F.col("bandwidth") > 0, F.col("bandwidth")).alias("_h")
+    x = F.col(col).cast("double")
+    rows = values.where(x.isNotNull()).join(bandwidths.select(*keys, usable), keys, "left")
+    place = F.coalesce((x - F.lit(low)) * 10 / F.col("_h"), F.lit(0.0))
+    near = F.floor(place)
+    shares = F.array(F.struct(near.alias("_bin"), (near + 1 - place).alias("_w")), F.struct((near + 1).alias("_bin"), (place - near).alias("_w")))
+    bins = rows.select(*by, "_h", F.inline(shares)).groupBy(*by, "_h", "_bin").agg(F.sum("_w").alias("_w"))
+    bins = materialize(bins, values.sparkSession, "density_bins")
+
+    # A bin reaches the grid points within eight bandwidths; further off the kernel is below 1e-13.
+    step = (high - low) / (points - 1)
+    centre = F.col("_bin") * F.col("_h") / 10
+    first, last = F.lit(1), F.lit(points)
+    if step > 0:
+        first = F.greatest(first, F.ceil((centre - 8 * F.col("_h")) / step) + 1)
+        last = F.least(last, F.floor((centre + 8 * F.col("_h")) / step) + 1)
+    reached = bins.where(F.col("_h").isNotNull() & (first <= last)).select(*by, "_h", "_w", centre.alias("_c"), F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point_no"))
+    z = ((F.col("point_no") - 1) * F.lit(step) - F.col("_c")) / F.col("_h")
+    sums = reached.groupBy(*by, "point_no").agg(F.sum(F.col("_w") * F.exp(z * z * -0.5)).alias("_sum"))
+    curves = bins.groupBy(*by, "_h").agg(F.sum("_w").alias("_n")).withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    density = F.coalesce("_sum", F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    at = F.when(F.col("point_no") == points, F.lit(high)).otherwise(F.lit(low) + (F.col("point_no") - 1) * F.lit(step))
+    return curves.join(sums, [*by, "point_no"], "left").select(*by, "point_no", at.alias("x"), density.alias("density"))
+
+
 def boxplot_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Per group: n, exact q1/median/q3, whiskers at the furthest values inside the 1.5 IQR
     fences, and the count outside.

@@ -1,12 +1,14 @@
-"""Checks of the raw till records: numbers that look wrong and dates in several formats."""
+"""Checks of the raw till records: numbers that look wrong, dates in several formats, and values
+in exported files that don't fit their column."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions import exact_quantiles, first_date_format, round_half_even
+from tallyframe.functions import exact_quantiles, first_date_format, parse_iso_date, round_half_even, to_number
 from tallyframe.plans import cafe
+from tallyframe.sources.files import LoadedCsv, load_typed_csv
 
 QUANTITIES = [1, 2, 3, 4, 5]
 PRICES = [2.5, 2.75, 3, 3.25, 3.5, 4, 4.5, 6, 7.5]
@@ -42,6 +44,16 @@ def date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read.select("raw_text", "n_rows", F.col("_read.format").alias("date_format"), F.col("_read.date").alias("parsed_date"))
 
 
+def load_csv(spark: SparkSession, path: str, output_dir: str) -> LoadedCsv:
+    """Till records from CSV files: numbers and dates typed, rows with other values set aside.
+
+    Texts may hold line breaks, so a file is read by one task; exports come as many files.
+    """
+    columns = {c: to_number(c) if c in cafe.NUMERIC_COLUMNS else None for c in cafe.RAW_COLUMNS}
+    columns["transaction_date"] = parse_iso_date("transaction_date")
+    return load_typed_csv(spark, path, columns, output_dir, multi_line=True)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _NUMBER = r"CASE WHEN regexp_full_match(trim({0}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN trim({0})::double END"
@@ -63,3 +75,15 @@ d AS (SELECT *, CASE WHEN regexp_full_match(x, '\d{4}-\d\d-\d\d') THEN try_strpt
   CASE WHEN regexp_full_match(x, '\d\d/\d\d/\d{4}') THEN try_strptime(x, '%d/%m/%Y')::date END AS b FROM t)
 SELECT raw, n, CASE WHEN a IS NOT NULL THEN 'yyyy-MM-dd' WHEN b IS NOT NULL THEN 'dd/MM/yyyy' END, coalesce(a, b) FROM d
 """
+
+LOAD_CSV_SQL = r"""
+WITH t AS (SELECT transaction_id, nullif(item, '') AS item, nullif(quantity, '') AS quantity, nullif(price_per_unit, '') AS price_per_unit,
+  nullif(total_spent, '') AS total_spent, nullif(payment_method, '') AS payment_method, nullif(location, '') AS location,
+  nullif(transaction_date, '') AS transaction_date FROM cafe_txns),
+c AS (SELECT *, """ + ", ".join(_NUMBER.format(c) + f" AS {c}_n" for c in cafe.NUMERIC_COLUMNS) + r""",
+  CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d\d-\d\d') THEN try_strptime(transaction_date, '%Y-%m-%d')::date END AS transaction_date_n FROM t)
+SELECT transaction_id, item, quantity_n, price_per_unit_n, total_spent_n, payment_method, location, transaction_date_n,
+  nullif(concat_ws(',', """ + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL AND {c}_n IS NULL THEN '{c}' END" for c in [*cafe.NUMERIC_COLUMNS, "transaction_date"]
+) + """), '') FROM c
+"""

@@ -213,6 +213,28 @@ def cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_and_write(spark, tables_dir).cleaned
 
 
+def cleaning_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density curves of latency for each device, before and after cleaning, over one grid.
+
+    Both curves of a device have the same bandwidth (Scott's rule on its cleaned rows), so they
+    differ only where cleaning changed the values.
+    """
+    def latencies(log: DataFrame, stage: str) -> DataFrame:
+        device = normalize_text("device", lower=True)
+        rows = log.select(F.lit(stage).alias("stage"), device.alias("device"), F.col("response_ms").cast("double").alias("response_ms"))
+        return rows.where("device is not null and response_ms is not null")
+
+    after = latencies(cleaning(spark, tables_dir), "after")
+    bandwidth = F.stddev_samp("response_ms") * F.pow(F.count("*"), F.lit(-0.2))
+    spread = after.groupBy("device").agg(bandwidth.alias("bandwidth"), F.min("response_ms").alias("low"), F.max("response_ms").alias("high"))
+    spread = materialize(spread, spark, "latency_spread")
+    low, high = spread.agg(F.min("low"), F.max("high")).first()
+    values = latencies(read_log(spark, tables_dir), "before").unionByName(after)
+    if low is None:
+        low = high = 0.0
+    return stats.density_curves(values, ["stage", "device"], "response_ms", spread.select("device", "bandwidth"), low, high)
+
+
 def device_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device shares over the cleaned rows; latency filling does not change the rows or
     devices, so only the tidy steps run."""
@@ -456,3 +478,16 @@ SELECT hour, count(*) AS n_rows, quantile_cont(floor(delay), 0.5) AS median_dela
        round_even(100.0 * count(*) FILTER (WHERE delay > 300) / count(*) * 100, 0) / 100 AS late_share_pct
 FROM d GROUP BY hour
 """
+
+# The plain sum over all values; the job bins them and may differ by 0.5 % of a curve's maximum.
+CLEANING_DENSITY_SQL = """
+WITH c AS (""" + CLEANING_SQL.strip().rstrip(";") + """),
+b AS (SELECT lower(regexp_replace(device, '^\\s+|\\s+$', '', 'g')) AS device, response_ms::double AS x FROM weblog),
+v AS (SELECT 'before' AS stage, device, x, count(*) AS n FROM b WHERE device IS NOT NULL AND x IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'after', device, response_ms::double, count(*) FROM c WHERE device IS NOT NULL AND response_ms IS NOT NULL GROUP BY ALL),
+h AS (SELECT device, stddev_samp(response_ms) * pow(count(*), -0.2) AS h FROM c WHERE response_ms IS NOT NULL GROUP BY 1),
+g AS (SELECT min(x) AS a, max(x) AS z FROM v WHERE stage = 'after'),
+p AS (SELECT k::int AS k, a + (k - 1) * (z - a) / 199 AS p FROM g, range(1, 201) t(k))
+SELECT stage, device, k, p, sum(n * exp(-0.5 * pow((p - x) / nullif(h, 0), 2))) / (sum(n) * nullif(h, 0) * sqrt(2 * pi()))
+FROM v JOIN h USING (device), p GROUP BY stage, device, k, p, h
+"""

@@ -7,10 +7,16 @@ every field is quoted so embedded separators survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyframe.session import observed
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -98,3 +104,50 @@ def csv_scan(spark: SparkSession, path: str, infer_types: bool = True) -> DataFr
     Prefer ``read_csv`` with a declared schema for large inputs: inference reads the data."""
     reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true" if infer_types else "false")
     return null_tokens(reader.csv(path))
+
+
+@dataclass
+class LoadedCsv:
+    """``rows`` are all records with their typed values; ``good`` those without a fault, and
+    ``quarantine`` the others with their original text."""
+
+    rows: DataFrame
+    good: DataFrame
+    quarantine: DataFrame
+    n_good: int
+    n_bad: int
+
+
+def load_typed_csv(spark: SparkSession, path: str, columns: Mapping[str, Column | None], output_dir: str, multi_line: bool = False) -> LoadedCsv:
+    """Load a CSV folder with declared columns and set aside the rows that don't fit.
+
+    ``columns`` names the columns in file order, each with the expression that reads its type from
+    its text, or None for text. A value that its expression can't read becomes NULL and is named
+    in ``bad_columns``; empty fields are missing, not bad. A line with more or fewer fields than
+    columns is bad as a whole and named ``*``. The files are read once; all output is written
+    below ``output_dir``.
+    """
+    texts = ", ".join(f"`{c}` string" for c in columns)
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", "").option("emptyValue", "")
+    reader = reader.option("multiLine", str(multi_line).lower()).option("columnNameOfCorruptRecord", "_line")
+    raw = reader.schema(f"{texts}, _line string").csv(path)
+    typed = {c: F.col(c) if read is None else read for c, read in columns.items()}
+    faults = [F.when(F.col("_line").isNotNull(), F.lit("*"))]
+    faults += [F.when(F.col(c).isNotNull() & typed[c].isNull(), F.lit(c)) for c in columns]
+    found = F.concat_ws(",", *faults)
+    original = F.struct(*columns, F.col("_line").alias("line")).alias("_text")
+    rows = raw.select(*[v.alias(c) for c, v in typed.items()], F.when(found != "", found).alias("bad_columns"), original)
+
+    counts = Observation("loaded_csv")
+    is_bad = F.col("bad_columns").isNotNull()
+    watched = rows.withColumn("_bad", is_bad).observe(counts, F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("good"))
+    watched.write.mode("error").partitionBy("_bad").parquet(os.path.join(output_dir, "rows"))
+    got = observed(counts, raw)
+    loaded = spark.read.schema(watched.schema).parquet(os.path.join(output_dir, "rows"))
+    return LoadedCsv(
+        rows=loaded.drop("_bad", "_text"),
+        good=loaded.where("not _bad").select(*columns),
+        quarantine=loaded.where("_bad").select("bad_columns", "_text.*"),
+        n_good=int(got.get("good") or 0),
+        n_bad=int(got.get("bad") or 0),
+    )
