@@ -8,6 +8,8 @@ import json
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tallyframe.llm import (
     phrases,
     quality,
     repeated_bytes,
+    shingles,
     simhash,
     warc,
     windows,
@@ -195,6 +198,35 @@ def test_lines_of_one_long_word_differ_by_their_ends(spark):
     assert {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(table).collect()} == dict(rows)
 
 
+def shingle_set(line: str) -> set[bytes]:
+    """Five bytes from each ASCII character; for others what five, or two, characters take."""
+    text = line.encode()
+    width = lambda b: 5 if b < 0x80 else 10 if b < 0xE0 else 15 if b < 0xE3 else 6 if b < 0xF0 else 8
+    return {text[i : i + width(b)] for i, b in enumerate(text) if b & 0xC0 != 0x80}
+
+
+def test_similarity_equals_plain_sets():
+    rng = random.Random(5)
+    texts = ["", "a", "é", "日本語の文章です。", "日本語の本ではない。", "😀😀 ok", "ab" * 5000, *[words(rng, 6) for _ in range(20)]]
+    pairs = [(a, b) for a in texts for b in texts]
+    got = shingles.similarities(*[pa.array(side) for side in zip(*pairs)])
+    want = [len(shingle_set(a) & shingle_set(b)) / max(1, len(shingle_set(a) | shingle_set(b))) for a, b in pairs]
+    assert got == pytest.approx(want)
+    assert sum(j - i for i, j in shingles.blocks(pa.array(texts * 99))) == len(texts) * 99
+
+
+def test_a_family_of_templates_is_not_compared_pair_by_pair(spark):
+    rng = random.Random(14)
+    frame = words(rng, 40)
+    rows = [(i, i, f"{frame} {words(rng, 12)}") for i in range(1200)]
+    rows += [(i + 1200, i + 1200, f"{line[:200]}#{line[201:]}") for i, _, line in rows[:200]]
+    table = spark.createDataFrame(rows, "line_id long, component long, line string")
+    pairs = {tuple(r) for r in lines._overlapping(table, 0.8).collect()}
+    alike = {(i, i + 1200) for i in range(200) if lines._similarity(pd.Series([rows[i][2]]), pd.Series([rows[i + 1200][2]]))[0] >= 0.8}
+    assert alike and alike <= pairs
+    assert len(pairs) < 70_000  # all pairs: 979,300
+
+
 def test_line_recall_against_all_pairs(spark):
     rng = random.Random(6)
     rows = []
@@ -206,7 +238,7 @@ def test_line_recall_against_all_pairs(spark):
             changed[rng.randrange(60)] = "new"
             rows.append(" ".join(changed))
     table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
-    sets = {r[0]: set(r[1]) for r in lines.shingles(table).groupBy("line_id").agg(F.collect_set("h")).collect()}
+    sets = {i: shingle_set(line) for i, line in enumerate(rows)}
     alike = [(a, b) for a in sets for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     group = {r["node"]: r["component"] for r in components.connected_components(lines.similar_lines(table)).collect()}
     joined = sum(group.get(a, a) == group.get(b, b) for a, b in alike)
