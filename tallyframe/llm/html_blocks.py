@@ -7,11 +7,12 @@ attributes. Runs in time proportional to the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("script style template noembed noframes iframe svg math object".split())
+_HIDDEN = frozenset("script style template noembed noframes noscript iframe svg math object".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -28,21 +29,36 @@ _ENDS = {
 }
 _VALUE_OR_END = re.compile(r"""=\s*(?:(["'])|[^\s"'>][^\s>]*)|>""")
 _ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_INVISIBLE = re.compile(r"""\shidden(?=[\s=/>])|\sstyle\s*=\s*["']?[^"'>]*\bdisplay\s*:\s*none""", re.I)
 _NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 
 
 @dataclass
 class Element:
+    """An open element, linked to the one around it; ``hidden`` if it or one around it isn't shown."""
+
     tag: str
     attributes: dict[str, str]
+    parent: Element | None = None
+    hidden: bool = False
+    # For what callers derive from an element and those around it, so that it is done once.
+    derived: frozenset | None = None
 
 
 @dataclass
 class Block:
     text: str
-    ancestors: tuple[Element, ...]
+    element: Element | None
     link_chars: int
 
+    def ancestors(self) -> list[Element]:
+        """The elements around the block, innermost first."""
+        found, element = [], self.element
+        while element:
+            found.append(element)
+            element = element.parent
+        return found
+
 
 @dataclass
 class Page:
@@ -65,10 +81,11 @@ def _tag_end(html: str, at: int) -> tuple[int, bool]:
 def parse_page(html: str | None) -> Page:
     """Title, link targets and leaf blocks of a page; a NULL page has none.
 
-    Character references are decoded and each run of white space becomes one space.
+    Elements that are hidden by an attribute or their own style have no text. Character references are decoded and each run of white space becomes one space.
     """
     html, page = html or "", Page()
     open_elements: list[Element] = []
+    open_tags: Counter[str] = Counter()
     pieces: list[str] = []
     linked = at = 0
 
@@ -76,13 +93,16 @@ def parse_page(html: str | None) -> Page:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            page.blocks.append(Block(text, tuple(open_elements), min(linked, len(text))))
+            page.blocks.append(Block(text, open_elements[-1] if open_elements else None, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(open_tags[t] for t in tags):
+            return
         for i in range(len(open_elements) - 1, -1, -1):
             if open_elements[i].tag in tags:
+                open_tags.subtract(e.tag for e in open_elements[i:])
                 del open_elements[i:]
                 return
             if open_elements[i].tag in within:
@@ -93,10 +113,11 @@ def parse_page(html: str | None) -> Page:
         name = _NAME.match(html, start + 1) if start >= 0 else None
         if start < 0 or (not name and html[start + 1 : start + 2] not in ("!", "?", "/")):
             end = len(html) if start < 0 else start + 1
-            pieces.append(unescape(html[at:end]))
+            if not (open_elements and open_elements[-1].hidden):
+                pieces.append(unescape(html[at:end]))
             at = end
             continue
-        if start > at:
+        if start > at and not (open_elements and open_elements[-1].hidden):
             text = unescape(html[at:start])
             pieces.append(text)
             if any(e.tag == "a" for e in open_elements[-4:]):
@@ -135,6 +156,9 @@ def parse_page(html: str | None) -> Page:
                 close(*_ENDS[tag])
             elif tag not in _INLINE:
                 close({"p"}, {"td", "th", "li", "div", "section", "article", "body", "button"})
-            open_elements.append(Element(tag, attributes))
+            parent = open_elements[-1] if open_elements else None
+            hidden = bool((parent and parent.hidden) or _INVISIBLE.search(html, name.end(), at))
+            open_elements.append(Element(tag, attributes, parent, hidden))
+            open_tags[tag] += 1
     flush()
     return page

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.html_blocks import Block, parse_page
+from tallyframe.llm.html_blocks import Block, Element, parse_page
 from tallyframe.session import read_table
 
 _WORD = re.compile(r"[a-z]+")
@@ -28,12 +28,24 @@ def _names(tag: str, classes: str, ident: str, role: str) -> tuple[str, ...]:
     return (f"<{tag}>", *sorted({f".{w}" for w in _WORD.findall(f"{classes} {ident} {role}".lower())}))
 
 
+def _around(element: Element | None) -> frozenset[str]:
+    """Features of an element and all around it, worked out once for each element."""
+    open_ones = []
+    while element and element.derived is None:
+        open_ones.append(element)
+        element = element.parent
+    found = element.derived if element else frozenset({"any"})
+    for e in reversed(open_ones):
+        a = e.attributes
+        own = _names(e.tag, a.get("class", ""), a.get("id", ""), a.get("role", "") + " " + a.get("itemprop", ""))
+        found = found if found.issuperset(own) else found.union(own)
+        e.derived = found
+    return found
+
+
 def features(block: Block) -> list[str]:
     """Names of the features that hold for one block."""
-    found = {"any"}
-    for e in block.ancestors:
-        a = e.attributes
-        found.update(_names(e.tag, a.get("class", ""), a.get("id", ""), a.get("role", "") + " " + a.get("itemprop", "")))
+    found = set(_around(block.element))
     text, words = block.text, block.text.count(" ") + 1
     found.add(f"words {min(words.bit_length(), 7)}")
     found.add(f"links {round(3 * block.link_chars / len(text))}")
@@ -107,8 +119,8 @@ def labelled(html: str) -> tuple[list[Block], list[bool]]:
     """Blocks and labels of a page whose elements carry ``data-main="yes"`` or ``"no"``; the
     innermost mark counts."""
     blocks = parse_page(html).blocks
-    marks = [[e.attributes["data-main"] for e in b.ancestors if "data-main" in e.attributes] for b in blocks]
-    return blocks, [bool(m) and m[-1] == "yes" for m in marks]
+    marks = [[e.attributes["data-main"] for e in b.ancestors() if "data-main" in e.attributes] for b in blocks]
+    return blocks, [bool(m) and m[0] == "yes" for m in marks]
 
 
 # Page parts for training, written for this purpose. {w} stands for a few made-up words,
@@ -128,6 +140,11 @@ _AROUND = [
     '<div id="header" class="banner masthead"><h2>{w}</h2></div>',
     "<aside><h3>{w}</h3><p>{s}</p></aside>",
     '<div class="sidebar widget related"><h4>{w}</h4><p>{s}</p><ul><li><a href="#">{w}</a></li></ul></div>',
+    '<div class="widget-area"><section class="widget"><h2>{w}</h2><p>{s}</p></section></div>',
+    '<div id="secondary" class="column rail"><h4>{w}</h4><p>{s}</p></div>',
+    '<div class="breadcrumbs pagination"><a href="#">{w}</a> {w}</div>',
+    '<div class="author-bio"><p>{s}</p></div>',
+    '<div class="alert announcement"><p>{s}</p></div>',
     '<div class="ad">{s}</div>',
     '<div class="ads advert sponsored promo banner"><p>{s}</p></div>',
     '<div class="cookie notice consent" role="dialog"><p>{s}</p><button>{w}</button></div>',
@@ -136,6 +153,9 @@ _AROUND = [
 ]
 _BELOW = [
     '<section id="comments" class="comment list"><h3>{w}</h3><div class="comment"><p>{s}</p></div><div class="comment reply"><p>{s}</p></div></section>',
+    '<div id="disqus_thread"><div class="post-message"><p>{s}</p></div><p>{s}</p></div>',
+    '<div class="comments-area"><ol><li><p>{s}</p></li><li><p>{s}</p></li></ol></div>',
+    '<div id="respond" class="discussion responses"><h3>{w}</h3><p>{s}</p></div>',
     "<footer>© {w} · {s}</footer>",
     '<div class="footer copyright legal"><p>© {w}</p><p>{s}</p></div>',
 ]
@@ -154,7 +174,7 @@ def training_pages(n: int = 120, seed: int = 5) -> list[str]:
 
     pages = []
     for _ in range(n):
-        box = pick.choice(_AROUND + _BELOW[:1]) if pick.random() < 0.4 else ""
+        box = pick.choice(_AROUND + _BELOW[:4]) if pick.random() < 0.4 else ""
         main = pick.choice(_MAIN).replace("#", f"<div data-main=no>{box}</div>" if box else "")
         parts = [*pick.sample(_AROUND, 3), main, *pick.sample(_AROUND, 1), *pick.sample(_BELOW, 2)]
         pages.append(f"<html><body>{''.join(map(fill, parts))}</body></html>")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -410,3 +411,26 @@ def test_empty_tables(spark, docs):
         phrases.without_repeated_phrases(none),
     ):
         assert result.count() == 0
+
+
+def test_main_text_on_markup_of_real_site_builders():
+    """Markup that the training pages don't have; the texts are made up."""
+    model = main_text.train([main_text.labelled(p) for p in main_text.training_pages()])
+    article = "<article><h1>A walk by the river</h1><p>We set out early, when the fog still lay on the water.</p><p>By noon it was warm.</p></article>"
+    for extra in (
+        '<div id="secondary" class="widget-area" role="complementary"><section class="widget widget_text"><p>Our shop is open all week, come and see us.</p></section></div>',
+        '<div id="disqus_thread"><p>Great read, thank you for sharing this with us!</p><p>I walked there last year.</p></div>',
+        '<div class="comments-area"><ol class="comment-list"><li><p>What a lovely walk, we must go there too.</p></li></ol></div>',
+        "<noscript><p>Please turn on scripts to see this page in full.</p></noscript>",
+        "<div hidden><p>This paragraph is never shown to any reader.</p></div>",
+        '<div style="color:red; display: none"><p>Nor is this one, whatever it says.</p></div>',
+    ):
+        page = f"<html><body>{article}{extra}<footer>© A walker</footer></body></html>"
+        assert main_text.main_text(page, model) == "A walk by the river\nWe set out early, when the fog still lay on the water.\nBy noon it was warm.", extra
+
+
+def test_deep_pages_take_time_in_proportion():
+    model = main_text.train([main_text.labelled(p) for p in main_text.training_pages(20)])
+    start = time.process_time()
+    assert main_text.main_text("<div>x" * 20_000 + "</b></i>" * 20_000, model) is not None
+    assert time.process_time() - start < 5
