@@ -102,22 +102,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def arg_extreme(df: DataFrame, label: str, measure: str) -> DataFrame:
-    """Best and worst label by a measure (ties to the smallest label) from a grouped table.
-
-    ``df`` has one row per label; NULL labels are skipped. One aggregate over structs.
-    """
-    s = df.where(F.col(label).isNotNull() & F.col(measure).isNotNull())
-    best = F.min(F.struct((-F.col(measure)).alias("m"), F.col(label).cast("string").alias("l")))
-    worst = F.min(F.struct(F.col(measure).alias("m"), F.col(label).cast("string").alias("l")))
-    return s.agg(best.alias("_b"), worst.alias("_w")).select(
-        F.col("_b.l").alias("best_label"),
-        (-F.col("_b.m")).alias("best_revenue"),
-        F.col("_w.l").alias("worst_label"),
-        F.col("_w.m").alias("worst_revenue"),
-    )
-
-
 def group_transform(df: DataFrame, keys: Sequence[str], col: str, stat: str = "mean", name: str | None = None) -> DataFrame:
     """Attach a group statistic of ``col`` (sum, mean, median) to every row; a NULL key gets
     NULL. The statistic is aggregated per group and joined back, so a group with a third of

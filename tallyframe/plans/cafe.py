@@ -32,7 +32,7 @@ from tallyframe.functions import (
     to_number,
 )
 from tallyframe.operators import profile
-from tallyframe.operators.aggregate import exact_sum, revenue_summary
+from tallyframe.operators.aggregate import exact_sum, reindex_order, revenue_summary
 from tallyframe.session import materialize, observed, read_table, work_path
 
 RAW_COLUMNS = [
@@ -50,6 +50,7 @@ CATEGORY_COLUMNS = ["item", "payment_method", "location"]
 # Text the till exports for a value it could not record; compared case-sensitively.
 SENTINELS = ["ERROR", "UNKNOWN"]
 UNKNOWN = "Unknown"
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 CLEAN_COLUMNS = RAW_COLUMNS + ["order_month", "order_weekday"]
 
@@ -236,7 +237,9 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
 
 
 def weekday_revenue(clean: DataFrame) -> DataFrame:
-    return revenue_summary(clean, "order_weekday", "total_spent")
+    """Revenue of each weekday that has orders, Monday first."""
+    found = revenue_summary(clean, "order_weekday", "total_spent")
+    return reindex_order(found, "order_weekday", WEEKDAYS).where("n_orders is not null").select(found.columns)
 
 
 def item_sales(clean: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tallyframe.functions import (
     safe_divide,
 )
 from tallyframe.operators import features, profile, sampling
-from tallyframe.session import observed, read_table, work_path
+from tallyframe.session import materialize, observed, read_table, work_path
 from tallyframe.sources import files
 
 log = logging.getLogger(__name__)
@@ -90,29 +90,46 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
+def value_counts(orders: DataFrame) -> DataFrame:
+    """(name, group, x, n): how often each value of the cleaned columns occurs, amounts by channel
+    and prices by category. All statistics of the cleaning come from this one table."""
+    age = F.when(F.col("customer_age").between(1, 110), F.col("customer_age"))
+    no_group = F.lit(None).cast("string")
+    columns = [("customer_age", no_group, age), ("quantity", no_group, F.col("quantity")),
+               ("amount", F.col("channel"), F.col("amount")), ("price", F.col("category"), F.col("price"))]
+    cells = [F.struct(F.lit(n).alias("name"), g.alias("group"), x.cast("double").alias("x")) for n, g, x in columns]
+    values = orders.select(F.inline(F.array(*cells))).where("x is not null")
+    return values.groupBy("name", "group", "x").agg(F.count(F.lit(1)).alias("n"))
+
+
 def clean(orders: DataFrame) -> DataFrame:
     """Ages and quantity outliers to medians, amount outlier flag, amount by channel
-    median, price by category median; each statistic taken after the previous step."""
-    age_ok = F.col("customer_age").between(1, 110)
-    age = F.when(age_ok, F.col("customer_age"))
-    stats = orders.agg(
-        exact_quantiles(age, [0.5])[0].alias("_age_med"),
-        exact_quantiles("quantity", [0.25, 0.75]).alias("_qq"),
-        exact_quantiles("amount", [0.25, 0.75]).alias("_aq"),
+    median, price by category median; each statistic taken after the previous step.
+
+    ``orders`` is read twice: to count its values, which are written, and to clean its rows."""
+    counts = materialize(value_counts(orders), orders.sparkSession, "order_values")
+
+    def quantiles(name: str, *probs: float):
+        return F.percentile(F.when(F.col("name") == name, F.col("x")), F.array(*map(F.lit, probs)), F.col("n"))
+
+    def fence(q: str, side: int):
+        return F.col(q)[side] + (3 * side - 1.5) * (F.col(q)[1] - F.col(q)[0])
+
+    stats = counts.agg(
+        quantiles("customer_age", 0.5)[0].alias("_age_med"),
+        quantiles("quantity", 0.25, 0.75).alias("_qq"),
+        quantiles("amount", 0.25, 0.75).alias("_aq"),
     ).select(
-        "_age_med",
-        (F.col("_qq")[0] - 1.5 * (F.col("_qq")[1] - F.col("_qq")[0])).alias("_q_lo"),
-        (F.col("_qq")[1] + 1.5 * (F.col("_qq")[1] - F.col("_qq")[0])).alias("_q_hi"),
-        (F.col("_aq")[0] - 1.5 * (F.col("_aq")[1] - F.col("_aq")[0])).alias("_a_lo"),
-        (F.col("_aq")[1] + 1.5 * (F.col("_aq")[1] - F.col("_aq")[0])).alias("_a_hi"),
+        "_age_med", fence("_qq", 0).alias("_q_lo"), fence("_qq", 1).alias("_q_hi"), fence("_aq", 0).alias("_a_lo"), fence("_aq", 1).alias("_a_hi")
     )
+    usual = counts.crossJoin(F.broadcast(stats)).where(F.col("x").between(F.col("_q_lo"), F.col("_q_hi")))
+    q_med = usual.agg(quantiles("quantity", 0.5)[0].alias("_q_med"))
+    medians = counts.groupBy("name", "group").agg(F.percentile("x", F.lit(0.5), F.col("n")).alias("_med"))
+    channel_med = medians.where("name = 'amount'").select(F.col("group").alias("channel"), F.col("_med").alias("_ch_med"))
+    category_med = medians.where("name = 'price'").select(F.col("group").alias("category"), F.col("_med").alias("_cat_med"))
     with_stats = orders.crossJoin(F.broadcast(stats))
+    age = F.when(F.col("customer_age").between(1, 110), F.col("customer_age"))
     q_out = (F.col("quantity") < F.col("_q_lo")) | (F.col("quantity") > F.col("_q_hi"))
-    q_med = with_stats.where(~F.coalesce(q_out, F.lit(False))).agg(
-        exact_quantiles("quantity", [0.5])[0].alias("_q_med")
-    )
-    channel_med = orders.groupBy("channel").agg(exact_quantiles("amount", [0.5])[0].alias("_ch_med"))
-    category_med = orders.groupBy("category").agg(exact_quantiles("price", [0.5])[0].alias("_cat_med"))
     a_out = (F.col("amount") < F.col("_a_lo")) | (F.col("amount") > F.col("_a_hi"))
     out = (
         with_stats.crossJoin(F.broadcast(q_med))
@@ -144,15 +161,15 @@ def clean_and_write(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Clean, write the cleaned orders, and report NULLs per column before and after."""
     path = output_dir or work_path(spark, "orders_cleaned")
     orders = read_orders(spark, tables_dir)
-    clean(orders).write.mode("overwrite").parquet(path)
-    cleaned = spark.read.parquet(path)
-    report = profile.stage_missing(
-        {"missing_before": orders, "missing_after": cleaned.select(*orders.columns)}, orders.columns
-    )
-    # One row per column: small enough to log.
-    for r in report.collect():
-        log.info("orders cleaning: %s missing %d before, %d after", r.column_name, r.missing_before, r.missing_after)
-    return CleanedOrders(cleaned=cleaned, missing_before_after=report, path=path)
+    gaps = [F.count_if(F.col(c).isNull()).alias(c) for c in orders.columns]
+    before, after = Observation("orders_before"), Observation("orders_after")
+    clean(orders.observe(before, *gaps)).observe(after, *gaps).write.mode("overwrite").parquet(path)
+    missing = [observed(o, orders) for o in (before, after)]
+    rows = [(c, *(int(m.get(c) or 0) for m in missing)) for c in orders.columns]
+    for row in rows:
+        log.info("orders cleaning: %s missing %d before, %d after", *row)
+    report = spark.createDataFrame(rows, "column_name string, missing_before long, missing_after long")
+    return CleanedOrders(cleaned=spark.read.parquet(path), missing_before_after=report, path=path)
 
 
 def cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,19 +46,21 @@ def join_attributes(purchases: DataFrame, members: DataFrame, products: DataFram
 class SalesTable:
     sales: DataFrame
     conflicting_members: DataFrame
+    n_without_member: int
+    n_without_product: int
 
 
 def write_sales_table(spark: SparkSession, tables_dir: str) -> SalesTable:
-    """Write the sales table and, apart from it, member rows whose ids conflict; log how many
-    purchases found no member and no product."""
+    """Write the sales table and, apart from it, member rows whose ids conflict; count the
+    purchases that found no member and no product."""
     purchases, members, products = (read_table(spark, tables_dir, t) for t in ("purchases", "members", "products"))
     path, quarantine = work_path(spark, "sales_table"), work_path(spark, "conflicting_members")
     join_attributes(purchases, members, products).write.parquet(path)
     conflicting(members, "customer_id").write.parquet(quarantine)
-    out = SalesTable(spark.read.parquet(path), spark.read.parquet(quarantine))
-    unmatched = out.sales.agg(F.count_if(~F.col("has_member")).alias("m"), F.count_if(~F.col("has_product")).alias("p")).first()
+    sales = spark.read.parquet(path)
+    unmatched = sales.agg(F.count_if(~F.col("has_member")).alias("m"), F.count_if(~F.col("has_product")).alias("p")).first()
     log.info("sales table: %d purchases without a member, %d without a product", unmatched.m, unmatched.p)
-    return out
+    return SalesTable(sales, spark.read.parquet(quarantine), unmatched.m, unmatched.p)
 
 
 def sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import exact_quantiles, normalize_text, round_half_even, safe_divide
 from tallyframe.operators import stats
 from tallyframe.operators.aggregate import sum_shares, top_k, value_shares, with_grand_total
+from tallyframe.operators.duplicates import drop_repeated_rows
 from tallyframe.session import materialize, read_table, work_path
 from tallyframe.sources import files
 
@@ -149,7 +150,7 @@ def report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tidy_rows(log: DataFrame) -> DataFrame:
     """The first cleaning steps: drop exact redeliveries, strip and lower-case device, null
     hours outside 0-23, and cast to the output types."""
-    return log.dropDuplicates().select(
+    return drop_repeated_rows(log).select(
         "log_id",
         "ts",
         "user_id",

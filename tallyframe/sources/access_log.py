@@ -10,17 +10,27 @@ from tallyframe.functions import english_weekday, parse_log_time
 
 # ip - - [time] "METHOD PATH ..." STATUS SIZE, found anywhere in the line (first match).
 ACCESS_LOG_PATTERN = r'(\d+\.\d+\.\d+\.\d+) - - \[([^\]]+)\] "(\w+) (\S+)[^"]*" (\d+) (\d+)'
-FIELDS = ["ip", "time_text", "method", "path", "status", "size"]
 PARSED_COLUMNS = ["ip", "ts", "method", "path", "status", "size", "hour", "weekday"]
 
 
-def extract_fields(line: Column, pattern: str = ACCESS_LOG_PATTERN, names=FIELDS) -> list[Column]:
-    """One column per capture group; all NULL when the line is NULL or does not match.
+def cut_fields(found: str) -> list[Column]:
+    """The fields of column ``found``, the text that ``ACCESS_LOG_PATTERN`` matched; NULL for NULL.
 
-    ``regexp_extract`` returns '' on no match, so an ``rlike`` guard turns that into NULL.
+    The pattern fixes which characters lie between the fields, so each is cut out by position.
     """
-    matched = line.rlike(pattern)
-    return [F.when(matched, F.regexp_extract(line, pattern, i + 1)).alias(n) for i, n in enumerate(names)]
+    c = F.col(found)
+    ip, head, numbers = F.substring_index(c, " ", 1), F.substring_index(c, "]", 1), F.substring_index(c, " ", -2)
+    request = F.substring(c, F.length(head) + 4, F.length(c) - F.length(head) - F.length(numbers) - 5)
+    method = F.substring_index(request, " ", 1)
+    target = F.translate(F.substring(request, F.length(method) + 2, F.length(request)), "\t\n\x0b\f\r", " " * 5)
+    return [
+        ip.alias("ip"),
+        F.substring(head, F.length(ip) + 7, F.length(head)).alias("time_text"),
+        method.alias("method"),
+        F.substring_index(target, " ", 1).alias("path"),
+        F.substring_index(numbers, " ", 1).alias("status"),
+        F.substring_index(numbers, " ", -1).alias("size"),
+    ]
 
 
 def parse_lines(
@@ -31,9 +41,10 @@ def parse_lines(
 
     The parsed fields leave through a one-element ``inline``: a filter on them (such as
     ``complete()``) then stays above the parse instead of being pushed below it with the
-    regex expressions copied in, so every line is matched once."""
+    regex search copied in. Each line is searched once."""
     extra = [F.col(raw_col)] if keep_raw else []
-    fields = lines.select(F.col(id_col), *extract_fields(F.col(raw_col)), *extra)
+    found = F.nullif(F.regexp_extract(raw_col, ACCESS_LOG_PATTERN, 0), F.lit(""))
+    fields = lines.select(F.col(id_col), found.alias("_found"), *extra).select(F.col(id_col), *cut_fields("_found"), *extra)
     ts = parse_log_time(F.col("time_text"))
     parsed = F.struct(
         F.col(id_col).alias(id_col),
