@@ -5,10 +5,14 @@ overlapping windows, one set of widths for short notices and longer ones for who
 template always lies inside a window at most about twice its size. MinHash bands over the
 windows retrieve templates; a pair that shares enough shingles to count is retrieved with a
 probability above 99 %. Retrieved templates are verified by exact shingle containment.
+
+Declarations of fewer than five words, such as SPDX lines and ``License: MIT``, hold no shingle;
+they are found by their fixed forms.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from importlib.resources import files
 
@@ -115,6 +119,42 @@ def _lowest(values: np.ndarray, step: int) -> np.ndarray:
     return values if step == 1 else np.minimum.reduceat(values, np.arange(0, values.shape[1], step), axis=1)
 
 
+_SPDX = re.compile(rb"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
+_SHORT = re.compile(
+    rb"(?:\b(?:licen[cs]|releas|distribut|publish|provid)ed\s+under\s+|\bavailable\s+under\s+|\blicen[cs]e\s*[:=]\s*)"
+    rb"(?:the\s+|an?\s+)?[\"'(]?(?:GNU\s+)?"
+    rb"(?:(?P<gnu>[AL]?GPL)(?:[\s-]*(?:version\s*|v\.?\s*)?(?P<version>[123](?:\.\d)?))?"
+    rb"|(?P<plain>MIT|ISC|BSD|Unlicense)|(?P<apache>Apache)(?:\s+License)?,?[\s-]*(?:version\s*|v\.?\s*)?2(?:\.0)?"
+    rb"|(?P<weak>MPL|EPL)[\s-]*(?:version\s*|v\.?\s*)?2(?:\.0)?)(?![\w])"
+    rb"|\bCC[\s-](?P<cc>BY(?:-NC)?(?:-SA|-ND)?)[\s-](?P<cc_version>[1-4]\.\d)\b",
+    re.IGNORECASE,
+)
+
+
+def short_declarations(text: bytes) -> set[str]:
+    """Licenses declared by an SPDX line or by their short name. A GNU license without a version is
+    reported without one, an SPDX identifier that no template has as it stands."""
+    found = set()
+    for line in _SPDX.finditer(text):
+        terms = re.sub(r"\bWITH\s+\S+", "", line[1].decode("ascii", "replace")).replace("(", " ").replace(")", " ").split()
+        for term in terms:
+            if term not in ("AND", "OR"):
+                name = re.sub(r"(-only|-or-later|\+)$", "", term)
+                found.add("BSD" if re.fullmatch(r"BSD-\d-Clause", name) else name)
+    for match in _SHORT.finditer(text):
+        part = {k: v.decode().upper() for k, v in match.groupdict().items() if v}
+        if "gnu" in part:
+            version = part.get("version", "")
+            found.add(part["gnu"] + (f"-{version if '.' in version else version + '.0'}" if version else ""))
+        elif "cc" in part:
+            found.add(f"CC-{part['cc']}-{part['cc_version']}")
+        elif "plain" in part:
+            found.add("Unlicense" if part["plain"] == "UNLICENSE" else part["plain"])
+        else:
+            found.add("Apache-2.0" if "apache" in part else f"{part['weak']}-2.0")
+    return found
+
+
 class LicenseScanner:
     """Templates indexed by window width and band. A template must have five words or more."""
 
@@ -134,7 +174,7 @@ class LicenseScanner:
 
     def scan(self, text: bytes | None) -> dict[str, float]:
         """License name -> largest containment of one of its templates, where it suffices."""
-        shingles, found = _shingles(text), {}
+        shingles, found = _shingles(text), dict.fromkeys(short_declarations(text or b""), 1.0)
         if not len(shingles):
             return found
         blocks, width = shingles * _SEEDS, 1

@@ -12,6 +12,7 @@ as empty.
 
 from __future__ import annotations
 
+import random
 import re
 import time
 from collections.abc import Callable
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,28 +134,44 @@ TEXT_RULES = [
 ]
 
 
-def rule_order(docs: DataFrame, rules: list[Rule], sample_rows: int = 500) -> list[Rule]:
-    """``rules`` by rejections per second on up to ``sample_rows`` documents, best first."""
+def _some_files(docs: DataFrame, n: int) -> DataFrame:
+    """The rows of ``n`` files of ``docs`` drawn at random; all rows where it isn't read from files."""
+    files = sorted(docs.inputFiles())
+    drawn = random.Random(17).sample(files, min(n, len(files)))
+    try:
+        return docs.where(F.col("_metadata.file_path").isin(drawn))
+    except AnalysisException:
+        return docs
+
+
+def rule_order(docs: DataFrame, rules: list[Rule], sample_rows: int = 500, sample_files: int = 8) -> list[Rule]:
+    """``rules`` by rejections per second on up to ``sample_rows`` documents, best first.
+
+    The documents come from ``sample_files`` files. Spark reads one partition of them and goes on
+    to more only while rows are missing, so the cost doesn't grow with the corpus.
+    """
 
     def timed(batches):
-        spent, rejected = [0.0] * len(rules), [0] * len(rules)
+        seen = 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for i, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    rejected[i] += rule.rejects(Measures(text))
-                    spent[i] += time.perf_counter() - began
-        yield pa.RecordBatch.from_pydict(
-            {"rule": pa.array(range(len(rules)), pa.int32()), "spent": spent, "rejected": pa.array(rejected, pa.int64())}
-        )
-
-    sample = docs.select(F.col("text").cast("binary").alias("text")).where(F.rand(17) < 0.2).limit(sample_rows)
-    found = sample.mapInArrow(timed, "rule int, spent double, rejected long").groupBy("rule")
-    rates = {
-        r["rule"]: r["rate"]
-        for r in found.agg(((F.sum("rejected") + 1) / (F.sum("spent") + 1e-9)).alias("rate")).collect()
-    }
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-rates.get(i, 0.0), i))]
+            texts = batch.column(0).to_pylist()[: sample_rows - seen]
+            seen += len(texts)
+            spent, rejected = [], []
+            for text in texts:
+                marks, verdicts = [time.perf_counter()], []
+                for rule in rules:
+                    verdicts.append(bool(rule.rejects(Measures(text))))
+                    marks.append(time.perf_counter())
+                spent.append(np.diff(marks).tolist())
+                rejected.append(verdicts)
+            yield pa.RecordBatch.from_pydict(
+                {"spent": pa.array(spent, pa.list_(pa.float64())), "rejected": pa.array(rejected, pa.list_(pa.bool_()))}
+            )
+
+    texts = _some_files(docs, sample_files).select(F.col("text").cast("binary").alias("text")).where(F.rand(17) < 0.2)
+    found = texts.mapInArrow(timed, "spent array<double>, rejected array<boolean>").limit(sample_rows).collect()
+    rates = [(sum(r.rejected[i] for r in found) + 1) / (sum(r.spent[i] for r in found) + 1e-9) for i in range(len(rules))]
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-rates[i], i))]
 
 
 def passes_rules(rules: list[Rule]):

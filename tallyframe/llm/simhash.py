@@ -20,7 +20,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallyframe.llm.components import connected_components
 from tallyframe.session import materialize, read_table
@@ -185,16 +184,31 @@ def with_groups(prints: DataFrame, max_bits: int) -> DataFrame:
     return prints.join(found, "fp", "left").withColumn("group", F.coalesce("group", "fp"))
 
 
+def _looked_up(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``values``, which has one row per ``key`` and the number ``n`` of its rows.
+
+    Keys that hold over a thousandth of all rows, so fewer than a thousand, are broadcast: no
+    task receives all rows of a frequent key.
+    """
+    frequent = F.broadcast(values.where(F.col("n") * 1000 > total).drop("n"))
+    rest = rows.join(frequent, key, "left_anti").join(values.drop("n"), key)
+    return rows.join(frequent, key).unionByName(rest)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable through links of at most ``max_bits``
     differing bits. Texts without words share fingerprint zero. Repeated rows stay rows.
     """
-    prints = materialize(docs.select("doc_id", fingerprint_column("text", shingle).alias("fp")), docs.sparkSession, "prints")
-    grouped = with_groups(prints, max_bits)
-    first = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(first, "group").select(
+    spark = docs.sparkSession
+    prints = materialize(docs.select("doc_id", fingerprint_column("text", shingle).alias("fp")), spark, "prints")
+    each = prints.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    each = materialize(with_groups(each, max_bits), spark, "print_groups")
+    groups = each.groupBy("group").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    named = _looked_up(each.select("fp", "group", F.col("n").alias("rows")), groups, "group", each.count())
+    named = materialize(named.select("fp", F.col("rows").alias("n"), "component_id"), spark, "print_components")
+    return _looked_up(prints, named, "fp", prints.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -205,19 +219,18 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
     are joined to the survivors once."""
     spark = docs.sparkSession
     key = F.xxhash64("text")
-    prints = materialize(
-        docs.select("doc_id", key.alias("text_key"), fingerprint_column("text", shingle).alias("fp")), spark, "prints"
-    )
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key.alias("text_key"))
+    prints = docs.select(place.alias("place"), fingerprint_column("text", shingle).alias("fp"))
+    each = materialize(prints.groupBy("fp").agg(F.min("place").alias("first")), spark, "prints")
     chosen = (
-        with_groups(prints, max_bits)
+        with_groups(each, max_bits)
         .groupBy("group")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("first"))
+        .agg(F.min("first").alias("first"))
         .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     )
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), key.alias("key"))
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    copy = F.row_number().over(Window.partitionBy("id", "key").orderBy("id"))
-    return rows.join(chosen, same, "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ page's plain text. ``write_warc`` writes them as WARC 1.1 files.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import uuid
@@ -47,10 +48,11 @@ def derive(
     record_id: str | None = None,
     payload_digest: str | None = None,
 ) -> list[dict]:
-    """The metadata and the conversion record of one response; a missing record id or payload
-    digest is made from the page."""
+    """The metadata and the conversion record of one response. A missing payload digest is made from
+    the page, a missing record id from all that tells one capture from another."""
     page, payload = parse_page(html), (html or "").encode("utf-8", "replace")
-    source_id, source_digest = _one_line(record_id) or _urn("response", page_id, url), _one_line(payload_digest) or digest(payload)
+    source_id, source_digest = _one_line(record_id), _one_line(payload_digest) or digest(payload)
+    source_id = source_id or _urn("response", page_id, url, date, source_digest)
     metadata = {
         "title": page.title,
         "links": page.links,
@@ -67,7 +69,7 @@ def derive(
         block = content.encode("utf-8", "replace")
         fields = {
             "WARC-Type": kind,
-            "WARC-Record-ID": _urn(kind, page_id, url),
+            "WARC-Record-ID": _urn(kind, source_id),
             "WARC-Date": date or _UNKNOWN_DATE,
             "WARC-Refers-To": source_id,
             "WARC-Target-URI": _one_line(url),
@@ -114,10 +116,30 @@ def derivative_records(responses: DataFrame) -> DataFrame:
     return responses.select("page_id", F.explode(records).alias("r")).select("page_id", "r.*")
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A record as a gzip member of its own that ends with a zero byte.
+
+    A member ends with its length in four bytes, the highest last: zero below 16 MB. A longer record
+    is followed by an empty member, which ends with a zero, too.
+    """
+    packed = gzip.compress(record, mtime=0)
+    return packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)
+
+
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzipped WARC files below the new folder ``path``, one per partition."""
-    text = F.concat("headers", F.lit("\r\n"), "content").alias("value")
-    records.select(text).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    """Write records as gzipped WARC files below the new folder ``path``, one per partition, with a
+    gzip member for each record, so that readers can start at any of them.
+
+    The files are written by Spark's text writer, which ends each row with the zero byte that
+    its member lacks; their names end in ``.txt``.
+    """
+
+    @F.arrow_udf("binary")
+    def packed(rows: pa.Array) -> pa.Array:
+        return pa.array([gzip_member(r)[:-1] for r in rows.to_pylist()], pa.binary())
+
+    record = F.concat("headers", F.lit("\r\n"), "content", F.lit("\r\n\r\n")).cast("binary")
+    records.select(packed(record).cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
 def page_derivatives(spark: SparkSession, tables_dir: str) -> DataFrame:
