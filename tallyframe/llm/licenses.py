@@ -120,15 +120,19 @@ def _lowest(values: np.ndarray, step: int) -> np.ndarray:
 
 
 _SPDX = re.compile(rb"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
-_SHORT = re.compile(
-    rb"(?:\b(?:licen[cs]|releas|distribut|publish|provid)ed\s+under\s+|\bavailable\s+under\s+|\blicen[cs]e\s*[:=]\s*)"
-    rb"(?:the\s+|an?\s+)?[\"'(]?(?:GNU\s+)?"
-    rb"(?:(?P<gnu>[AL]?GPL)(?:[\s-]*(?:version\s*|v\.?\s*)?(?P<version>[123](?:\.\d)?))?"
-    rb"|(?P<plain>MIT|ISC|BSD|Unlicense)|(?P<apache>Apache)(?:\s+License)?,?[\s-]*(?:version\s*|v\.?\s*)?2(?:\.0)?"
-    rb"|(?P<weak>MPL|EPL)[\s-]*(?:version\s*|v\.?\s*)?2(?:\.0)?)(?![\w])"
-    rb"|\bCC[\s-](?P<cc>BY(?:-NC)?(?:-SA|-ND)?)[\s-](?P<cc_version>[1-4]\.\d)\b",
-    re.IGNORECASE,
+_NAME = (
+    rb"(?:the\s+|an?\s+)?[\"'(]?(?:gnu\s+)?"
+    rb"(?:(?P<gnu>[al]?gpl)(?:[\s-]*(?:version\s*|v\.?\s*)?(?P<version>[123](?:\.\d)?))?"
+    rb"|(?P<plain>mit|isc|bsd|unlicense)|(?P<apache>apache)(?:\s+license)?,?[\s-]*(?:version\s*|v\.?\s*)?2(?:\.0)?"
+    rb"|(?P<weak>mpl|epl)[\s-]*(?:version\s*|v\.?\s*)?2(?:\.0)?)(?!\w)"
 )
+#: For lower-case text. Each starts with fixed letters, which are searched for much faster than a choice.
+_SHORT = [
+    re.compile(rb"under(?:(?<=ed under)|(?<=available under))\s+" + _NAME),
+    re.compile(rb"licen[cs]e\s*[:=]\s*" + _NAME),
+    re.compile(rb"cc(?<!\wcc)[\s-](?P<cc>by(?:-nc)?(?:-sa|-nd)?)[\s-](?P<cc_version>[1-4]\.\d)\b"),
+]
+_VERB = re.compile(rb"\b(?:(?:licen[cs]|releas|distribut|publish|provid)ed|available) $")
 
 
 def short_declarations(text: bytes) -> set[str]:
@@ -141,7 +145,10 @@ def short_declarations(text: bytes) -> set[str]:
             if term not in ("AND", "OR"):
                 name = re.sub(r"(-only|-or-later|\+)$", "", term)
                 found.add("BSD" if re.fullmatch(r"BSD-\d-Clause", name) else name)
-    for match in _SHORT.finditer(text):
+    lower = text.lower()
+    for match in (m for pattern in _SHORT for m in pattern.finditer(lower)):
+        if match[0].startswith(b"under") and not _VERB.search(lower, max(0, match.start() - 14), match.start()):
+            continue
         part = {k: v.decode().upper() for k, v in match.groupdict().items() if v}
         if "gnu" in part:
             version = part.get("version", "")
