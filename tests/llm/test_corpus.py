@@ -213,6 +213,9 @@ def test_similarity_equals_plain_sets():
     got = shingles.similarities(*[pa.array(side) for side in zip(*pairs)])
     want = [len(shingle_set(a) & shingle_set(b)) / max(1, len(shingle_set(a) | shingle_set(b))) for a, b in pairs]
     assert got == pytest.approx(want)
+    sets = shingles.ShingleSets(pa.array(texts))
+    assert np.concatenate([sets.similarities(i, np.arange(len(texts))) for i in range(len(texts))]) == pytest.approx(want)
+    assert sets.similarities(8, np.array([9, 12])) == pytest.approx([want[8 * len(texts) + j] for j in (9, 12)])
     assert sum(j - i for i, j in shingles.blocks(pa.array(texts * 99))) == len(texts) * 99
 
 
@@ -254,13 +257,25 @@ def test_short_near_copies_and_long_words(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {**dict(rows), 2: ""}
 
 
-def test_near_copies_within_a_family_of_similar_lines(spark):
+def family_of_lines(spark):
     rng = random.Random(12)
     frame, rows = words(rng, 30), []
     for _ in range(150):
         own = words(rng, 9)
         rows += [f"{frame} {own} first", f"{frame} {own} other"]
-    table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+    return spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+
+
+def test_a_bucket_returns_fewer_links_than_lines(spark):
+    table = family_of_lines(spark)
+    unsettled = table.selectExpr("7L as band", "line_id", "line_id as component")
+    signatures = lines._signatures(table).withColumn("bands", F.array_repeat(F.lit(7).cast("long"), lines.BANDS))
+    links = {tuple(r) for r in lines._within_buckets(unsettled, signatures, table, 0.8).collect()}
+    assert {(i, i + 1) for i in range(0, 300, 2)} - links == set() and len(links) < 300
+
+
+def test_near_copies_within_a_family_of_similar_lines(spark):
+    table = family_of_lines(spark)
     group = {r["node"]: r["component"] for r in components.connected_components(lines.similar_lines(table)).collect()}
     assert sum(group.get(i, i) == group.get(i + 1, -1) for i in range(0, 300, 2)) >= 148
 
