@@ -7,6 +7,7 @@ import hashlib
 import json
 import random
 import time
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tallyframe import session
 from tallyframe.llm import (
     components,
     decontaminate,
@@ -274,6 +276,18 @@ def test_a_bucket_returns_fewer_links_than_lines(spark):
     assert {(i, i + 1) for i in range(0, 300, 2)} - links == set() and len(links) < 300
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: {path for folder in disk.localDirs() for path in Path(str(folder)).rglob("shuffle_*.data")}
+    setting, old = spark.conf.get(session.SHUFFLE_CLEANUP), held()
+    session.materialize(spark.range(1000).repartition(7, "id").groupBy("id").count(), spark, "counts")
+    until = time.time() + 10
+    while held() - old and time.time() < until:
+        time.sleep(0.1)
+    assert not held() - old
+    assert spark.conf.get(session.SHUFFLE_CLEANUP) == setting
+
+
 def test_near_copies_within_a_family_of_similar_lines(spark):
     table = family_of_lines(spark)
     group = {r["node"]: r["component"] for r in components.connected_components(lines.similar_lines(table)).collect()}
