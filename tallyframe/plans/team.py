@@ -1,5 +1,10 @@
 """League statistics from stored web pages and JSON payloads: table extraction, a quick
-quality scan, attendance pairing, the four-way team join and attendance correlations."""
+quality scan, attendance pairing, the four-way team join and attendance correlations.
+
+Pages, payloads and teams all grow with the number of leagues, and repetitive pages take far
+more memory than their compressed files suggest. So no side of these joins is broadcast, which
+would gather it in the driver.
+"""
 
 from __future__ import annotations
 
@@ -40,7 +45,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_m")).select(
         F.col("_m.page_id").alias("page_id")
     )
-    return pages.join(latest, "page_id", "left_semi")
+    return pages.join(latest.hint("merge"), "page_id", "left_semi")
 
 
 # ---------------------------------------------------------------- crowd payloads
@@ -143,7 +148,7 @@ def team_attendance_run(spark: SparkSession, tables_dir: str, output_dir: str |
     out = output_dir or work_path(spark, "team_attendance")
     pages = latest_pages(read_table(spark, tables_dir, "team_pages"))
     meta = pages.select("page_id", page_kind(F.col("url")).alias("kind"), page_league(F.col("url")).alias("league_id"))
-    cells = table_cells(pages).join(meta, "page_id")
+    cells = table_cells(pages).join(meta.hint("merge"), "page_id")
     rows = cells.groupBy("kind", "league_id", "page_id", "row_no").agg(
         _cell(col_no=2).alias("team"),
         _cell(col_no=3).alias("c3"),
@@ -196,9 +201,9 @@ def team_attendance_run(spark: SparkSession, tables_dir: str, output_dir: str |
     ).withColumnRenamed("page_id", "payload_id")
     crowd = crowd_pairs(crowd_latest).pairs.select("league_id", "team", "total_attendance")
     teams = (
-        standings.join(batting, ["league_id", "team"])
-        .join(pitching, ["league_id", "team"])
-        .join(crowd, ["league_id", "team"])
+        standings.join(batting.hint("merge"), ["league_id", "team"])
+        .join(pitching.hint("merge"), ["league_id", "team"])
+        .join(crowd.hint("merge"), ["league_id", "team"])
         .withColumn(
             "avg_attendance",
             round_half_even(safe_divide(F.col("total_attendance"), F.col("home_games")), 0),

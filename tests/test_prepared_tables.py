@@ -10,11 +10,13 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators import sampling
 from tallyframe.operators.duplicates import drop_repeated_rows
 from tallyframe.plans import orders, sales_table, team
 from tallyframe.sources.access_log import parse_lines
+from tallyframe.sources.html_tables import table_cells
 
 
 def _valid(raw: pd.DataFrame) -> pd.DataFrame:
@@ -126,3 +128,25 @@ def test_log_fields_cut_by_position(spark):
         want = (match[1], match[3], match[4], int(match[5]), int(match[6])) if match else (None,) * 5
         assert (row.ip, row.method, row.path, row.status, row.size) == want
         assert (row.ts is not None) == bool(match and match[2].startswith("10/Mar"))
+
+
+def test_team_pages_of_one_file_are_parsed_by_several_tasks(spark):
+    # Pages made up for this test.
+    html = "<table class='tData'><thead><tr><th>A</th></tr></thead><tbody><tr><td>1</td></tr></tbody></table>"
+    pages = spark.createDataFrame([(i, html) for i in range(100)], "page_id long, html string").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parsed = table_cells(pages).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.page_id for r in parsed) == list(range(100))
+    assert len({r.task for r in parsed}) > 1
+
+
+def test_latest_pages_are_not_gathered_in_the_driver(spark, capsys):
+    # Fetches made up for this test: the second url was fetched twice.
+    rows = [(1, "a", "2025-01-01"), (2, "b", "2025-01-01"), (3, "b", "2025-01-02")]
+    latest = team.latest_pages(spark.createDataFrame(rows, "page_id long, url string, fetched_at string"))
+    assert sorted(r.page_id for r in latest.collect()) == [1, 3]
+    latest.explain()
+    assert "Broadcast" not in capsys.readouterr().out
