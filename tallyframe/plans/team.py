@@ -139,6 +139,23 @@ class TeamTable:
     path: str
 
 
+def joined_teams(standings: DataFrame, batting: DataFrame, pitching: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The four tables joined on (league_id, team), with the mean attendance of a home game."""
+    return (
+        standings.join(batting.hint("merge"), ["league_id", "team"])
+        .join(pitching.hint("merge"), ["league_id", "team"])
+        .join(crowd.hint("merge"), ["league_id", "team"])
+        .withColumn(
+            "avg_attendance",
+            round_half_even(safe_divide(F.col("total_attendance"), F.col("home_games")), 0),
+        )
+        .select(
+            "league_id", "team", "games", "wins", "losses", "draws", "win_pct", "home_games",
+            "avg", "ops", "era", "total_attendance", "avg_attendance",
+        )
+    )
+
+
 def team_attendance_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> TeamTable:
     """Standings, batting, pitching and attendance joined on (league_id, team).
 
@@ -200,19 +217,7 @@ def team_attendance_run(spark: SparkSession, tables_dir: str, output_dir: str |
         read_table(spark, tables_dir, "crowd_feed").withColumnRenamed("payload_id", "page_id")
     ).withColumnRenamed("page_id", "payload_id")
     crowd = crowd_pairs(crowd_latest).pairs.select("league_id", "team", "total_attendance")
-    teams = (
-        standings.join(batting.hint("merge"), ["league_id", "team"])
-        .join(pitching.hint("merge"), ["league_id", "team"])
-        .join(crowd.hint("merge"), ["league_id", "team"])
-        .withColumn(
-            "avg_attendance",
-            round_half_even(safe_divide(F.col("total_attendance"), F.col("home_games")), 0),
-        )
-        .select(
-            "league_id", "team", "games", "wins", "losses", "draws", "win_pct", "home_games",
-            "avg", "ops", "era", "total_attendance", "avg_attendance",
-        )
-    )
+    teams = joined_teams(standings, batting, pitching, crowd)
     teams.write.mode("overwrite").parquet(os.path.join(out, "teams"))
     return TeamTable(
         teams=spark.read.parquet(os.path.join(out, "teams")),

@@ -150,3 +150,18 @@ def test_latest_pages_are_not_gathered_in_the_driver(spark, capsys):
     assert sorted(r.page_id for r in latest.collect()) == [1, 3]
     latest.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_joined_teams_are_not_gathered_in_the_driver(spark, capsys):
+    # Figures made up for this test.
+    tables = [
+        spark.createDataFrame([(1, "A", *[4] * len(columns.split(",")))], f"league_id long, team string, {columns}")
+        for columns in (
+            "games long, wins long, losses long, draws long, win_pct long, home_games long",
+            "avg long, ops long", "era long", "total_attendance long",
+        )
+    ]
+    joined = team.joined_teams(*tables)
+    assert [(r.team, r.avg_attendance) for r in joined.collect()] == [("A", 1)]
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
