@@ -115,25 +115,24 @@ def without_repeated_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
         answers.append(w.ask(w.with_answers(chunks, answers), question, rounds.buckets, exact))
 
     def stream(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                shard = _Shard(row["ids"], row["texts"], length)
-                automaton = rounds.automaton(shard, row["answers"])
-                sizes, removed, kept, at = [], [], [], 0
-                for doc, text in zip(shard.ids.tolist(), map(bytes.split, row["texts"])):
-                    spelled, ends = shard.spelled[at * _SPELLED : (at + len(text)) * _SPELLED], []
-                    at += len(text)
-                    if len(automaton) and len(text) >= length:
-                        found = ((end + 1, first) for end, (first,) in automaton.iter(spelled))
-                        ends = [e // _SPELLED - 1 for e, first in found if e % _SPELLED == 0 and (first is None or first < doc)]
-                    remove = w.covered(len(text), np.array(ends, np.int64) - length + 1, length)
-                    sizes.append(len(text))
-                    removed.append(int(remove.sum()))
-                    kept.append(b" ".join(x for x, r in zip(text, remove.tolist()) if not r) if ends else b" ".join(text))
-                columns = [*(pa.array(c, pa.int64()) for c in (row["ids"], sizes, removed)), pa.array(kept, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
-
-    final = w.with_answers(chunks, answers).select("ids", "texts", "answers")
+        for row in w.read_chunks(batches):
+            shard = _Shard(row["ids"], row["texts"], length)
+            automaton = rounds.automaton(shard, row["answers"])
+            sizes, removed, kept, at = [], [], [], 0
+            for doc, text in zip(shard.ids.tolist(), map(bytes.split, row["texts"])):
+                spelled, ends = shard.spelled[at * _SPELLED : (at + len(text)) * _SPELLED], []
+                at += len(text)
+                if len(automaton) and len(text) >= length:
+                    found = ((end + 1, first) for end, (first,) in automaton.iter(spelled))
+                    ends = [e // _SPELLED - 1 for e, first in found if e % _SPELLED == 0 and (first is None or first < doc)]
+                remove = w.covered(len(text), np.array(ends, np.int64) - length + 1, length)
+                sizes.append(len(text))
+                removed.append(int(remove.sum()))
+                kept.append(b" ".join(x for x, r in zip(text, remove.tolist()) if not r) if ends else b" ".join(text))
+            columns = [*(pa.array(c, pa.int64()) for c in (row["ids"], sizes, removed)), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
+
+    final = w.with_answers(chunks, answers).select("ids", "sizes", "texts", "answers")
     return final.mapInArrow(stream, "doc_id long, n_words long, n_removed long, kept binary")
 
 

@@ -105,6 +105,20 @@ def test_repeated_bytes_and_phrases(docs, monkeypatch, chunk_bytes):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_chunks_are_stored_compressed_and_read_back_whole(spark):
+    texts = [None, "", *(f"{i} " + "the same few words again " * 400 for i in range(20)), "é\x00 日本"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    stored = windows.chunk_table(docs)
+    assert sum(len(r["texts"]) for r in stored.collect()) * 10 < sum(len(t or "") for t in texts)
+
+    rows = list(windows.read_chunks(stored.toArrow().to_batches()))
+    read = {i: text for r in rows for i, text in zip(r["ids"], r["texts"], strict=True)}
+    assert read == {i: (t or "").encode() for i, t in enumerate(texts)}
+
+    empty = windows.chunk_table(docs.where("doc_id < 2")).toArrow().to_batches()
+    assert [r["texts"] for r in windows.read_chunks(empty)] == [[b"", b""]]
+
+
 def test_quality_measures(docs):
     def repeat_words(u):
         at = [u[i : i + 5] for i in range(len(u) - 4)]
