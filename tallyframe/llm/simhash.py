@@ -222,15 +222,17 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key.alias("text_key"))
     prints = docs.select(place.alias("place"), fingerprint_column("text", shingle).alias("fp"))
     each = materialize(prints.groupBy("fp").agg(F.min("place").alias("first")), spark, "prints")
-    chosen = (
-        with_groups(each, max_bits)
-        .groupBy("group")
-        .agg(F.min("first").alias("first"))
-        .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
-    )
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), key.alias("key"))
-    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
+    chosen = with_groups(each, max_bits).groupBy("group").agg(F.min("first").alias("place"))
+
+    # Keys without NULLs serve the join and the removal of repeats alike, so texts are shuffled once.
+    place_key = [
+        F.col("place.last").alias("last"),
+        F.coalesce(F.col("place.doc_id").cast("string"), F.lit("")).alias("id"),
+        F.col("place.text_key").alias("text_key"),
+    ]
+    rows = docs.select(F.struct(*docs.columns).alias("row"), place.alias("place")).select("row", *place_key)
+    keys = ["last", "id", "text_key"]
+    return rows.join(chosen.select(*place_key), keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

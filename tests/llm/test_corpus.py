@@ -175,6 +175,17 @@ def test_simhash_groups(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({w[2] for w in want})
 
 
+def test_keeping_one_per_group_shuffles_texts_once(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = simhash.keep_one_per_group(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after_join, _, _ = plan.partition("SortMergeJoin")
+    assert after_join != plan
+    assert "Exchange" not in after_join
+
+
 def test_gray_index_finds_all_near_pairs():
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 2**63, 60, np.int64).astype(np.uint64)
