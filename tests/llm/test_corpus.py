@@ -301,6 +301,26 @@ def test_a_bucket_returns_fewer_links_than_lines(spark):
     assert {(i, i + 1) for i in range(0, 300, 2)} - links == set() and len(links) < 300
 
 
+def test_near_copies_are_compared_about_once_each(spark, monkeypatch):
+    rng = random.Random(15)
+    base, rows = words(rng, 60).split(), []
+    for i in range(400):
+        changed = list(base)
+        changed[rng.randrange(60)] = f"new{i}"
+        rows.append((i, " ".join(changed)))
+    compared, alike = [], lines._alike
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return alike(pairs, *rest)
+
+    monkeypatch.setattr(lines, "_alike", counted)
+    links = lines.similar_lines(spark.createDataFrame(rows, "line_id long, line string"))
+    group = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    assert group == dict.fromkeys(range(400), 0)
+    assert sum(compared) < 2 * 400
+
+
 def test_written_steps_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     held = lambda: {path for folder in disk.localDirs() for path in Path(str(folder)).rglob("shuffle_*.data")}
